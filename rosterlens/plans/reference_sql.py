@@ -136,11 +136,15 @@ latest AS (
     FROM roster_updates) WHERE rn = 1
 )"""
 
+# Of two different rows with the greatest row_index, the one greatest field by field wins.
 CURRENT_CTE = """
 base AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT player_id, name, nationality, age, overall, potential, value, wage, release_clause, club, position,
-           row_number() OVER (PARTITION BY player_id ORDER BY row_index DESC) AS rn
+           row_number() OVER (PARTITION BY player_id ORDER BY row_index DESC, name DESC NULLS LAST,
+             nationality DESC NULLS LAST, age DESC NULLS LAST, overall DESC NULLS LAST, potential DESC NULLS LAST,
+             value DESC NULLS LAST, wage DESC NULLS LAST, release_clause DESC NULLS LAST, club DESC NULLS LAST,
+             position DESC NULLS LAST) AS rn
     FROM players) WHERE rn = 1
 ),""" + LATEST_CTE + """,
 current_roster AS (

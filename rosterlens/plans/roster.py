@@ -71,8 +71,13 @@ def normalize_values(kept: DataFrame, keep_plain: bool = False) -> DataFrame:
 def prepare(kept: DataFrame) -> DataFrame:
     """Steps 2-4 of the preparation on a table with the nine kept columns."""
     normalized = normalize_values(kept)
-    scaled = features.minmax_scale(normalized, SCALED_SOURCES)
-    return cleaning.drop_incomplete(scaled.select(*PREPARED_COLUMNS))
+    # Extrema come from every normalised row, including rows dropped below.
+    bounds = features.fit_bounds(normalized, SCALED_SOURCES)
+    # A scaled column is null exactly when its source is (a column whose
+    # extrema are null has no non-null value), so testing the nine source
+    # columns before scaling keeps the same rows and evaluates less per row.
+    complete = cleaning.drop_incomplete(normalized)
+    return features.apply_minmax(complete, bounds).select(*PREPARED_COLUMNS)
 
 
 def prepare_roster(players: DataFrame) -> DataFrame:

@@ -49,10 +49,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     """Read a UTF-8 CSV file or folder with a header row.
 
     Without a schema the types are inferred, which costs an extra pass over
-    the data; pass ``schema`` for large inputs. Extra reader options (for
-    example ``nullValue``) are passed through.
+    the data; pass ``schema`` for large inputs. Text is kept exactly as
+    stored (no whitespace trimming). Extra reader options (for example
+    ``nullValue``) are passed through.
     """
-    reader = spark.read.option("header", "true").option("encoding", "UTF-8")
+    reader = (
+        spark.read.option("header", "true")
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+    )
     for key, val in options.items():
         reader = reader.option(key, val)
     if schema is not None:

@@ -21,6 +21,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterlens import __version__
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -61,7 +63,8 @@ def fingerprint(spark: SparkSession, paths: list[str], *params: object) -> str:
     """A short digest of the input files (name, size, modification time) and parameters.
 
     Two runs get the same fingerprint exactly when they read the same files
-    with the same settings, so a finished output can be reused.
+    with the same settings and library version, so a finished output can be
+    reused.
     """
     parts: list[str] = []
     for path in paths:
@@ -73,7 +76,7 @@ def fingerprint(spark: SparkSession, paths: list[str], *params: object) -> str:
         while it.hasNext():
             st = it.next()
             parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    parts.extend(repr(p) for p in params)
+    parts.extend(repr(p) for p in (*params, __version__))
     return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
 
 
