@@ -11,16 +11,29 @@ from pyspark.sql import functions as F
 def duplicate_report(df: DataFrame, key: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Keys found in more than one row: ``rows`` and ``distinct_rows`` (over ``cols``).
 
-    Two aggregates, both combined map-side: the first collapses exact copies
-    (grouping treats nulls as equal and compares text exactly), the second
-    counts per key. Neither ever gathers a key's rows into one task.
+    Only keys that repeat need the wide comparison, and they are usually a
+    small share of the table, so the work is split:
+
+    1. count rows per key (one narrow column, combined map-side) and keep
+       keys seen more than once;
+    2. semi-join the table to those keys, so only their rows are shuffled
+       by all columns (grouping treats nulls as equal and compares text
+       exactly), collapsing exact copies map-side;
+    3. count the distinct rows per key.
+
+    No step gathers a key's rows into one task, however many rows it has.
+    The semi-join is a shuffle join unless adaptive execution finds the
+    repeated keys small enough to broadcast.
     """
     cols = list(cols or df.columns)
     if key not in cols:
         cols = [key, *cols]
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        copies.groupBy(key)
-        .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        .filter(F.col("rows") > 1)
+    repeated = (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+    )
+    rows_of_repeated = df.join(repeated.select(key), key, "left_semi")
+    distinct = (
+        rows_of_repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))
     )
+    return repeated.join(distinct, key, "inner").select(key, "rows", "distinct_rows")

@@ -43,8 +43,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Folder for the outputs of ``job`` over the given input locations."""
-    key = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
+    """Folder for the outputs of ``job`` over the given input locations.
+
+    The library version is part of the key, so a release that changes an
+    output's layout starts its own folder (and its own stream checkpoints).
+    """
+    key = hashlib.sha1("\x00".join((*inputs, __version__)).encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/rosterlens/{job}/{key}"
 
 
@@ -90,6 +94,20 @@ def committed_attempt(spark: SparkSession, table_dir: str, version: str) -> str
     return sorted(s.getPath().getParent().toString() for s in found)[0]
 
 
+def committed_versions(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """``{version: attempt path}`` of every finished version (one attempt each)."""
+    fs, hpath = _fs(spark, table_dir)
+    if not fs.exists(hpath):
+        return {}
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/*/*/{SUCCESS_MARKER}")) or []
+    out: dict[str, str] = {}
+    for st in sorted(found, key=lambda s: s.getPath().toString()):
+        attempt = st.getPath().getParent()
+        out.setdefault(attempt.getParent().getName(), attempt.toString())
+    return out
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> tuple[str, str] | None:
     """(version, attempt path) of the greatest finished version, or None."""
     fs, hpath = _fs(spark, table_dir)

@@ -11,7 +11,8 @@ or counted twice. Results are published as committed tables:
   store and publishes the whole per-age table after each batch;
 * ``stream_latest_values`` keeps each player's latest update (by scrape
   time, so late arrivals still win) in the state store and upserts the
-  changed players into a versioned table;
+  changed players into a merge-on-read table (a log of changes per batch,
+  compacted into snapshots);
 * ``stream_top_ranked_by_position`` merges each batch into the current
   cohorts. A row that falls out of its position's top ten can never come
   back (ranks only grow as rows arrive), so the published cohorts plus the
@@ -106,43 +107,101 @@ def stream_age_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 LATEST_VALUES_SCHEMA = "player_id bigint, update_id bigint, scraped_at timestamp, value string, value_eur double"
+LATEST_VALUES_COLUMNS = ["player_id", "update_id", "scraped_at", "value", "value_eur"]
+COMPACT_EVERY = 20
+
+
+def read_upserted(
+    spark: SparkSession,
+    table_dir: str,
+    key: str,
+    columns: list[str],
+    schema: str,
+    keep_batch: bool = False,
+) -> DataFrame:
+    """The current rows of a merge-on-read table: one row per key, its latest change.
+
+    The table is a snapshot (``snapshot/<batch>``) plus a log of changed rows
+    per batch (``log/<batch>``), each row tagged with its ``batch_id``. The
+    current row of a key is the one from the greatest batch; picking it is
+    an aggregate combined map-side, so a busy key costs no more than others.
+    """
+    parts = []
+    snap = tables.latest_version(spark, f"{table_dir}/snapshot")
+    since = ""
+    if snap is not None:
+        since = snap[0]
+        parts.append(snap[1])
+    logs = tables.committed_versions(spark, f"{table_dir}/log")
+    parts += [path for version, path in sorted(logs.items()) if version > since]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    changes = spark.read.parquet(*parts)
+    rest = [c for c in columns if c not in (key, "batch_id")]
+    out = ["batch_id", *rest] if keep_batch else rest
+    return (
+        changes.groupBy(key)
+        .agg(F.max(F.struct("batch_id", *rest)).alias("_w"))
+        .select(key, *[F.col(f"_w.{c}").alias(c) for c in out])
+    )
+
+
+def _upserter(table_dir: str, compact_every: int) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink appending each batch's changed players to the table's log.
 
+    Every ``compact_every`` batches the current rows are written as a new
+    snapshot, so readers scan the snapshot plus a bounded tail of the log
+    and no batch ever rewrites the whole table.
+    """
 
-def _upserter(table_dir: str) -> Callable[[DataFrame, int], None]:
     def upsert(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         version = f"{batch_id:020d}"
-        if tables.committed_attempt(spark, table_dir, version) is not None:
-            return
         rows = changed.select(
             "player_id",
+            F.lit(batch_id).cast("long").alias("batch_id"),
             F.col("w.update_id").alias("update_id"),
             F.col("w.scraped_at").alias("scraped_at"),
             F.col("w.value").alias("value"),
             money.parse_amount(F.col("w.value"), keep_plain=True).alias("value_eur"),
         )
-        found = tables.latest_version(spark, table_dir)
-        if found is None:
-            merged = rows
-        else:
-            prev = spark.read.parquet(found[1])
-            merged = prev.join(rows.select("player_id"), "player_id", "left_anti").unionByName(rows)
-        tables.write_version(merged, table_dir, version)
+        tables.commit_table(spark, lambda: rows, f"{table_dir}/log", version)
+        if (batch_id + 1) % compact_every == 0:
+            tables.commit_table(
+                spark,
+                lambda: read_upserted(
+                    spark, table_dir, "player_id", LATEST_VALUES_COLUMNS, LATEST_VALUES_SCHEMA, keep_batch=True
+                ),
+                f"{table_dir}/snapshot",
+                version,
+            )
 
     return upsert
 
 
-def run_latest_values(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each player's latest update by scrape time, upserted into a versioned table."""
+def run_latest_values(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    """Each player's latest update by scrape time, upserted into a merge-on-read table.
+
+    The running maximum of ``(scraped_at, update_id)`` per player lives in
+    the state store, so a late update wins exactly when it was scraped
+    later, and a repeated delivery changes nothing. Each batch emits only
+    the players whose maximum changed.
+    """
     updates = stream_roster_updates(spark, source, max_files_per_trigger)
     latest = updates.groupBy("player_id").agg(
         F.max(F.struct("scraped_at", "update_id", "value")).alias("w")
     )
     _run(
-        latest.writeStream.outputMode("update").foreachBatch(_upserter(f"{out}/table")),
+        latest.writeStream.outputMode("update").foreachBatch(_upserter(f"{out}/table", compact_every)),
         f"{out}/_checkpoint",
     )
-    return _latest_or_empty(spark, f"{out}/table", LATEST_VALUES_SCHEMA)
+    return read_upserted(spark, f"{out}/table", "player_id", LATEST_VALUES_COLUMNS, LATEST_VALUES_SCHEMA)
 
 
 def stream_latest_values(spark: SparkSession, root: str) -> DataFrame:

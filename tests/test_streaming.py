@@ -44,7 +44,9 @@ def fed(tmp_path, data_dir):
 RUNS = {
     "stream_normalize_values": stream_jobs.run_normalize_values,
     "stream_age_profile": stream_jobs.run_age_profile,
-    "stream_latest_values": stream_jobs.run_latest_values,
+    "stream_latest_values": lambda spark, src, out, max_files_per_trigger=None: stream_jobs.run_latest_values(
+        spark, src, out, max_files_per_trigger, compact_every=2
+    ),
     "stream_top_ranked_by_position": stream_jobs.run_top_ranked,
 }
 
