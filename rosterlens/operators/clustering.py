@@ -78,10 +78,16 @@ def fit_kmeans(
     max_iter: int = 20,
     tol: float = 1e-4,
     polish_passes: int = 50,
+    materialize: bool = True,
 ) -> list[Center]:
-    """Fit k-means on the numeric columns ``cols`` of ``df``; returns the centres in id order."""
+    """Fit k-means on the numeric columns ``cols`` of ``df``; returns the centres in id order.
+
+    With ``materialize`` the points are checkpointed first; pass False when
+    ``df`` is already a checkpoint or a table read from storage.
+    """
     pts, xcols = _points(df, cols)
-    pts = pts.checkpoint()
+    if materialize:
+        pts = pts.checkpoint()
     distinct = pts.dropDuplicates(xcols).limit(k).collect()
     if len(distinct) < k:
         # Fewer distinct points than clusters: every distinct point is a centre (cost 0).

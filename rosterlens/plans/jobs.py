@@ -289,9 +289,14 @@ def cluster_members_fixed(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- k-means segments
 
 
+def _top_cohort(prepared: DataFrame) -> DataFrame:
+    """The top cohort, checkpointed: the fit reads it many times and labelling once more."""
+    return roster.top_ranked(prepared).checkpoint()
+
+
 def _segmented_cohort(spark: SparkSession, root: str):
-    cohort = roster.top_ranked(_prepared(spark, root))
-    centers = roster.fit_segments(cohort)
+    cohort = _top_cohort(_prepared(spark, root))
+    centers = roster.fit_segments(cohort, materialize=False)
     return roster.label_segments(cohort, centers), centers
 
 
@@ -348,7 +353,7 @@ def segment_top_cohort(spark: SparkSession, prepared: DataFrame, out: str, versi
 
     def centers() -> list:
         if "c" not in state:
-            state["c"] = roster.fit_segments(cohort)
+            state["c"] = roster.fit_segments(cohort, materialize=False)
         return state["c"]
 
     def labelled() -> DataFrame:
@@ -377,9 +382,9 @@ def segment_by_strongest_feature(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     feature = best["feature"]
     xcol = roster.CORRELATION_FEATURES[feature]
-    cohort = roster.top_ranked(prepared)
+    cohort = _top_cohort(prepared)
     cols = [xcol, "value_scaled"]
-    centers = roster.fit_segments(cohort, cols=cols)
+    centers = roster.fit_segments(cohort, cols=cols, materialize=False)
     labelled = roster.label_segments(cohort, centers, cols=cols, center_cols=["center_x", "center_value_scaled"])
     return labelled.select(
         "player_id", "position", F.lit(feature).alias("feature"), F.col(xcol).alias("x"), "value_scaled",
@@ -390,7 +395,7 @@ def segment_by_strongest_feature(spark: SparkSession, root: str) -> DataFrame:
 def score_roster_with_segments(spark: SparkSession, root: str) -> DataFrame:
     """Every prepared row labelled with the nearest centre fitted on the top cohort."""
     prepared = _prepared(spark, root)
-    centers = roster.fit_segments(roster.top_ranked(prepared))
+    centers = roster.fit_segments(_top_cohort(prepared), materialize=False)
     return roster.label_segments(prepared, centers).select(
         "player_id", "position", "overall_scaled", "value_scaled", "prediction",
         "center_overall_scaled", "center_value_scaled",

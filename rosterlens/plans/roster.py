@@ -148,9 +148,11 @@ def assign_grid_centers(prepared: DataFrame) -> DataFrame:
     return clustering.assign_clusters(prepared, CLUSTER_COLUMNS, GRID_CENTERS, dist_col="dist2")
 
 
-def fit_segments(cohort: DataFrame, cols=CLUSTER_COLUMNS, k: int = CLUSTER_K, seed: int = CLUSTER_SEED):
+def fit_segments(
+    cohort: DataFrame, cols=CLUSTER_COLUMNS, k: int = CLUSTER_K, seed: int = CLUSTER_SEED, materialize: bool = True
+):
     """K-means centres fitted on the cohort's points (not rescaled, all positions together)."""
-    return clustering.fit_kmeans(cohort, cols, k=k, seed=seed)
+    return clustering.fit_kmeans(cohort, cols, k=k, seed=seed, materialize=materialize)
 
 
 def label_segments(rows: DataFrame, centers, cols=CLUSTER_COLUMNS, center_cols=None) -> DataFrame:
