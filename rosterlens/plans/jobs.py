@@ -198,6 +198,11 @@ def cohort_gap_by_position(spark: SparkSession, root: str) -> DataFrame:
     return roster.cohort_gap(_prepared(spark, root))
 
 
+def line_cohort_means(spark: SparkSession, root: str) -> DataFrame:
+    """Best and least worthy cohorts summarised per playing line."""
+    return roster.line_cohort_means(_prepared(spark, root), read_positions(spark, root))
+
+
 def preview_top_ranked(spark: SparkSession, root: str) -> DataFrame:
     return ranking.preview(roster.top_ranked(_prepared(spark, root)), 1000, roster.PREVIEW_ORDER_RANKED)
 

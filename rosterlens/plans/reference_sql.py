@@ -234,6 +234,20 @@ SELECT coalesce(t.position, b.position) AS position,
 FROM t FULL OUTER JOIN b ON t.position = b.position"""
 )
 
+LINE_COHORT_MEANS = (
+    _with(_prepare_ctes(), _ranked("DESC", "top"), _ranked("ASC", "bottom"))
+    + """
+, t AS (SELECT k.line, CAST(count(*) AS BIGINT) AS top_size, avg(c.value) AS top_avg_value,
+               avg(CAST(c.overall AS DOUBLE)) AS top_avg_overall
+        FROM top c JOIN positions k ON c.position = k.position GROUP BY k.line),
+  b AS (SELECT k.line, CAST(count(*) AS BIGINT) AS bottom_size, avg(c.value) AS bottom_avg_value,
+               avg(CAST(c.overall AS DOUBLE)) AS bottom_avg_overall
+        FROM bottom c JOIN positions k ON c.position = k.position GROUP BY k.line)
+SELECT coalesce(t.line, b.line) AS line, t.top_size, t.top_avg_value, t.top_avg_overall,
+       b.bottom_size, b.bottom_avg_value, b.bottom_avg_overall
+FROM t FULL OUTER JOIN b ON t.line = b.line"""
+)
+
 _PREVIEW_RANKED_ORDER = (
     "position, rank, player_id, name, age, nationality, overall, potential, club, value, "
     "age_scaled, overall_scaled, potential_scaled, value_scaled"

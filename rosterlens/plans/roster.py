@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.operators import chart_data, cleaning, clustering, features, ranking, stats
+from rosterlens.operators import chart_data, cleaning, clustering, features, lookup, ranking, stats
 from rosterlens.sources.schemas import PLAYERS_COLUMNS
 
 # The nine columns the analyses use, in output order.
@@ -118,6 +118,32 @@ def cohort_gap(prepared: DataFrame, n: int = COHORT_N) -> DataFrame:
     return top.join(bottom, GROUP, "full_outer")
 
 
+def line_cohort_means(prepared: DataFrame, positions: DataFrame, n: int = COHORT_N) -> DataFrame:
+    """Top and bottom cohort sizes and means per playing line (Goalkeeper, Defence, ...).
+
+    Cohorts are ranked per position as usual; each cohort row then takes
+    the line of its position from the lookup (exact match), and rows whose
+    position is not a known code are left out. The lookup is broadcast only
+    after a check of its size.
+    """
+    lines = lookup.bounded_broadcast(positions.select(GROUP, "line"))
+
+    def per_line(ranked: DataFrame, prefix: str) -> DataFrame:
+        return (
+            ranked.join(lines, GROUP, "inner")
+            .groupBy("line")
+            .agg(
+                F.count(F.lit(1)).alias(f"{prefix}_size"),
+                F.avg("value").alias(f"{prefix}_avg_value"),
+                F.avg(F.col("overall").cast("double")).alias(f"{prefix}_avg_overall"),
+            )
+        )
+
+    top = per_line(top_ranked(prepared, n), "top")
+    bottom = per_line(bottom_ranked(prepared, n), "bottom")
+    return top.join(bottom, "line", "full_outer")
+
+
 def age_profile(prepared: DataFrame) -> DataFrame:
     """``(age, players, avg_value, avg_overall)`` over the prepared rows."""
     return stats.group_means(prepared, ["age"], {"avg_value": "value", "avg_overall": "overall"}, count_as="players")
