@@ -29,12 +29,18 @@ SUCCESS_MARKER = "_SUCCESS"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: results and lineage cuts must go to
-    storage that survives the loss of any one machine.
+    Falls back to the folder given to ``SparkContext.setCheckpointDir`` (Spark
+    keeps its checkpoints in a subfolder of it). Raises when the session
+    names neither: results and lineage cuts must go to storage that survives
+    the loss of any one machine.
     """
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir") or spark.conf.get(
         "spark.checkpoint.dir", None
     )
+    if not conf:
+        ckpt = spark.sparkContext.getCheckpointDir()
+        if ckpt:
+            conf = ckpt.rstrip("/").rsplit("/", 1)[0]
     if not conf:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
