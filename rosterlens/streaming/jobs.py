@@ -5,25 +5,28 @@ keeps progress (and any running state) in a checkpoint under its output
 folder, so a stopped job resumes where it left off: no input row is lost
 or counted twice. Results are published as committed tables:
 
-* ``stream_normalize_values`` appends parsed rows through the parquet file
-  sink, whose commit log makes every row appear exactly once;
-* ``stream_age_profile`` keeps running per-age aggregates in the state
-  store and publishes the whole per-age table after each batch;
-* ``stream_latest_values`` keeps each player's latest update (by scrape
-  time, so late arrivals still win) in the state store and upserts the
-  changed players into a merge-on-read table (a log of changes per batch,
+* ``normalize_values`` appends parsed rows through the parquet file sink,
+  whose commit log makes every row appear exactly once;
+* ``age_profile`` keeps running per-age aggregates in the state store and
+  publishes the whole per-age table after each batch;
+* ``latest_values`` keeps each player's latest update (by scrape time, so
+  late arrivals still win) in the state store and upserts the changed
+  players into a merge-on-read table (a log of changes per batch,
   compacted into snapshots);
-* ``stream_top_ranked_by_position`` merges each batch into the current
-  cohorts. A row that falls out of its position's top ten can never come
-  back (ranks only grow as rows arrive), so the published cohorts plus the
-  new rows always contain the next cohorts, with exact ranks.
+* ``top_ranked`` merges each batch into the current cohorts. A row that
+  falls out of its position's top ten can never come back (ranks only
+  grow as rows arrive), so the published cohorts plus the new rows always
+  contain the next cohorts, with exact ranks.
 
 Published tables are versioned by batch id: replaying a batch after a
 failure finds its version finished and skips it, so ``foreachBatch`` stays
-idempotent. Each job function runs its stream until the input available
-now is processed (``availableNow``) and returns the published result; a
-long-running deployment starts the same query with a processing-time
-trigger instead.
+idempotent.
+
+Every job comes in three parts: ``<job>_writer`` builds the configured
+stream writer, :func:`start` launches it (until the input available now is
+processed, or continuously with a processing-time trigger), and
+``read_<job>`` reads the published result at any time. ``run_<job>`` does
+the first two with ``availableNow`` and returns the result.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import functions as F
 
 from rosterlens.functions import money
@@ -39,12 +43,20 @@ from rosterlens.sources import tables
 from rosterlens.sources.readers import stream_players, stream_roster_updates, table_path
 
 
-def _run(writer, checkpoint: str, available_now: bool = True):
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
+def start(writer: DataStreamWriter, out: str, interval: str | None = None) -> StreamingQuery:
+    """Start a job's stream with its checkpoint in ``out/_checkpoint``.
+
+    With no ``interval`` the query processes what is available now and
+    returns once it has stopped; otherwise it keeps running, triggering
+    every ``interval`` (for example ``"1 minute"``), and the caller owns the
+    returned query.
+    """
+    writer = writer.option("checkpointLocation", f"{out}/_checkpoint")
+    if interval is None:
+        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
+    else:
+        query = writer.trigger(processingTime=interval).start()
     return query
 
 
@@ -53,26 +65,49 @@ def eligible_rows(players: DataFrame) -> DataFrame:
     return roster.normalize_values(roster.drop_unused(players)).dropna(how="any")
 
 
+def _latest_or_empty(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    found = tables.read_latest(spark, table_dir)
+    return found if found is not None else spark.createDataFrame([], schema)
+
+
 # ---------------------------------------------------------------- parsed rows
 
 
-def run_normalize_values(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream players from ``source``, parse value, append to ``out/data``; return the table."""
+NORMALIZED_SCHEMA = (
+    "player_id bigint, name string, age int, nationality string, overall int, potential int, "
+    "club string, value double, position string"
+)
+
+
+def normalize_values_writer(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """Players from ``source`` with value parsed, appended to ``out/data``."""
     parsed = roster.normalize_values(roster.drop_unused(stream_players(spark, source, max_files_per_trigger)))
-    _run(
-        parsed.writeStream.format("parquet").option("path", f"{out}/data").outputMode("append"),
-        f"{out}/_checkpoint",
-    )
+    return parsed.writeStream.format("parquet").option("path", f"{out}/data").outputMode("append")
+
+
+def read_normalize_values(spark: SparkSession, out: str) -> DataFrame:
+    """Rows the file sink has committed (its log hides files of unfinished batches)."""
+    if not tables.exists(spark, f"{out}/data/_spark_metadata"):
+        return spark.createDataFrame([], NORMALIZED_SCHEMA)
     return spark.read.parquet(f"{out}/data")
 
 
+def run_normalize_values(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    start(normalize_values_writer(spark, source, out, max_files_per_trigger), out)
+    return read_normalize_values(spark, out)
+
+
 def stream_normalize_values(spark: SparkSession, root: str) -> DataFrame:
+    """Parse roster value text into euros continuously as roster files arrive."""
     return run_normalize_values(spark, root, tables.job_dir(spark, "stream_normalize_values", table_path(root, "players")))
 
 
 # ---------------------------------------------------------------- running per-age aggregates
 
 
+AGE_PROFILE_SCHEMA = "age int, players bigint, avg_value double, avg_overall double"
+
+
 def _publisher(table_dir: str) -> Callable[[DataFrame, int], None]:
     def publish(batch: DataFrame, batch_id: int) -> None:
         tables.commit_table(batch.sparkSession, lambda: batch, table_dir, f"{batch_id:020d}")
@@ -80,26 +115,23 @@ def _publisher(table_dir: str) -> Callable[[DataFrame, int], None]:
     return publish
 
 
-def _latest_or_empty(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    found = tables.read_latest(spark, table_dir)
-    return found if found is not None else spark.createDataFrame([], schema)
+def age_profile_writer(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """Running players / mean value / mean rating per age, the full table published per batch."""
+    profile = roster.age_profile(eligible_rows(stream_players(spark, source, max_files_per_trigger)))
+    return profile.writeStream.outputMode("complete").foreachBatch(_publisher(f"{out}/table"))
 
 
-AGE_PROFILE_SCHEMA = "age int, players bigint, avg_value double, avg_overall double"
+def read_age_profile(spark: SparkSession, out: str) -> DataFrame:
+    return _latest_or_empty(spark, f"{out}/table", AGE_PROFILE_SCHEMA)
 
 
 def run_age_profile(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running players / mean value / mean rating per age; the full table is published per batch."""
-    rows = eligible_rows(stream_players(spark, source, max_files_per_trigger))
-    profile = roster.age_profile(rows)
-    _run(
-        profile.writeStream.outputMode("complete").foreachBatch(_publisher(f"{out}/table")),
-        f"{out}/_checkpoint",
-    )
-    return _latest_or_empty(spark, f"{out}/table", AGE_PROFILE_SCHEMA)
+    start(age_profile_writer(spark, source, out, max_files_per_trigger), out)
+    return read_age_profile(spark, out)
 
 
 def stream_age_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Running player count, mean value and mean rating per age while roster files stream in."""
     return run_age_profile(spark, root, tables.job_dir(spark, "stream_age_profile", table_path(root, "players")))
 
 
@@ -179,13 +211,13 @@ def _upserter(table_dir: str, compact_every: int) -> Callable[[DataFrame, int],
     return upsert
 
 
-def run_latest_values(
+def latest_values_writer(
     spark: SparkSession,
     source: str,
     out: str,
     max_files_per_trigger: int | None = None,
     compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
+) -> DataStreamWriter:
     """Each player's latest update by scrape time, upserted into a merge-on-read table.
 
     The running maximum of ``(scraped_at, update_id)`` per player lives in
@@ -194,17 +226,27 @@ def run_latest_values(
     the players whose maximum changed.
     """
     updates = stream_roster_updates(spark, source, max_files_per_trigger)
-    latest = updates.groupBy("player_id").agg(
-        F.max(F.struct("scraped_at", "update_id", "value")).alias("w")
-    )
-    _run(
-        latest.writeStream.outputMode("update").foreachBatch(_upserter(f"{out}/table", compact_every)),
-        f"{out}/_checkpoint",
-    )
+    latest = updates.groupBy("player_id").agg(F.max(F.struct("scraped_at", "update_id", "value")).alias("w"))
+    return latest.writeStream.outputMode("update").foreachBatch(_upserter(f"{out}/table", compact_every))
+
+
+def read_latest_values(spark: SparkSession, out: str) -> DataFrame:
     return read_upserted(spark, f"{out}/table", "player_id", LATEST_VALUES_COLUMNS, LATEST_VALUES_SCHEMA)
 
 
+def run_latest_values(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
+    start(latest_values_writer(spark, source, out, max_files_per_trigger, compact_every), out)
+    return read_latest_values(spark, out)
+
+
 def stream_latest_values(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's latest market value, kept current while updates stream in, late ones included."""
     return run_latest_values(
         spark, root, tables.job_dir(spark, "stream_latest_values", table_path(root, "roster_updates"))
     )
@@ -235,17 +277,27 @@ def _cohort_merger(table_dir: str, n: int) -> Callable[[DataFrame, int], None]:
     return merge
 
 
-def run_top_ranked(spark: SparkSession, source: str, out: str, n: int = roster.COHORT_N, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each position's top ``n`` (ties kept), kept current as player files arrive."""
+def top_ranked_writer(
+    spark: SparkSession, source: str, out: str, n: int = roster.COHORT_N, max_files_per_trigger: int | None = None
+) -> DataStreamWriter:
+    """Each position's top ``n`` (ties kept), merged batch by batch into a versioned table."""
     rows = eligible_rows(stream_players(spark, source, max_files_per_trigger))
-    _run(
-        rows.writeStream.outputMode("append").foreachBatch(_cohort_merger(f"{out}/table", n)),
-        f"{out}/_checkpoint",
-    )
+    return rows.writeStream.outputMode("append").foreachBatch(_cohort_merger(f"{out}/table", n))
+
+
+def read_top_ranked(spark: SparkSession, out: str) -> DataFrame:
     return _latest_or_empty(spark, f"{out}/table", STREAM_COHORT_SCHEMA)
 
 
+def run_top_ranked(
+    spark: SparkSession, source: str, out: str, n: int = roster.COHORT_N, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    start(top_ranked_writer(spark, source, out, n, max_files_per_trigger), out)
+    return read_top_ranked(spark, out)
+
+
 def stream_top_ranked_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Each position's top-ten cohort, ties kept, current while roster files stream in."""
     return run_top_ranked(
         spark, root, tables.job_dir(spark, "stream_top_ranked_by_position", table_path(root, "players"))
     )

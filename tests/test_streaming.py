@@ -64,3 +64,26 @@ def test_stream_resumes_and_ends_at_the_batch_answer(spark, fed, name):
     assert_same_rows(final, duck_rows(root, getattr(reference_sql, name.upper())))
     again = run(spark, source, out).collect()
     assert_same_rows(again, duck_rows(root, getattr(reference_sql, name.upper())))
+
+
+def test_continuous_trigger_publishes_while_running(spark, fed):
+    root, source, deliver, tmp = fed
+    out = str(tmp / "continuous")
+    deliver(True)
+    query = stream_jobs.start(stream_jobs.age_profile_writer(spark, source, out), out, interval="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(False)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = stream_jobs.read_age_profile(spark, out).collect()
+    assert_same_rows(got, duck_rows(root, reference_sql.STREAM_AGE_PROFILE))
+
+
+def test_nothing_published_yet_reads_empty(spark, tmp_path):
+    out = str(tmp_path / "never")
+    assert stream_jobs.read_age_profile(spark, out).count() == 0
+    assert stream_jobs.read_latest_values(spark, out).count() == 0
+    assert stream_jobs.read_top_ranked(spark, out).count() == 0
+    assert stream_jobs.read_normalize_values(spark, out).count() == 0
