@@ -235,6 +235,11 @@ def value_correlation_report(spark: SparkSession, root: str) -> DataFrame:
     return df
 
 
+def value_by_club(spark: SparkSession, root: str) -> DataFrame:
+    """Squad size, total and mean market value, mean rating and best-cohort members per club."""
+    return roster.value_by_club(_prepared(spark, root))
+
+
 def avg_value_by_age(spark: SparkSession, root: str) -> DataFrame:
     return roster.age_profile(_prepared(spark, root)).select("age", "avg_value")
 

@@ -265,6 +265,14 @@ VALUE_CORRELATION_REPORT = (
     + "\nSELECT c.feature, c.r, coalesce(c.feature = s.feature, false) AS strongest FROM corr c CROSS JOIN strongest s"
 )
 
+VALUE_BY_CLUB = _with(_prepare_ctes(), _ranked("DESC", "top")) + """
+, squad AS (SELECT club, count(*) AS players, sum(value) AS total_value, avg(value) AS avg_value,
+                   avg(CAST(overall AS DOUBLE)) AS avg_overall FROM prepared GROUP BY club),
+  stars AS (SELECT club, count(*) AS n FROM top GROUP BY club)
+SELECT s.club, CAST(s.players AS BIGINT) AS players, s.total_value, s.avg_value, s.avg_overall,
+       CAST(coalesce(t.n, 0) AS BIGINT) AS top_cohort_players
+FROM squad s LEFT JOIN stars t ON s.club = t.club"""
+
 AVG_VALUE_BY_AGE = _with(_prepare_ctes()) + "\nSELECT age, avg(value) AS avg_value FROM prepared GROUP BY age"
 AVG_OVERALL_BY_AGE = (
     _with(_prepare_ctes()) + "\nSELECT age, avg(CAST(overall AS DOUBLE)) AS avg_overall FROM prepared GROUP BY age"

@@ -144,6 +144,26 @@ def line_cohort_means(prepared: DataFrame, positions: DataFrame, n: int = COHORT
     return top.join(bottom, "line", "full_outer")
 
 
+def value_by_club(prepared: DataFrame) -> DataFrame:
+    """Per club: players, total and mean market value, mean rating, and best-cohort members.
+
+    Clubs compare exactly. ``top_cohort_players`` counts the club's rows in
+    the top cohorts of their positions. One aggregate over the prepared rows
+    joined to one over the cohort, both keyed by club.
+    """
+    squad = prepared.groupBy("club").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.sum("value").alias("total_value"),
+        F.avg("value").alias("avg_value"),
+        F.avg(F.col("overall").cast("double")).alias("avg_overall"),
+    )
+    stars = top_ranked(prepared).groupBy("club").agg(F.count(F.lit(1)).alias("top_cohort_players"))
+    return squad.join(stars, "club", "left").select(
+        "club", "players", "total_value", "avg_value", "avg_overall",
+        F.coalesce(F.col("top_cohort_players"), F.lit(0)).cast("long").alias("top_cohort_players"),
+    )
+
+
 def age_profile(prepared: DataFrame) -> DataFrame:
     """``(age, players, avg_value, avg_overall)`` over the prepared rows."""
     return stats.group_means(prepared, ["age"], {"avg_value": "value", "avg_overall": "overall"}, count_as="players")

@@ -15,7 +15,7 @@ BATCH = [
     "top_cohort_means", "bottom_cohort_means", "best_by_position_report",
     "least_worthy_by_position_report", "cohort_gap_by_position", "line_cohort_means", "preview_top_ranked",
     "preview_bottom_ranked", "preview_prepared", "target_correlations",
-    "strongest_correlation", "value_correlation_report", "avg_value_by_age",
+    "strongest_correlation", "value_correlation_report", "value_by_club", "avg_value_by_age",
     "avg_overall_by_age", "age_trend_report", "scatter_points", "scatter_grid",
     "assign_fixed_centers", "fixed_centers_cost", "fixed_cluster_sizes",
     "cluster_points_fixed", "cluster_members_fixed", "roster_duplicate_report",
