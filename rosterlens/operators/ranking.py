@@ -1,10 +1,8 @@
 """Per-group ranking with ties, cohort means and ordered previews.
 
-``rank() <= n`` over a window partitioned by the group is planned by Spark
-with a ``WindowGroupLimit`` on both sides of the shuffle: every map task
-keeps only its own top ``n`` (with ties) per group, so a group holding a
-large share of the rows ships only a handful of them. Ties are never cut:
-every row tied at the cut-off stays.
+A row's rank is 1 plus the number of rows of its group strictly ahead of
+it; rows with ``rank <= n`` are kept, so ties are never cut: every row tied
+at the cut-off stays and a cohort can exceed ``n`` rows.
 """
 
 from __future__ import annotations
@@ -14,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlens.operators import lookup
+
 
 def rank_within(
     df: DataFrame,
@@ -22,14 +22,59 @@ def rank_within(
     n: int = 10,
     descending: bool = True,
     rank_col: str = "rank",
+    method: str = "counts",
 ) -> DataFrame:
     """All columns plus ``rank`` (1 + rows of the group strictly ahead), keeping ``rank <= n``.
 
-    Nulls in ``order`` sort last in both directions; groups compare exactly.
+    Nulls in ``order`` sort last in both directions; groups compare exactly
+    (a null group is a group). Two plans give the same rows:
+
+    * ``"window"``: ``rank() <= n`` over a window, planned with a
+      ``WindowGroupLimit`` before and after the shuffle. One scan; but all
+      rows tied at the top of a group meet in one task.
+    * ``"counts"`` (default): count rows per (group, value) with map-side
+      combining, keep each group's first ``n`` distinct values, turn the
+      counts into exact ranks, and join that small cut back to the rows
+      (broadcast after a size check). No row is shuffled, so a group with
+      a third of the table, or a million rows tied at the top, costs no
+      more than any other. One more scan than ``"window"``.
     """
     key = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_last()
-    w = Window.partitionBy(group).orderBy(key)
-    return df.withColumn(rank_col, F.rank().over(w)).filter(F.col(rank_col) <= n)
+    if method == "window":
+        w = Window.partitionBy(group).orderBy(key)
+        return df.withColumn(rank_col, F.rank().over(w)).filter(F.col(rank_col) <= n)
+    if method != "counts":
+        raise ValueError(f"unknown rank method {method!r}")
+    return df.join(rank_cut(df, group, order, n, descending, rank_col), **_cut_join(df, group, order)).drop(
+        "_g", "_o"
+    )
+
+
+def rank_cut(
+    df: DataFrame, group: str, order: str, n: int = 10, descending: bool = True, rank_col: str = "rank"
+) -> DataFrame:
+    """``(_g, _o, rank)``: every (group, value) whose rank is at most ``n``, checkpointed.
+
+    At most ``n`` rows per group: the rank of the k-th distinct value is at
+    least k. The cut is checkpointed so the size check and the join read it
+    once.
+    """
+    key = F.col("_o").desc_nulls_last() if descending else F.col("_o").asc_nulls_last()
+    w = Window.partitionBy("_g").orderBy(key)
+    counts = df.groupBy(F.col(group).alias("_g"), F.col(order).alias("_o")).agg(F.count(F.lit(1)).alias("_n"))
+    first_values = counts.withColumn("_d", F.dense_rank().over(w)).filter(F.col("_d") <= n)
+    ahead = F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    cut = (
+        first_values.withColumn(rank_col, (F.coalesce(ahead, F.lit(0)) + 1).cast("int"))
+        .filter(F.col(rank_col) <= n)
+        .select("_g", "_o", rank_col)
+    )
+    return lookup.bounded_broadcast(cut.checkpoint())
+
+
+def _cut_join(df: DataFrame, group: str, order: str) -> dict:
+    cond = df[group].eqNullSafe(F.col("_g")) & df[order].eqNullSafe(F.col("_o"))
+    return {"on": cond, "how": "inner"}
 
 
 def cohort_means(

@@ -50,8 +50,8 @@ def test_rank_within_matches_counting(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice(["A", "B", "a", "B ", None]), rng.choice([None, 1, 2, 2, 3, 3, 3, 4])) for i in range(600)]
     df = spark.createDataFrame(rows, "id int, g string, x int")
-    for desc in (True, False):
-        got = {r["id"]: r["rank"] for r in ranking.rank_within(df, "g", "x", n=3, descending=desc).collect()}
+    for desc, method in ((True, "counts"), (False, "counts"), (True, "window"), (False, "window")):
+        got = {r["id"]: r["rank"] for r in ranking.rank_within(df, "g", "x", n=3, descending=desc, method=method).collect()}
         want = {}
         for i, g, x in rows:
             same = [y for _, h, y in rows if h == g]

@@ -33,10 +33,20 @@ def test_analyses_read_only_the_nine_columns(spark, data_dir):
             assert len(schema.split(",")) <= 9, (name, schema)
 
 
-def test_rank_cut_is_planned_before_the_shuffle(spark, data_dir):
+def test_window_rank_is_limited_before_the_shuffle(spark, data_dir):
+    from rosterlens.operators import ranking
+    from rosterlens.plans import roster
+    from rosterlens.sources.readers import read_players
+
+    prepared = roster.prepare_roster(read_players(spark, f"{data_dir}/sf0.001"))
+    plan = plan_of(ranking.rank_within(prepared, "position", "overall", method="window"))
+    assert plan.count("WindowGroupLimit") >= 2, plan
+
+
+def test_counted_rank_moves_no_rows(spark, data_dir):
     for name in ("top_ranked_by_position", "bottom_ranked_by_position"):
         plan = plan_of(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
-        assert plan.count("WindowGroupLimit") >= 2, plan
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan, plan
 
 
 def test_update_merge_shuffles_once_per_side(spark, data_dir):

@@ -1,5 +1,6 @@
 """Per-group ranks with ties, cohort means, previews and their plans."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from rosterlens.operators import ranking
@@ -14,13 +15,15 @@ def _cohort(df):
     return sorted((r["position"], r["overall"], r["rank"]) for r in df.collect())
 
 
-def test_top_keeps_ties(spark):
-    got = _cohort(ranking.rank_within(_ties(spark), "position", "overall", n=2))
+@pytest.mark.parametrize("method", ["counts", "window"])
+def test_top_keeps_ties(spark, method):
+    got = _cohort(ranking.rank_within(_ties(spark), "position", "overall", n=2, method=method))
     assert got == [("A", 80, 2), ("A", 80, 2), ("A", 90, 1), ("B", 60, 1), ("B", 60, 1), ("B", 60, 1), ("C", 40, 1)]
 
 
-def test_bottom_keeps_ties(spark):
-    got = _cohort(ranking.rank_within(_ties(spark), "position", "overall", n=2, descending=False))
+@pytest.mark.parametrize("method", ["counts", "window"])
+def test_bottom_keeps_ties(spark, method):
+    got = _cohort(ranking.rank_within(_ties(spark), "position", "overall", n=2, descending=False, method=method))
     assert got == [("A", 70, 1), ("A", 80, 2), ("A", 80, 2), ("B", 50, 1), ("B", 60, 2), ("B", 60, 2), ("B", 60, 2), ("C", 40, 1)]
 
 
@@ -38,8 +41,19 @@ def test_cohort_means_count_repeats(spark):
 
 
 def test_rank_filter_becomes_a_group_limit_before_the_shuffle(spark):
-    plan = ranking.rank_within(_ties(spark), "position", "overall", n=2)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    df = ranking.rank_within(_ties(spark), "position", "overall", n=2, method="window")
+    assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_massive_ties_in_one_group(spark):
+    # One group holds most rows, all tied at the top: the whole tie is the cohort.
+    df = spark.range(20000).selectExpr(
+        "id", "IF(id % 3 = 0, 'B', 'A') AS g", "IF(id % 3 = 0, CAST(id % 50 AS INT), 99) AS x"
+    )
+    counted = ranking.rank_within(df, "g", "x", n=10)
+    assert counted.filter("g = 'A'").count() == 20000 - 6667
+    assert counted.filter("g = 'A' AND rank != 1").count() == 0
+    assert sorted(counted.collect()) == sorted(ranking.rank_within(df, "g", "x", n=10, method="window").collect())
 
 
 def test_preview_is_ordered_and_limited(spark):
