@@ -26,7 +26,12 @@ def squared_distance(coords: Sequence[Column], center: Sequence[float]) -> Colum
 
 
 def nearest_center(coords: Sequence[Column], centers: Sequence[Sequence[float]]) -> Column:
-    """Struct ``(dist2 double, id int)`` of the nearest centre; ties to the lowest id."""
+    """Struct ``(dist2 double, id int)`` of the nearest centre; ties to the lowest id.
+
+    Null when a coordinate is null or there are no centres.
+    """
+    if not centers:
+        return F.lit(None).cast("struct<dist2:double,id:int>")
     pairs = [
         F.struct(squared_distance(coords, ctr).alias("dist2"), F.lit(i).cast("int").alias("id"))
         for i, ctr in enumerate(centers)

@@ -340,7 +340,7 @@ def cluster_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_members(spark: SparkSession, root: str) -> DataFrame:
-    labelled, centers = _segmented_cohort(spark, root)
+    labelled, _ = _segmented_cohort(spark, root)
     return roster.cluster_members(roster.cluster_points(labelled))
 
 
@@ -369,7 +369,7 @@ def segment_top_cohort(spark: SparkSession, prepared: DataFrame, out: str, versi
     def labelled() -> DataFrame:
         return roster.label_segments(cohort, centers())
 
-    centers_df, reused = tables.commit_table(
+    centers_df, _ = tables.commit_table(
         spark, lambda: clustering.cluster_summary(labelled(), centers(), roster.CLUSTER_COLUMNS), f"{out}/centers", version
     )
     if "c" not in state:

@@ -59,3 +59,18 @@ def roster_analysis_run(spark: SparkSession, root: str) -> DataFrame:
     out = tables.job_dir(spark, "roster_analysis_run", players_path)
     version = tables.fingerprint(spark, [players_path], "roster_analysis_run", roster.CLUSTER_K, roster.CLUSTER_SEED)
     return run_analysis(spark, read_players(spark, root), out, version)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``spark-submit rosterlens/plans/run.py <root>``: run the analysis and print what was written."""
+    import argparse
+
+    parser = argparse.ArgumentParser(description="Run the roster analysis over <root>/players.parquet.")
+    parser.add_argument("root", help="folder holding players.parquet")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("rosterlens-analysis").getOrCreate()
+    roster_analysis_run(spark, args.root).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

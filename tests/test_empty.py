@@ -37,6 +37,14 @@ def test_clusters_of_nothing(spark):
     assert [(r["members"], r["cost"]) for r in sizes] == [(0, 0.0)] * 9
     assert clustering.cluster_cost(labelled).first()["cost"] == 0.0
     assert clustering.cluster_summary(labelled, [], roster.CLUSTER_COLUMNS).count() == 0
+    unlabelled = roster.label_segments(prepared, [])
+    assert unlabelled.count() == 0 and "center_overall_scaled" in unlabelled.columns
+
+
+def test_no_centres_label_nothing(spark):
+    df = spark.createDataFrame([(0.5, 0.5)], "overall_scaled double, value_scaled double")
+    row = roster.label_segments(df, []).first()
+    assert row["prediction"] is None and row["center_overall_scaled"] is None
 
 
 def test_updates_of_nothing(spark):

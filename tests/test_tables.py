@@ -15,7 +15,7 @@ def test_commit_reuses_finished_versions(spark, tmp_path):
         return spark.range(3)
 
     table_dir = str(tmp_path / "t")
-    first, reused1 = tables.commit_table(spark, build, table_dir, "v1")
+    _, reused1 = tables.commit_table(spark, build, table_dir, "v1")
     second, reused2 = tables.commit_table(spark, build, table_dir, "v1")
     assert (reused1, reused2) == (False, True) and len(calls) == 1
     assert sorted(r.id for r in second.collect()) == [0, 1, 2]
