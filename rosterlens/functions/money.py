@@ -45,11 +45,17 @@ def strip_symbols(c: str | Column, symbols: Sequence[str] = (EURO_SIGN,)) -> Col
 
 
 def plain_decimal(text: Column, factor: int = 1) -> Column:
-    """Exact value of a plain decimal text times ``factor``, as a double; else null."""
-    num = text.try_cast(_PARSE_TYPE)
+    """Exact value of a plain decimal text times ``factor``, as a double; else null.
+
+    Only text that matches the plain-decimal pattern ever reaches the cast
+    (anything else becomes null first). A cast that fails is costly, and
+    common-subexpression elimination may evaluate the cast outside a
+    conditional, so the guard sits on its input rather than around it.
+    """
+    num = F.when(text.rlike(PLAIN_DECIMAL), text).try_cast(_PARSE_TYPE)
     if factor != 1:
         num = F.try_multiply(num, F.lit(factor))
-    return F.when(text.rlike(PLAIN_DECIMAL), num.cast("double"))
+    return num.cast("double")
 
 
 def suffix_of(stripped: Column, suffixes: Mapping[str, int] = EURO_SUFFIXES) -> Column:

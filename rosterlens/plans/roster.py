@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.functions import money
 from rosterlens.operators import chart_data, cleaning, clustering, features, lookup, ranking, stats
 from rosterlens.sources.schemas import PLAYERS_COLUMNS
 
@@ -70,13 +71,15 @@ def normalize_values(kept: DataFrame, keep_plain: bool = False) -> DataFrame:
 
 def prepare(kept: DataFrame) -> DataFrame:
     """Steps 2-4 of the preparation on a table with the nine kept columns."""
-    normalized = normalize_values(kept)
     # Extrema come from every normalised row, including rows dropped below.
-    bounds = features.fit_bounds(normalized, SCALED_SOURCES)
-    # A scaled column is null exactly when its source is (a column whose
-    # extrema are null has no non-null value), so testing the nine source
-    # columns before scaling keeps the same rows and evaluates less per row.
-    complete = cleaning.drop_incomplete(normalized)
+    bounds = features.fit_bounds(normalize_values(kept), SCALED_SOURCES)
+    # A parsed value is null unless the text had a suffix, so one null test
+    # covers both the suffix filter and the unparsable amounts. A scaled
+    # column is null exactly when its source is (a column whose extrema are
+    # null has no non-null value), so testing the nine source columns before
+    # scaling keeps the same rows and evaluates less per row.
+    parsed = kept.withColumn("value", money.parse_amount("value"))
+    complete = cleaning.drop_incomplete(parsed)
     return features.apply_minmax(complete, bounds).select(*PREPARED_COLUMNS)
 
 
