@@ -97,12 +97,9 @@ def value_rejects(spark: SparkSession, root: str) -> DataFrame:
     return df
 
 
-def quarantine_unknown_positions(spark: SparkSession, root: str) -> DataFrame:
-    """Rows whose position is missing or unknown, with the reason.
-
-    Writes the quarantined rows and, separately, the rows with a known
-    position passed on unchanged.
-    """
+def split_by_known_position(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Write ``quarantined`` rows (position missing or unknown, with the reason) and
+    ``known`` rows (every players row with a known position, unchanged)."""
     out = tables.job_dir(spark, "quarantine_unknown_positions", root, table_path(root, "positions"))
     version = _version(spark, root, ["players", "positions"], "positions")
     players, positions = read_players(spark, root), read_positions(spark, root)
@@ -112,10 +109,15 @@ def quarantine_unknown_positions(spark: SparkSession, root: str) -> DataFrame:
         f"{out}/quarantined",
         version,
     )
-    tables.commit_table(
+    known, _ = tables.commit_table(
         spark, lambda: lookup.matched_rows(players, "position", positions, "position"), f"{out}/known", version
     )
-    return quarantined
+    return {"quarantined": quarantined, "known": known}
+
+
+def quarantine_unknown_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose position is missing or unknown, with the reason; known rows are written apart."""
+    return split_by_known_position(spark, root)["quarantined"]
 
 
 def drop_incomplete_rows(spark: SparkSession, root: str) -> DataFrame:

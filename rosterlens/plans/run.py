@@ -45,11 +45,11 @@ def run_analysis(spark: SparkSession, players: DataFrame, out: str, version: str
     for name in ("centers", "cost", "rows"):
         results.append((f"segments_{name}", segments[name], False))
 
-    summary = [
-        (name, tables.latest_version(spark, f"{out}/{name}")[1] if not name.startswith("segments_")
-         else f"{out}/segments/{name.split('_', 1)[1]}", df.count(), reused)
-        for name, df, reused in results
-    ]
+    def path_of(name: str) -> str:
+        folder = f"{out}/segments/{name.split('_', 1)[1]}" if name.startswith("segments_") else f"{out}/{name}"
+        return tables.committed_attempt(spark, folder, version) or folder
+
+    summary = [(name, path_of(name), df.count(), reused) for name, df, reused in results]
     return spark.createDataFrame(summary, "output string, path string, rows bigint, reused boolean")
 
 

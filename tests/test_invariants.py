@@ -27,14 +27,12 @@ def test_counts_sum_to_the_prepared_rows(spark, data_dir, folder):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_quarantine_and_known_rows_split_the_roster(spark, data_dir, folder):
-    from rosterlens.sources import tables
-    from rosterlens.sources.readers import read_players, table_path
+    from rosterlens.sources.readers import read_players
 
     root = f"{data_dir}/{folder}"
-    quarantined = jobs.quarantine_unknown_positions(spark, root).count()
-    out = tables.job_dir(spark, "quarantine_unknown_positions", root, table_path(root, "positions"))
-    known = tables.read_latest(spark, f"{out}/known").count()
-    assert quarantined + known == read_players(spark, root).count()
+    split = jobs.split_by_known_position(spark, root)
+    assert split["quarantined"].count() + split["known"].count() == read_players(spark, root).count()
+    assert split["known"].columns == read_players(spark, root).columns
 
 
 def test_scaled_columns_stay_in_range(spark, data_dir):
