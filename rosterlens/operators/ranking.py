@@ -50,25 +50,38 @@ def rank_within(
     )
 
 
-def rank_cut(
-    df: DataFrame, group: str, order: str, n: int = 10, descending: bool = True, rank_col: str = "rank"
-) -> DataFrame:
-    """``(_g, _o, rank)``: every (group, value) whose rank is at most ``n``, checkpointed.
+def _value_counts(df: DataFrame, group: str, order: str) -> DataFrame:
+    """``(_g, _o, _n)``: rows per (group, value), combined map-side."""
+    return df.groupBy(F.col(group).alias("_g"), F.col(order).alias("_o")).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _cut_from_counts(counts: DataFrame, n: int, descending: bool, rank_col: str) -> DataFrame:
+    """``(_g, _o, rank)`` for every value whose rank is at most ``n``.
 
     At most ``n`` rows per group: the rank of the k-th distinct value is at
-    least k. The cut is checkpointed so the size check and the join read it
-    once.
+    least k, so only the first ``n`` distinct values (a group-limited
+    ``dense_rank``) can qualify.
     """
     key = F.col("_o").desc_nulls_last() if descending else F.col("_o").asc_nulls_last()
     w = Window.partitionBy("_g").orderBy(key)
-    counts = df.groupBy(F.col(group).alias("_g"), F.col(order).alias("_o")).agg(F.count(F.lit(1)).alias("_n"))
     first_values = counts.withColumn("_d", F.dense_rank().over(w)).filter(F.col("_d") <= n)
     ahead = F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    cut = (
+    return (
         first_values.withColumn(rank_col, (F.coalesce(ahead, F.lit(0)) + 1).cast("int"))
         .filter(F.col(rank_col) <= n)
         .select("_g", "_o", rank_col)
     )
+
+
+def rank_cut(
+    df: DataFrame, group: str, order: str, n: int = 10, descending: bool = True, rank_col: str = "rank"
+) -> DataFrame:
+    """``(_g, _o, rank)``: every (group, value) whose rank is at most ``n``.
+
+    Checkpointed so the size check and the join read it once, and broadcast
+    when it has at most ``lookup.BROADCAST_MAX_ROWS`` rows.
+    """
+    cut = _cut_from_counts(_value_counts(df, group, order), n, descending, rank_col)
     return lookup.bounded_broadcast(cut.checkpoint())
 
 
@@ -77,6 +90,37 @@ def _cut_join(df: DataFrame, group: str, order: str) -> dict:
     return {"on": cond, "how": "inner"}
 
 
+def rank_both_within(
+    df: DataFrame,
+    group: str,
+    order: str,
+    n: int = 10,
+    top_col: str = "top_rank",
+    bottom_col: str = "bottom_rank",
+) -> DataFrame:
+    """Rows in the first ``n`` of their group from either end, with both ranks.
+
+    ``top_col`` is the rank from the highest value (null when beyond ``n``),
+    ``bottom_col`` the rank from the lowest; a row in both cohorts carries
+    both. Both cuts come from one table of counts per (group, value), so the
+    input is read twice in all (counts, then rows) instead of four times.
+    """
+    counts = _value_counts(df, group, order).checkpoint()
+    top = _cut_from_counts(counts, n, True, top_col).withColumnsRenamed({"_g": "_tg", "_o": "_to"})
+    bottom = _cut_from_counts(counts, n, False, bottom_col).withColumnsRenamed({"_g": "_bg", "_o": "_bo"})
+    same = F.col("_tg").eqNullSafe(F.col("_bg")) & F.col("_to").eqNullSafe(F.col("_bo"))
+    # A cut's rank is never null, so a non-null top rank marks a row of the top side.
+    from_top = F.col(top_col).isNotNull()
+    cut = top.join(bottom, same, "full_outer").select(
+        F.when(from_top, F.col("_tg")).otherwise(F.col("_bg")).alias("_g"),
+        F.when(from_top, F.col("_to")).otherwise(F.col("_bo")).alias("_o"),
+        top_col,
+        bottom_col,
+    )
+    cut = lookup.bounded_broadcast(cut.checkpoint())
+    return df.join(cut, **_cut_join(df, group, order)).drop("_g", "_o")
+
+
 def cohort_means(
     ranked: DataFrame,
     group: str,

@@ -103,22 +103,27 @@ def cohort_means(ranked: DataFrame) -> DataFrame:
     return ranking.cohort_means(ranked, GROUP, COHORT_MEASURES)
 
 
+def _two_sided_means(both: DataFrame, keys: list[str]) -> DataFrame:
+    """Sizes and means of the top and bottom cohorts per ``keys``, in one aggregate."""
+    aggs = []
+    for side in ("top", "bottom"):
+        member = F.col(f"{side}_rank").isNotNull()
+        aggs += [
+            F.count_if(member).alias(f"{side}_size"),
+            F.avg(F.when(member, F.col("value"))).alias(f"{side}_avg_value"),
+            F.avg(F.when(member, F.col(RATING).cast("double"))).alias(f"{side}_avg_overall"),
+        ]
+    return both.groupBy(*keys).agg(*aggs)
+
+
 def cohort_gap(prepared: DataFrame, n: int = COHORT_N) -> DataFrame:
-    """Top and bottom cohort statistics of each position side by side."""
-    top = cohort_means(top_ranked(prepared, n)).select(
-        GROUP,
-        F.col("cohort_size").alias("top_size"),
-        F.col("avg_value").alias("top_avg_value"),
-        F.col("avg_overall").alias("top_avg_overall"),
-    )
-    bottom = cohort_means(bottom_ranked(prepared, n)).select(
-        GROUP,
-        F.col("cohort_size").alias("bottom_size"),
-        F.col("avg_value").alias("bottom_avg_value"),
-        F.col("avg_overall").alias("bottom_avg_overall"),
-    )
-    # Both sides hold one row per position, so the join is small whatever the input size.
-    return top.join(bottom, GROUP, "full_outer")
+    """Top and bottom cohort statistics of each position side by side.
+
+    Both cohorts come from one two-sided rank (one table of counts, one pass
+    over the rows) and one aggregate with conditional sums per side.
+    """
+    both = ranking.rank_both_within(prepared, GROUP, RATING, n)
+    return _two_sided_means(both, [GROUP])
 
 
 def line_cohort_means(prepared: DataFrame, positions: DataFrame, n: int = COHORT_N) -> DataFrame:
@@ -130,21 +135,8 @@ def line_cohort_means(prepared: DataFrame, positions: DataFrame, n: int = COHORT
     after a check of its size.
     """
     lines = lookup.bounded_broadcast(positions.select(GROUP, "line"))
-
-    def per_line(ranked: DataFrame, prefix: str) -> DataFrame:
-        return (
-            ranked.join(lines, GROUP, "inner")
-            .groupBy("line")
-            .agg(
-                F.count(F.lit(1)).alias(f"{prefix}_size"),
-                F.avg("value").alias(f"{prefix}_avg_value"),
-                F.avg(F.col("overall").cast("double")).alias(f"{prefix}_avg_overall"),
-            )
-        )
-
-    top = per_line(top_ranked(prepared, n), "top")
-    bottom = per_line(bottom_ranked(prepared, n), "bottom")
-    return top.join(bottom, "line", "full_outer")
+    both = ranking.rank_both_within(prepared, GROUP, RATING, n).join(lines, GROUP, "inner")
+    return _two_sided_means(both, ["line"])
 
 
 def value_by_club(prepared: DataFrame) -> DataFrame:

@@ -90,3 +90,13 @@ def test_duplicate_report_matches_counting(spark):
         per[r[0]].append(r)
     want = {k: (len(v), len(Counter(v))) for k, v in per.items() if len(v) > 1}
     assert got == want
+
+
+def test_two_sided_rank_agrees_with_two_ranks(spark):
+    rng = random.Random(17)
+    rows = [(i, rng.choice(["A", "B", None]), rng.choice([None, 1, 2, 2, 3, 5, 5])) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, g string, x int")
+    both = {r["id"]: (r["top_rank"], r["bottom_rank"]) for r in ranking.rank_both_within(df, "g", "x", n=3).collect()}
+    top = {r["id"]: r["rank"] for r in ranking.rank_within(df, "g", "x", n=3).collect()}
+    bottom = {r["id"]: r["rank"] for r in ranking.rank_within(df, "g", "x", n=3, descending=False).collect()}
+    assert both == {i: (top.get(i), bottom.get(i)) for i in set(top) | set(bottom)}
