@@ -23,9 +23,13 @@ def rank_within(
     descending: bool = True,
     rank_col: str = "rank",
     method: str = "counts",
+    keep_all: bool = False,
 ) -> DataFrame:
     """All columns plus ``rank`` (1 + rows of the group strictly ahead), keeping ``rank <= n``.
 
+    With ``keep_all`` (counts plan only) every row is kept and ``rank`` is
+    null beyond ``n``, which flags cohort membership without a second pass.
+
     Nulls in ``order`` sort last in both directions; groups compare exactly
     (a null group is a group). Two plans give the same rows:
 
@@ -45,9 +49,10 @@ def rank_within(
         return df.withColumn(rank_col, F.rank().over(w)).filter(F.col(rank_col) <= n)
     if method != "counts":
         raise ValueError(f"unknown rank method {method!r}")
-    return df.join(rank_cut(df, group, order, n, descending, rank_col), **_cut_join(df, group, order)).drop(
-        "_g", "_o"
-    )
+    join = _cut_join(df, group, order)
+    if keep_all:
+        join["how"] = "left"
+    return df.join(rank_cut(df, group, order, n, descending, rank_col), **join).drop("_g", "_o")
 
 
 def _value_counts(df: DataFrame, group: str, order: str) -> DataFrame:

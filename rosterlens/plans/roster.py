@@ -143,19 +143,16 @@ def value_by_club(prepared: DataFrame) -> DataFrame:
     """Per club: players, total and mean market value, mean rating, and best-cohort members.
 
     Clubs compare exactly. ``top_cohort_players`` counts the club's rows in
-    the top cohorts of their positions. One aggregate over the prepared rows
-    joined to one over the cohort, both keyed by club.
+    the top cohorts of their positions: every row is flagged by a left join
+    to the rank cut, and one aggregate keyed by club does the rest.
     """
-    squad = prepared.groupBy("club").agg(
+    flagged = ranking.rank_within(prepared, GROUP, RATING, COHORT_N, keep_all=True)
+    return flagged.groupBy("club").agg(
         F.count(F.lit(1)).alias("players"),
         F.sum("value").alias("total_value"),
         F.avg("value").alias("avg_value"),
-        F.avg(F.col("overall").cast("double")).alias("avg_overall"),
-    )
-    stars = top_ranked(prepared).groupBy("club").agg(F.count(F.lit(1)).alias("top_cohort_players"))
-    return squad.join(stars, "club", "left").select(
-        "club", "players", "total_value", "avg_value", "avg_overall",
-        F.coalesce(F.col("top_cohort_players"), F.lit(0)).cast("long").alias("top_cohort_players"),
+        F.avg(F.col(RATING).cast("double")).alias("avg_overall"),
+        F.count_if(F.col("rank").isNotNull()).alias("top_cohort_players"),
     )
 
 

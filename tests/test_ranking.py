@@ -59,3 +59,11 @@ def test_massive_ties_in_one_group(spark):
 def test_preview_is_ordered_and_limited(spark):
     df = spark.range(100).selectExpr("CAST(99 - id AS INT) AS a", "CAST(id % 3 AS STRING) AS b")
     assert [r["a"] for r in ranking.preview(df, 5, ["a", "b"]).collect()] == [0, 1, 2, 3, 4]
+
+
+def test_keep_all_flags_the_cohort(spark):
+    df = _ties(spark)
+    flagged = {r["id"]: r["rank"] for r in ranking.rank_within(df, "position", "overall", n=2, keep_all=True).collect()}
+    cohort = {r["id"]: r["rank"] for r in ranking.rank_within(df, "position", "overall", n=2).collect()}
+    assert len(flagged) == df.count()
+    assert {i: r for i, r in flagged.items() if r is not None} == cohort
