@@ -69,3 +69,37 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
     inferred = read_csv(spark, path, nullValue="\\N")
     assert dict(inferred.dtypes)["overall"] == "int"
     assert os.path.isdir(path)
+
+
+def test_analysis_run_resumes_after_a_failure(spark, data_dir, tmp_path, monkeypatch):
+    from rosterlens.plans import roster
+    from rosterlens.sources.readers import read_players
+
+    players = read_players(spark, f"{data_dir}/sf0.001")
+    out = str(tmp_path / "run")
+    real = roster.age_profile
+
+    def broken(prepared):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(roster, "age_profile", broken)
+    try:
+        run.run_analysis(spark, players, out, "v")
+    except RuntimeError:
+        pass
+    assert tables.committed_attempt(spark, f"{out}/prepared", "v") is not None
+    assert tables.committed_attempt(spark, f"{out}/age_profile", "v") is None
+    monkeypatch.setattr(roster, "age_profile", real)
+    summary = {r["output"]: r for r in run.run_analysis(spark, players, out, "v").collect()}
+    assert summary["prepared"]["reused"] and summary["correlations"]["reused"]
+    assert not summary["age_profile"]["reused"] and summary["age_profile"]["rows"] > 0
+
+
+def test_rerun_leaves_the_current_roster_unchanged(spark, data_dir):
+    from rosterlens.plans import jobs
+
+    root = f"{data_dir}/sf0.001"
+    first = jobs.apply_roster_updates(spark, root)
+    again = jobs.apply_roster_updates(spark, root)
+    assert first.inputFiles() == again.inputFiles()
+    assert sorted(first.collect()) == sorted(again.collect())
