@@ -358,9 +358,13 @@ def top_cohort_segmentation(spark: SparkSession, root: str) -> DataFrame:
     return segment_top_cohort(spark, prepared, out, version)["rows"]
 
 
-def segment_top_cohort(spark: SparkSession, prepared: DataFrame, out: str, version: str) -> dict[str, DataFrame]:
-    """Rank, fit, label; commit ``cohort``, ``centers``, ``cost`` and ``rows`` under ``out``."""
-    cohort, _ = tables.commit_table(spark, lambda: roster.top_ranked(prepared), f"{out}/cohort", version)
+def segment_top_cohort(
+    spark: SparkSession, prepared: DataFrame, out: str, version: str, cohort: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Rank (unless the committed ``cohort`` is given), fit, label; commit ``centers``,
+    ``cost`` and ``rows`` (and the ranked ``cohort``) under ``out``."""
+    if cohort is None:
+        cohort, _ = tables.commit_table(spark, lambda: roster.top_ranked(prepared), f"{out}/cohort", version)
     state: dict[str, list] = {}
 
     def centers() -> list:

@@ -98,6 +98,20 @@ def bottom_ranked(prepared: DataFrame, n: int = COHORT_N) -> DataFrame:
     return ranking.rank_within(prepared, GROUP, RATING, n, descending=False)
 
 
+def both_cohorts(prepared: DataFrame, n: int = COHORT_N) -> DataFrame:
+    """Rows in the best or the least worthy ``n`` of their position, with ``top_rank`` and ``bottom_rank``."""
+    return ranking.rank_both_within(prepared, GROUP, RATING, n)
+
+
+def side_of(both: DataFrame, side: str) -> DataFrame:
+    """The ``top`` or ``bottom`` cohort out of :func:`both_cohorts`, with its ``rank``."""
+    return (
+        both.filter(F.col(f"{side}_rank").isNotNull())
+        .withColumnRenamed(f"{side}_rank", "rank")
+        .select(*PREPARED_COLUMNS, "rank")
+    )
+
+
 def cohort_means(ranked: DataFrame) -> DataFrame:
     """``(position, cohort_size, avg_value, avg_overall)`` of a ranked cohort."""
     return ranking.cohort_means(ranked, GROUP, COHORT_MEASURES)

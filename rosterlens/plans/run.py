@@ -37,11 +37,13 @@ def run_analysis(spark: SparkSession, players: DataFrame, out: str, version: str
     prepared = step("prepared", lambda: roster.prepare_roster(players))
     step("correlations", lambda: roster.value_correlation_report(prepared))
     step("age_profile", lambda: roster.age_profile(prepared))
-    top = step("top_cohort", lambda: roster.top_ranked(prepared))
+    # Both cohorts from one table of counts and one pass over the prepared rows.
+    both = step("cohorts", lambda: roster.both_cohorts(prepared))
+    top = step("top_cohort", lambda: roster.side_of(both, "top"))
     step("top_cohort_means", lambda: roster.cohort_means(top))
-    bottom = step("bottom_cohort", lambda: roster.bottom_ranked(prepared))
+    bottom = step("bottom_cohort", lambda: roster.side_of(both, "bottom"))
     step("bottom_cohort_means", lambda: roster.cohort_means(bottom))
-    segments = segment_top_cohort(spark, prepared, f"{out}/segments", version)
+    segments = segment_top_cohort(spark, prepared, f"{out}/segments", version, cohort=top)
     for name in ("centers", "cost", "rows"):
         results.append((f"segments_{name}", segments[name], False))
 

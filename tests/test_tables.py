@@ -48,7 +48,7 @@ def test_analysis_run_writes_everything_and_restarts_for_free(spark, data_dir, t
     players = read_players(spark, f"{data_dir}/sf0.001")
     out = str(tmp_path / "run")
     first = {r["output"]: r for r in run.run_analysis(spark, players, out, "v").collect()}
-    assert {"prepared", "correlations", "age_profile", "top_cohort", "top_cohort_means", "bottom_cohort",
+    assert {"prepared", "correlations", "age_profile", "cohorts", "top_cohort", "top_cohort_means", "bottom_cohort",
             "bottom_cohort_means", "segments_centers", "segments_cost", "segments_rows"} <= set(first)
     assert first["segments_rows"]["rows"] == first["top_cohort"]["rows"]
     second = {r["output"]: r for r in run.run_analysis(spark, players, out, "v").collect()}
@@ -103,3 +103,15 @@ def test_rerun_leaves_the_current_roster_unchanged(spark, data_dir):
     again = jobs.apply_roster_updates(spark, root)
     assert first.inputFiles() == again.inputFiles()
     assert sorted(first.collect()) == sorted(again.collect())
+
+
+def test_analysis_run_cohorts_match_the_queries(spark, data_dir, tmp_path):
+    from rosterlens.plans import jobs
+    from rosterlens.sources.readers import read_players
+
+    root = f"{data_dir}/sf0.01"
+    out = str(tmp_path / "run")
+    run.run_analysis(spark, read_players(spark, root), out, "v")
+    for side, query in (("top", jobs.top_ranked_by_position), ("bottom", jobs.bottom_ranked_by_position)):
+        written = spark.read.parquet(tables.committed_attempt(spark, f"{out}/{side}_cohort", "v"))
+        assert sorted(written.collect()) == sorted(query(spark, root).collect())
