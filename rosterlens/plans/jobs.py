@@ -9,6 +9,7 @@ and return them read back, so a rerun over the same input reuses them.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,6 +158,20 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     return features.assemble_features(_prepared(spark, root), roster.CLUSTER_COLUMNS, keep=["player_id", "position"])
 
 
+def vector_component(spark: SparkSession, root: str) -> DataFrame:
+    """Scaled rating and value read back out of MLlib feature vectors, natively.
+
+    Packs each prepared row's features as an MLlib vector (as a k-means
+    pipeline hands them over) and takes components 0 and 1 back, rounded to
+    four decimals, with no Python UDF.
+    """
+    packed = features.assemble_features(_prepared(spark, root), roster.CLUSTER_COLUMNS, keep=["player_id", "position"])
+    vectors = packed.withColumn("features", array_to_vector("features"))
+    out = features.vector_component(vectors, "features", 0, out="overall_scaled")
+    out = features.vector_component(out, "features", 1, out="value_scaled")
+    return out.select("player_id", "position", "overall_scaled", "value_scaled")
+
+
 # ---------------------------------------------------------------- ranking
 
 

@@ -217,6 +217,8 @@ PREPARE_ROSTER = _with(_prepare_ctes()) + f"\nSELECT {PREPARED_COLS} FROM prepar
 
 ASSEMBLE_FEATURES = _with(_prepare_ctes()) + "\nSELECT player_id, position, [overall_scaled, value_scaled] AS features FROM prepared"
 
+VECTOR_COMPONENT = _with(_prepare_ctes()) + "\nSELECT player_id, position, overall_scaled, value_scaled FROM prepared"
+
 # ---------------------------------------------------------------- ranking
 
 TOP_RANKED_BY_POSITION = _with(_prepare_ctes(), _ranked("DESC", "top")) + "\nSELECT * FROM top"

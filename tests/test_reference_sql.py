@@ -11,7 +11,7 @@ BATCH = [
     "suffix_rows_union", "normalize_values", "normalize_values_keep_plain",
     "normalize_money_columns", "value_rejects", "quarantine_unknown_positions",
     "drop_incomplete_rows", "minmax_scale_columns", "column_bounds", "prepare_roster",
-    "assemble_features", "top_ranked_by_position", "bottom_ranked_by_position",
+    "assemble_features", "vector_component", "top_ranked_by_position", "bottom_ranked_by_position",
     "top_cohort_means", "bottom_cohort_means", "best_by_position_report",
     "least_worthy_by_position_report", "cohort_gap_by_position", "line_cohort_means", "preview_top_ranked",
     "preview_bottom_ranked", "preview_prepared", "target_correlations",
