@@ -8,7 +8,10 @@ no inference pass is spent.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterlens.sources.schemas import (
@@ -59,15 +62,52 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
+    infer = options.pop("inferSchema", "true" if schema is None else "false")
     for key, val in options.items():
         reader = reader.option(key, val)
     if schema is not None:
         reader = reader.schema(schema)
     else:
-        reader = reader.option("inferSchema", "true")
+        reader = reader.option("inferSchema", infer)
     return reader.csv(path)
 
 
+# Roster CSV headers that do not follow the naming rule: the blank index header, and the id.
+CSV_HEADER_NAMES = {"_c0": "row_index", "ID": "player_id"}
+
+
+def roster_column_name(header: str) -> str:
+    """Column name for a roster CSV header: ``Club Logo`` -> ``club_logo``,
+    ``HeadingAccuracy`` -> ``heading_accuracy``, ``GKDiving`` -> ``gk_diving``."""
+    if header in CSV_HEADER_NAMES:
+        return CSV_HEADER_NAMES[header]
+    name = header.strip().replace(" ", "_")
+    name = re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", name)
+    return name.lower()
+
+
+def read_roster_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """A roster delivered as a wide CSV (headers such as ``Club Logo`` or
+    ``HeadingAccuracy``), as the ``players`` table with its declared schema.
+
+    Every field is read as text (no inference pass over the data), headers
+    are named by :func:`roster_column_name`, and values are cast to the
+    declared types; a malformed number becomes null rather than failing the
+    job, and a column the file lacks is null.
+    """
+    raw = read_csv(spark, path, inferSchema="false", **options)
+    by_name = {roster_column_name(h): h for h in raw.columns}
+    cols = []
+    for field in PLAYERS_SCHEMA.fields:
+        if field.name in by_name:
+            src = F.col(f"`{by_name[field.name]}`")
+            col = src if isinstance(field.dataType, T.StringType) else src.try_cast(field.dataType)
+        else:
+            col = F.lit(None).cast(field.dataType)
+        cols.append(col.alias(field.name))
+    return raw.select(*cols)
+
+
 def stream_table(
     spark: SparkSession,
     root: str,

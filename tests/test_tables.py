@@ -115,3 +115,32 @@ def test_analysis_run_cohorts_match_the_queries(spark, data_dir, tmp_path):
     for side, query in (("top", jobs.top_ranked_by_position), ("bottom", jobs.bottom_ranked_by_position)):
         written = spark.read.parquet(tables.committed_attempt(spark, f"{out}/{side}_cohort", "v"))
         assert sorted(written.collect()) == sorted(query(spark, root).collect())
+
+
+def test_roster_csv_headers_and_types(spark, tmp_path):
+    from rosterlens.plans import roster
+    from rosterlens.sources.readers import read_roster_csv, roster_column_name
+    from rosterlens.sources.schemas import PLAYERS_SCHEMA
+
+    assert roster_column_name("Club Logo") == "club_logo"
+    assert roster_column_name("HeadingAccuracy") == "heading_accuracy"
+    assert roster_column_name("FKAccuracy") == "fk_accuracy"
+    assert roster_column_name("GKDiving") == "gk_diving"
+    assert roster_column_name("Contract Valid Until") == "contract_valid_until"
+    assert roster_column_name("LS") == "ls" and roster_column_name("_c0") == "row_index"
+    # Made-up rows in the wide delivered layout: a blank index header, a quoted comma,
+    # a null club (dropped later) and a malformed age.
+    lines = [
+        ",ID,Name,Age,Nationality,Overall,Potential,Club,Club Logo,Value,Position,HeadingAccuracy",
+        '0,7,"Núñez, Zoë",24,Nation 1,78,83,Club 3,x.png,€8.1M,ST,55',
+        "1,8,Ann,31,Nation 2,70,71,,y.png,€565K,CB,61",
+        "2,9,Bo,abc,Nation 2,65,70,Club 4,z.png,€1M,CB,40",
+    ]
+    path = tmp_path / "data.csv"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    df = read_roster_csv(spark, str(path))
+    assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in PLAYERS_SCHEMA]
+    rows = {r["player_id"]: r for r in df.collect()}
+    assert rows[7]["name"] == "Núñez, Zoë" and rows[7]["heading_accuracy"] == 55 and rows[7]["club_logo"] == "x.png"
+    assert rows[9]["age"] is None and rows[8]["club"] is None and rows[7]["wage"] is None
+    assert [r["player_id"] for r in roster.prepare_roster(df).collect()] == [7]
