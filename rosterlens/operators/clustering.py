@@ -88,11 +88,16 @@ def fit_kmeans(
     pts, xcols = _points(df, cols)
     if materialize:
         pts = pts.checkpoint()
-    distinct = pts.dropDuplicates(xcols).limit(k).collect()
-    if len(distinct) < k:
-        # Fewer distinct points than clusters: every distinct point is a centre (cost 0).
-        return sorted(tuple(float(r[x]) for x in xcols) for r in distinct)
+    if pts.limit(1).count() == 0:
+        return []
     centers = sorted(set(_mllib_centers(pts, xcols, k, seed, max_iter, tol)))
+    if len(centers) < k:
+        # MLlib finds fewer centres when the points have fewer distinct values
+        # (or, rarely, when seeding picks too few). Only then look at the
+        # distinct points: with fewer than k, each is a centre (cost 0).
+        distinct = pts.dropDuplicates(xcols).limit(k).collect()
+        if len(distinct) < k:
+            return sorted(tuple(float(r[x]) for x in xcols) for r in distinct)
     for _ in range(polish_passes):
         if len(centers) < k:
             centers = sorted(set(centers) | set(_farthest_points(pts, xcols, centers, k - len(centers))))
