@@ -176,18 +176,22 @@ def vector_component(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_ranked_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Each position's ten best-rated prepared rows, ties kept, with their rank."""
     return roster.top_ranked(_prepared(spark, root))
 
 
 def bottom_ranked_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Each position's ten lowest-rated prepared rows (least worthy), ties kept, with their rank."""
     return roster.bottom_ranked(_prepared(spark, root))
 
 
 def top_cohort_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per position: size, mean value and mean rating of the best cohort."""
     return roster.cohort_means(roster.top_ranked(_prepared(spark, root)))
 
 
 def bottom_cohort_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per position: size, mean value and mean rating of the least worthy cohort."""
     return roster.cohort_means(roster.bottom_ranked(_prepared(spark, root)))
 
 
@@ -212,6 +216,7 @@ def least_worthy_by_position_report(spark: SparkSession, root: str) -> DataFrame
 
 
 def cohort_gap_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Best and least worthy cohorts of each position side by side."""
     return roster.cohort_gap(_prepared(spark, root))
 
 
@@ -221,14 +226,17 @@ def line_cohort_means(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_top_ranked(spark: SparkSession, root: str) -> DataFrame:
+    """The first 1000 rows of the best cohorts by position, rank, id, then every column."""
     return ranking.preview(roster.top_ranked(_prepared(spark, root)), 1000, roster.PREVIEW_ORDER_RANKED)
 
 
 def preview_bottom_ranked(spark: SparkSession, root: str) -> DataFrame:
+    """The first 1000 rows of the least worthy cohorts by position, rank, id, then every column."""
     return ranking.preview(roster.bottom_ranked(_prepared(spark, root)), 1000, roster.PREVIEW_ORDER_RANKED)
 
 
 def preview_prepared(spark: SparkSession, root: str) -> DataFrame:
+    """The first five prepared rows by id, then every column: a look at the cleaned table."""
     return ranking.preview(_prepared(spark, root), 5, roster.PREVIEW_ORDER_PREPARED)
 
 
@@ -236,10 +244,12 @@ def preview_prepared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def target_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson r of scaled rating, age and potential, each with scaled value."""
     return roster.value_correlations(_prepared(spark, root))
 
 
 def strongest_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """The feature with the largest signed correlation with scaled value."""
     return roster.strongest_value_correlation(_prepared(spark, root))
 
 
@@ -258,10 +268,12 @@ def value_by_club(spark: SparkSession, root: str) -> DataFrame:
 
 
 def avg_value_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Mean market value in euros per age over the prepared rows."""
     return roster.age_profile(_prepared(spark, root)).select("age", "avg_value")
 
 
 def avg_overall_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating per age over the prepared rows."""
     return roster.age_profile(_prepared(spark, root)).select("age", "avg_overall")
 
 
@@ -278,10 +290,12 @@ def age_trend_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scatter_points(spark: SparkSession, root: str) -> DataFrame:
+    """Rating against value: how many prepared rows sit at each exact point."""
     return roster.scatter_points(_prepared(spark, root))
 
 
 def scatter_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Rating against value in cells of 5 rating points by 30 million euros."""
     return roster.scatter_grid(_prepared(spark, root))
 
 
@@ -289,26 +303,31 @@ def scatter_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_fixed_centers(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared rows labelled with the nearest of the nine fixed grid centres."""
     return roster.assign_grid_centers(_prepared(spark, root)).select(
         "player_id", "position", "overall_scaled", "value_scaled", "prediction"
     )
 
 
 def fixed_centers_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of squared distances from prepared rows to their nearest grid centre."""
     return clustering.cluster_cost(roster.assign_grid_centers(_prepared(spark, root)))
 
 
 def fixed_cluster_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Members and cost of each grid centre, empty ones included."""
     assigned = roster.assign_grid_centers(_prepared(spark, root))
     return clustering.cluster_summary(assigned, roster.GRID_CENTERS, roster.CLUSTER_COLUMNS)
 
 
 def cluster_points_fixed(spark: SparkSession, root: str) -> DataFrame:
+    """Best-cohort rows in original units, labelled with their nearest grid centre."""
     cohort = roster.top_ranked(_prepared(spark, root))
     return roster.cluster_points(roster.assign_grid_centers(cohort))
 
 
 def cluster_members_fixed(spark: SparkSession, root: str) -> DataFrame:
+    """Best-cohort rows by grid centre, laid out by figure and panel."""
     cohort = roster.top_ranked(_prepared(spark, root))
     return roster.cluster_members(roster.cluster_points(roster.assign_grid_centers(cohort)))
 
@@ -352,11 +371,13 @@ def kmeans_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_points(spark: SparkSession, root: str) -> DataFrame:
+    """Best-cohort rows in original units with their fitted cluster."""
     labelled, _ = _segmented_cohort(spark, root)
     return roster.cluster_points(labelled)
 
 
 def cluster_members(spark: SparkSession, root: str) -> DataFrame:
+    """Best-cohort rows by fitted cluster, laid out by figure and panel."""
     labelled, _ = _segmented_cohort(spark, root)
     return roster.cluster_members(roster.cluster_points(labelled))
 
@@ -442,6 +463,7 @@ def roster_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_roster_updates(spark: SparkSession, root: str) -> DataFrame:
+    """One row per update id: repeated deliveries are copies, so any one serves."""
     return updates.dedupe_by_key(read_roster_updates(spark, root), "update_id").select(*ROSTER_UPDATES_COLUMNS)
 
 

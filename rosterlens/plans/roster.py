@@ -176,22 +176,27 @@ def age_profile(prepared: DataFrame) -> DataFrame:
 
 
 def value_correlations(prepared: DataFrame) -> DataFrame:
+    """``(feature, r)`` for rating, age and potential against scaled value."""
     return stats.target_correlations(prepared, CORRELATION_FEATURES, CORRELATION_TARGET)
 
 
 def strongest_value_correlation(prepared: DataFrame) -> DataFrame:
+    """One row: the feature most correlated (signed) with scaled value."""
     return stats.strongest_correlation(prepared, CORRELATION_FEATURES, CORRELATION_TARGET)
 
 
 def value_correlation_report(prepared: DataFrame) -> DataFrame:
+    """Every correlation with scaled value, flagging the strongest."""
     return stats.correlation_report(prepared, CORRELATION_FEATURES, CORRELATION_TARGET)
 
 
 def scatter_points(prepared: DataFrame) -> DataFrame:
+    """Prepared rows counted per exact (rating, value) point."""
     return chart_data.scatter_points(prepared, RATING, "value")
 
 
 def scatter_grid(prepared: DataFrame) -> DataFrame:
+    """Prepared rows counted per 5-point by 30-million-euro cell."""
     return chart_data.scatter_grid(prepared, RATING, "value", GRID_RATING_STEP, GRID_VALUE_STEP)
 
 

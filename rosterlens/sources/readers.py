@@ -27,6 +27,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read ``<root>/<name>.parquet``, with ``schema`` when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -131,8 +132,10 @@ def stream_table(
 
 
 def stream_players(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw roster as a stream of appended player files."""
     return stream_table(spark, root, "players", PLAYERS_SCHEMA, max_files_per_trigger)
 
 
 def stream_roster_updates(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Roster updates as a stream of appended files."""
     return stream_table(spark, root, "roster_updates", ROSTER_UPDATES_SCHEMA, max_files_per_trigger)

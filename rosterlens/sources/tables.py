@@ -65,6 +65,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
@@ -159,6 +160,7 @@ def commit_table(
 
 
 def read_latest(spark: SparkSession, table_dir: str, schema=None) -> DataFrame | None:
+    """The greatest finished version of a table, or None when it has none."""
     found = latest_version(spark, table_dir)
     if found is None:
         return None

@@ -93,6 +93,7 @@ def read_normalize_values(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_normalize_values(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process the player files available now; return every parsed row so far."""
     start(normalize_values_writer(spark, source, out, max_files_per_trigger), out)
     return read_normalize_values(spark, out)
 
@@ -122,10 +123,12 @@ def age_profile_writer(spark: SparkSession, source: str, out: str, max_files_per
 
 
 def read_age_profile(spark: SparkSession, out: str) -> DataFrame:
+    """The per-age table published after the latest batch."""
     return _latest_or_empty(spark, f"{out}/table", AGE_PROFILE_SCHEMA)
 
 
 def run_age_profile(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process the player files available now; return the per-age table."""
     start(age_profile_writer(spark, source, out, max_files_per_trigger), out)
     return read_age_profile(spark, out)
 
@@ -231,6 +234,7 @@ def latest_values_writer(
 
 
 def read_latest_values(spark: SparkSession, out: str) -> DataFrame:
+    """Each player's latest update and its value in euros, as upserted so far."""
     return read_upserted(spark, f"{out}/table", "player_id", LATEST_VALUES_COLUMNS, LATEST_VALUES_SCHEMA)
 
 
@@ -241,6 +245,7 @@ def run_latest_values(
     max_files_per_trigger: int | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
+    """Process the update files available now; return each player's latest value."""
     start(latest_values_writer(spark, source, out, max_files_per_trigger, compact_every), out)
     return read_latest_values(spark, out)
 
@@ -286,12 +291,14 @@ def top_ranked_writer(
 
 
 def read_top_ranked(spark: SparkSession, out: str) -> DataFrame:
+    """The cohorts published after the latest batch."""
     return _latest_or_empty(spark, f"{out}/table", STREAM_COHORT_SCHEMA)
 
 
 def run_top_ranked(
     spark: SparkSession, source: str, out: str, n: int = roster.COHORT_N, max_files_per_trigger: int | None = None
 ) -> DataFrame:
+    """Process the player files available now; return each position's current cohort."""
     start(top_ranked_writer(spark, source, out, n, max_files_per_trigger), out)
     return read_top_ranked(spark, out)
 
