@@ -49,3 +49,16 @@ def test_report_side_outputs_match_the_lazy_queries(spark, data_dir):
     assert [(r[0], r[1]) for r in means] == [(r[0], r[1]) for r in lazy]
     rows = jobs.top_cohort_segmentation(spark, root).count()
     assert rows == jobs.top_ranked_by_position(spark, root).count()
+
+
+def test_answers_do_not_depend_on_partitioning(spark, data_dir):
+    from rosterlens.plans import roster
+    from rosterlens.sources.readers import read_players
+    from tests.compare import assert_same_rows
+
+    players = read_players(spark, f"{data_dir}/odd")
+    shuffled = players.repartition(7, "name")
+    for analysis in (roster.cohort_gap, roster.age_profile, roster.value_correlation_report, roster.value_by_club):
+        once = analysis(roster.prepare_roster(players)).collect()
+        again = analysis(roster.prepare_roster(shuffled)).collect()
+        assert_same_rows(again, [tuple(r) for r in once])
