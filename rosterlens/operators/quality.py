@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlens.operators import lookup
+
 
 def duplicate_report(df: DataFrame, key: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Keys found in more than one row: ``rows`` and ``distinct_rows`` (over ``cols``).
@@ -22,16 +24,19 @@ def duplicate_report(df: DataFrame, key: str, cols: Sequence[str] | None = None)
     3. count the distinct rows per key.
 
     No step gathers a key's rows into one task, however many rows it has.
-    The semi-join is a shuffle join unless adaptive execution finds the
-    repeated keys small enough to broadcast.
+    The repeated keys are checkpointed and, when there are at most
+    ``lookup.BROADCAST_MAX_ROWS`` of them, broadcast to the semi-join, so
+    the table is filtered where it lies: a key holding a third of the rows
+    is never shuffled into one task. More repeated keys than that fall back
+    to a shuffle join, where adaptive execution splits skewed partitions.
     """
     cols = list(cols or df.columns)
     if key not in cols:
         cols = [key, *cols]
     repeated = (
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1)
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1).checkpoint()
     )
-    rows_of_repeated = df.join(repeated.select(key), key, "left_semi")
+    rows_of_repeated = df.join(lookup.bounded_broadcast(repeated.select(key)), key, "left_semi")
     distinct = (
         rows_of_repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
         .groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))
