@@ -52,10 +52,14 @@ def plain_decimal(text: Column, factor: int = 1) -> Column:
     common-subexpression elimination may evaluate the cast outside a
     conditional, so the guard sits on its input rather than around it.
     """
-    num = F.when(text.rlike(PLAIN_DECIMAL), text).try_cast(_PARSE_TYPE)
+    plain = F.when(text.rlike(PLAIN_DECIMAL), text)
+    num = plain.try_cast(_PARSE_TYPE)
     if factor != 1:
         num = F.try_multiply(num, F.lit(factor))
-    return num.cast("double")
+    # Beyond 26 integer digits the exact decimal overflows; such an amount is
+    # read as the nearest double instead of being lost.
+    approx = plain.try_cast("double") * F.lit(float(factor))
+    return F.coalesce(num.cast("double"), approx)
 
 
 def suffix_of(stripped: Column, suffixes: Mapping[str, int] = EURO_SUFFIXES) -> Column:

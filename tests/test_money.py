@@ -25,7 +25,7 @@ CASES = [
     ("€1KM", None, None),
     ("€4,5M", None, None),
     ("€1.44M (agreed fee, see remarks)", "drop", None),
-    ("€12345678901234567890123456789M", None, None),
+    ("€12345678901234567890123456789M", 1.2345678901234568e34, 1.2345678901234568e34),
 ]
 
 
