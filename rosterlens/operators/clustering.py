@@ -14,8 +14,8 @@ and check:
 
 Each pass is one distributed aggregate over the points with k rows coming
 back to the driver; the points themselves never leave the executors. The
-points are checkpointed first, so the passes re-read them instead of
-recomputing their whole lineage.
+points are read from a checkpoint (taken here unless the caller passes one),
+so the passes re-read them instead of recomputing their whole lineage.
 """
 
 from __future__ import annotations
@@ -135,16 +135,6 @@ def assign_clusters(
     return out_df.drop("_nc")
 
 
-def centers_frame(spark, centers: Sequence[Center], cols: Sequence[str], id_col: str = "prediction") -> DataFrame:
-    """The fitted centres as a small DataFrame ``(id, *cols)``."""
-    from pyspark.sql import types as T
-
-    schema = T.StructType(
-        [T.StructField(id_col, T.IntegerType(), False)] + [T.StructField(c, T.DoubleType(), False) for c in cols]
-    )
-    return spark.createDataFrame([(i, *map(float, c)) for i, c in enumerate(centers)], schema)
-
-
 def cluster_summary(
     assigned: DataFrame,
     centers: Sequence[Center],
