@@ -17,4 +17,4 @@ Layout:
 * ``streaming`` Structured Streaming versions of the incremental jobs
 """
 
-__version__ = "0.1.2"
+__version__ = "0.2.0"

@@ -108,6 +108,24 @@ def has_suffix(
     return F.coalesce(cond, F.lit(False))
 
 
+def has_amount(
+    c: str | Column,
+    suffixes: Mapping[str, int] = EURO_SUFFIXES,
+    symbols: Sequence[str] = (EURO_SIGN,),
+) -> Column:
+    """True exactly when :func:`parse_amount` (suffix rule) gives a number.
+
+    Pattern checks only, no decimal cast: a cheaper filter for the rows whose
+    amount is then parsed once.
+    """
+    stripped = strip_symbols(c, symbols)
+    cond = None
+    for sfx in suffixes:
+        ok = stripped.endswith(sfx) & F.replace(stripped, F.lit(sfx), F.lit("")).rlike(PLAIN_DECIMAL)
+        cond = ok if cond is None else (cond | ok)
+    return F.coalesce(cond, F.lit(False))
+
+
 def reject_reason(
     c: str | Column,
     suffixes: Mapping[str, int] = EURO_SUFFIXES,

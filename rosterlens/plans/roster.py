@@ -69,18 +69,26 @@ def normalize_values(kept: DataFrame, keep_plain: bool = False) -> DataFrame:
     return cleaning.normalize_amounts(kept, "value", keep_plain=keep_plain)
 
 
+def complete_rows(kept: DataFrame) -> DataFrame:
+    """Rows that survive preparation, judged row by row, with value in euros.
+
+    A row survives when its value has an amount (a suffix and a plain decimal
+    before it) and none of the other eight columns is null. The filter
+    checks patterns only, so each kept amount is parsed once.
+    """
+    others = [c for c in KEPT_COLUMNS if c != "value"]
+    complete = cleaning.drop_incomplete(kept.filter(money.has_amount("value")), others)
+    return complete.withColumn("value", money.parse_amount("value"))
+
+
 def prepare(kept: DataFrame) -> DataFrame:
     """Steps 2-4 of the preparation on a table with the nine kept columns."""
     # Extrema come from every normalised row, including rows dropped below.
     bounds = features.fit_bounds(normalize_values(kept), SCALED_SOURCES)
-    # A parsed value is null unless the text had a suffix, so one null test
-    # covers both the suffix filter and the unparsable amounts. A scaled
-    # column is null exactly when its source is (a column whose extrema are
-    # null has no non-null value), so testing the nine source columns before
-    # scaling keeps the same rows and evaluates less per row.
-    parsed = kept.withColumn("value", money.parse_amount("value"))
-    complete = cleaning.drop_incomplete(parsed)
-    return features.apply_minmax(complete, bounds).select(*PREPARED_COLUMNS)
+    # A scaled column is null exactly when its source is (a column whose
+    # extrema are null has no non-null value), so the rows complete before
+    # scaling are the rows complete after it.
+    return features.apply_minmax(complete_rows(kept), bounds).select(*PREPARED_COLUMNS)
 
 
 def prepare_roster(players: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def start(writer: DataStreamWriter, out: str, interval: str | None = None) -> St
 
 def eligible_rows(players: DataFrame) -> DataFrame:
     """Rows that survive preparation, judged row by row: value parses, no null among the nine."""
-    return roster.normalize_values(roster.drop_unused(players)).dropna(how="any")
+    return roster.complete_rows(roster.drop_unused(players))
 
 
 def _latest_or_empty(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:

@@ -46,6 +46,17 @@ def test_money_parse_matches_the_rule(spark):
         assert got == want
 
 
+def test_has_amount_is_exactly_a_parsed_amount(spark):
+    from rosterlens.functions import money
+
+    texts = _random_texts(3000, 23)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, value string")
+    rows = df.select(
+        money.has_amount("value").alias("has"), money.parse_amount("value").isNotNull().alias("parsed")
+    ).collect()
+    assert all(r["has"] == r["parsed"] for r in rows)
+
+
 def test_rank_within_matches_counting(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice(["A", "B", "a", "B ", None]), rng.choice([None, 1, 2, 2, 3, 3, 3, 4])) for i in range(600)]
