@@ -274,10 +274,16 @@ def _cohort_merger(table_dir: str, n: int) -> Callable[[DataFrame, int], None]:
         if tables.committed_attempt(spark, table_dir, version) is not None:
             return
         found = tables.latest_version(spark, table_dir)
-        candidates = batch.select(*roster.KEPT_COLUMNS)
-        if found is not None:
-            candidates = spark.read.parquet(found[1]).select(*roster.KEPT_COLUMNS).unionByName(candidates)
-        tables.write_version(roster.top_ranked(candidates, n).select(*STREAM_COHORT_COLUMNS), table_dir, version)
+        # The rank reads its input twice (counts, then rows): keep the batch
+        # for the length of the merge instead of re-reading its files.
+        rows = batch.select(*roster.KEPT_COLUMNS).persist()
+        try:
+            candidates = rows
+            if found is not None:
+                candidates = spark.read.parquet(found[1]).select(*roster.KEPT_COLUMNS).unionByName(rows)
+            tables.write_version(roster.top_ranked(candidates, n).select(*STREAM_COHORT_COLUMNS), table_dir, version)
+        finally:
+            rows.unpersist()
 
     return merge
 
