@@ -364,6 +364,15 @@ def kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
     return labelled.select(*SEGMENT_COLUMNS)
 
 
+def preview_segments(spark: SparkSession, root: str) -> DataFrame:
+    """The first 500 labelled top-cohort rows by cluster, position, rank and id: a look at the segments."""
+    labelled, _ = _segmented_cohort(spark, root)
+    order = ["prediction", "position", "rank", "player_id"] + [
+        c for c in SEGMENT_COLUMNS if c not in ("prediction", "position", "rank", "player_id")
+    ]
+    return ranking.preview(labelled.select(*SEGMENT_COLUMNS), 500, order)
+
+
 def kmeans_cost(spark: SparkSession, root: str) -> DataFrame:
     """Within-set sum of squared errors of the top-cohort fit."""
     labelled, _ = _segmented_cohort(spark, root)

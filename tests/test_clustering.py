@@ -116,3 +116,12 @@ def test_scoring_labels_every_prepared_row(spark, data_dir):
         F.countDistinct("center_overall_scaled", "center_value_scaled").alias("n")
     )
     assert per_centre.filter("n != 1").count() == 0
+
+
+def test_segment_preview_is_the_first_rows_of_the_segments(spark, data_dir):
+    root = f"{data_dir}/odd"
+    preview = jobs.preview_segments(spark, root).collect()
+    assert 0 < len(preview) <= 500
+    keys = [(r["prediction"], r["position"], r["rank"], r["player_id"]) for r in preview]
+    assert keys == sorted(keys)
+    assert len(preview) == min(500, jobs.top_ranked_by_position(spark, root).count())
