@@ -225,6 +225,11 @@ def line_cohort_means(spark: SparkSession, root: str) -> DataFrame:
     return roster.line_cohort_means(_prepared(spark, root), read_positions(spark, root))
 
 
+def growth_prospects_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Per position: the ten players with most room to grow, and their mean growth, age and value."""
+    return roster.growth_prospects(_prepared(spark, root))
+
+
 def preview_top_ranked(spark: SparkSession, root: str) -> DataFrame:
     """The first 1000 rows of the best cohorts by position, rank, id, then every column."""
     return ranking.preview(roster.top_ranked(_prepared(spark, root)), 1000, roster.PREVIEW_ORDER_RANKED)

@@ -250,6 +250,17 @@ SELECT coalesce(t.line, b.line) AS line, t.top_size, t.top_avg_value, t.top_avg_
 FROM t FULL OUTER JOIN b ON t.line = b.line"""
 )
 
+GROWTH_PROSPECTS_BY_POSITION = _with(_prepare_ctes()) + """
+, grown AS (
+  SELECT * FROM (
+    SELECT position, age, value, potential - overall AS growth,
+           rank() OVER (PARTITION BY position ORDER BY potential - overall DESC) AS rnk
+    FROM prepared) WHERE rnk <= 10
+)
+SELECT position, CAST(count(*) AS BIGINT) AS prospects, avg(CAST(growth AS DOUBLE)) AS avg_growth,
+       avg(CAST(age AS DOUBLE)) AS avg_age, avg(value) AS avg_value
+FROM grown GROUP BY position"""
+
 _PREVIEW_RANKED_ORDER = (
     "position, rank, player_id, name, age, nationality, overall, potential, club, value, "
     "age_scaled, overall_scaled, potential_scaled, value_scaled"

@@ -178,6 +178,22 @@ def value_by_club(prepared: DataFrame) -> DataFrame:
     )
 
 
+def growth_prospects(prepared: DataFrame, n: int = COHORT_N) -> DataFrame:
+    """Per position, the ``n`` rows with the most room to grow (potential minus rating), ties kept.
+
+    ``(position, prospects, avg_growth, avg_age, avg_value)``: the young-talent
+    counterpart of the best cohort, ranked by counts like every cohort.
+    """
+    growth = prepared.withColumn("growth", F.col("potential") - F.col(RATING))
+    ranked = ranking.rank_within(growth, GROUP, "growth", n, descending=True)
+    return ranked.groupBy(GROUP).agg(
+        F.count(F.lit(1)).alias("prospects"),
+        F.avg(F.col("growth").cast("double")).alias("avg_growth"),
+        F.avg(F.col("age").cast("double")).alias("avg_age"),
+        F.avg("value").alias("avg_value"),
+    )
+
+
 def age_profile(prepared: DataFrame) -> DataFrame:
     """``(age, players, avg_value, avg_overall)`` over the prepared rows."""
     return stats.group_means(prepared, ["age"], {"avg_value": "value", "avg_overall": "overall"}, count_as="players")
