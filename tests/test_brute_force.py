@@ -25,6 +25,7 @@ def money_rule(text, keep_plain):
 
 
 def _random_texts(n, seed):
+    """Made-up money texts for the test: random strings over the symbols that matter."""
     rng = random.Random(seed)
     alphabet = ["€", "M", "K", "m", "k", "0", "1", "2", "5", "9", ".", "-", " ", ","]
     texts = [None, "", "€"]

@@ -5,6 +5,7 @@ import pytest
 from rosterlens.operators import cleaning
 
 CASES = [
+    # Made-up money texts for the test, malformed ones on purpose.
     # (text, amount with suffix rule or "drop", amount when plain amounts are kept)
     ("€110.5M", 110_500_000.0, 110_500_000.0),
     ("€565K", 565_000.0, 565_000.0),

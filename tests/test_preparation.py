@@ -16,6 +16,7 @@ def _players(spark, rows):
     return spark.createDataFrame(full, PLAYERS_SCHEMA)
 
 
+# A made-up player for the test; each case varies a few fields.
 BASE = dict(name="Zoë Núñez", nationality="Nation 1", overall=70, position="ST")
 
 
