@@ -126,6 +126,24 @@ def rank_both_within(
     return df.join(cut, **_cut_join(df, group, order)).drop("_g", "_o")
 
 
+def top_share(df: DataFrame, group: str, order: str, share: float) -> DataFrame:
+    """Rows of which fewer than ``share`` of their group's rows rank strictly ahead (by ``order``, descending).
+
+    Ties are kept. Computed from counts per (group, value), so the cut is one
+    row per distinct value and no row is shuffled; the cut is broadcast after
+    a size check.
+    """
+    counts = _value_counts(df, group, order)
+    w = Window.partitionBy("_g").orderBy(F.col("_o").desc_nulls_last())
+    ahead = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum("_n").over(Window.partitionBy("_g"))
+    cut = counts.withColumns({"_ahead": ahead, "_total": total}).filter(
+        F.col("_ahead") < F.col("_total") * F.lit(share)
+    ).select("_g", "_o")
+    cut = lookup.bounded_broadcast(cut.checkpoint())
+    return df.join(cut, **_cut_join(df, group, order)).drop("_g", "_o")
+
+
 def cohort_means(
     ranked: DataFrame,
     group: str,

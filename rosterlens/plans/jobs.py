@@ -230,6 +230,11 @@ def growth_prospects_by_position(spark: SparkSession, root: str) -> DataFrame:
     return roster.growth_prospects(_prepared(spark, root))
 
 
+def undervalued_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Per position, the ten cheapest players among its top-rated quarter, ties kept."""
+    return roster.undervalued(_prepared(spark, root))
+
+
 def preview_top_ranked(spark: SparkSession, root: str) -> DataFrame:
     """The first 1000 rows of the best cohorts by position, rank, id, then every column."""
     return ranking.preview(roster.top_ranked(_prepared(spark, root)), 1000, roster.PREVIEW_ORDER_RANKED)

@@ -261,6 +261,17 @@ SELECT position, CAST(count(*) AS BIGINT) AS prospects, avg(CAST(growth AS DOUBL
        avg(CAST(age AS DOUBLE)) AS avg_age, avg(value) AS avg_value
 FROM grown GROUP BY position"""
 
+UNDERVALUED_BY_POSITION = _with(_prepare_ctes()) + """
+, strong AS (
+  SELECT * FROM (
+    SELECT *, rank() OVER (PARTITION BY position ORDER BY overall DESC) - 1 AS ahead,
+           count(*) OVER (PARTITION BY position) AS total
+    FROM prepared) WHERE ahead < total * 0.25e0
+), cheap AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY position ORDER BY value ASC) AS INTEGER) AS value_rank FROM strong
+)
+SELECT player_id, name, age, club, position, overall, potential, value, value_rank FROM cheap WHERE value_rank <= 10"""
+
 _PREVIEW_RANKED_ORDER = (
     "position, rank, player_id, name, age, nationality, overall, potential, club, value, "
     "age_scaled, overall_scaled, potential_scaled, value_scaled"

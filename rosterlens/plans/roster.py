@@ -194,6 +194,22 @@ def growth_prospects(prepared: DataFrame, n: int = COHORT_N) -> DataFrame:
     )
 
 
+SCOUT_COLUMNS = ["player_id", "name", "age", "club", "position", "overall", "potential", "value", "value_rank"]
+
+
+def undervalued(prepared: DataFrame, n: int = COHORT_N, share: float = 0.25) -> DataFrame:
+    """A scouting list: per position, the ``n`` cheapest rows among its top-rated quarter.
+
+    A row is in the top quarter when fewer than a quarter of its position's
+    rows have a strictly higher rating (ties kept); among those, ``value_rank``
+    is 1 plus the rows of the position strictly cheaper, and rows with
+    ``value_rank <= n`` are kept, ties included.
+    """
+    strong = ranking.top_share(prepared, GROUP, RATING, share)
+    cheap = ranking.rank_within(strong, GROUP, "value", n, descending=False, rank_col="value_rank")
+    return cheap.select(*SCOUT_COLUMNS)
+
+
 def age_profile(prepared: DataFrame) -> DataFrame:
     """``(age, players, avg_value, avg_overall)`` over the prepared rows."""
     return stats.group_means(prepared, ["age"], {"avg_value": "value", "avg_overall": "overall"}, count_as="players")

@@ -112,3 +112,16 @@ def test_two_sided_rank_agrees_with_two_ranks(spark):
     top = {r["id"]: r["rank"] for r in ranking.rank_within(df, "g", "x", n=3).collect()}
     bottom = {r["id"]: r["rank"] for r in ranking.rank_within(df, "g", "x", n=3, descending=False).collect()}
     assert both == {i: (top.get(i), bottom.get(i)) for i in set(top) | set(bottom)}
+
+
+def test_top_share_matches_counting(spark):
+    rng = random.Random(29)
+    rows = [(i, rng.choice(["A", "B", "C"]), rng.choice([1, 2, 2, 3, 3, 3, 4, 5])) for i in range(500)]
+    df = spark.createDataFrame(rows, "id int, g string, x int")
+    got = sorted(r["id"] for r in ranking.top_share(df, "g", "x", 0.25).collect())
+    want = []
+    for i, g, x in rows:
+        same = [y for _, h, y in rows if h == g]
+        if sum(1 for y in same if y > x) < 0.25 * len(same):
+            want.append(i)
+    assert got == sorted(want)

@@ -13,7 +13,7 @@ BATCH = [
     "drop_incomplete_rows", "minmax_scale_columns", "column_bounds", "prepare_roster",
     "assemble_features", "vector_component", "top_ranked_by_position", "bottom_ranked_by_position",
     "top_cohort_means", "bottom_cohort_means", "best_by_position_report",
-    "least_worthy_by_position_report", "cohort_gap_by_position", "line_cohort_means", "growth_prospects_by_position", "preview_top_ranked",
+    "least_worthy_by_position_report", "cohort_gap_by_position", "line_cohort_means", "growth_prospects_by_position", "undervalued_by_position", "preview_top_ranked",
     "preview_bottom_ranked", "preview_prepared", "target_correlations",
     "strongest_correlation", "value_correlation_report", "value_by_club", "avg_value_by_age",
     "avg_overall_by_age", "age_trend_report", "scatter_points", "scatter_grid",
