@@ -6,7 +6,8 @@ operators: money texts become euros, measures are min-max scaled, the
 strongest correlate of market value is found, means are taken per group,
 the best and worst rows of each group are kept with ties, and the top
 cohort is segmented with k-means. Everything runs as Spark SQL / MLlib
-plans; only fitted parameters (a handful of numbers) reach the driver.
+plans; besides collected results, only fitted parameters (a handful of
+numbers) and size-checked broadcast tables pass through the driver.
 
 Layout:
 
