@@ -82,8 +82,17 @@ def amount_rejects(
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Remove rows with a null (or NaN) in any of ``subset`` (default: all columns).
+    """Remove rows with a null (or, in float columns, NaN) in any of ``subset`` (default: all).
 
-    Empty strings are values, not nulls, and stay.
+    Empty strings are values, not nulls, and stay. Written as plain not-null
+    conditions (the rows ``dropna`` keeps), which Spark pushes to the parquet
+    scan as ``IsNotNull`` filters.
     """
-    return df.dropna(how="any", subset=list(subset) if subset else None)
+    types = dict(df.dtypes)
+    cond = None
+    for c in subset or df.columns:
+        keep = F.col(c).isNotNull()
+        if types[c] in ("double", "float"):
+            keep = keep & ~F.isnan(F.col(c))
+        cond = keep if cond is None else (cond & keep)
+    return df if cond is None else df.filter(cond)

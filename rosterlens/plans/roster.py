@@ -77,7 +77,8 @@ def complete_rows(kept: DataFrame) -> DataFrame:
     checks patterns only, so each kept amount is parsed once.
     """
     others = [c for c in KEPT_COLUMNS if c != "value"]
-    complete = cleaning.drop_incomplete(kept.filter(money.has_amount("value")), others)
+    # Cheap null tests first (pushed to the scan), then the amount pattern.
+    complete = cleaning.drop_incomplete(kept, others).filter(money.has_amount("value"))
     return complete.withColumn("value", money.parse_amount("value"))
 
 

@@ -73,3 +73,26 @@ def test_feature_arrays_and_components(spark):
     packed = features.assemble_features(df, ["a", "b"], keep=["id"])
     assert packed.first()["features"] == [0.25, 0.75]
     assert features.vector_component(packed, "features", 1, out="b").first()["b"] == 0.75
+
+
+def test_drop_incomplete_matches_dropna(spark):
+    from rosterlens.operators import cleaning
+
+    df = spark.createDataFrame(
+        [(1, "a", 1.0), (None, "b", 2.0), (3, None, 3.0), (4, "", float("nan")), (5, "", None), (6, "", 0.5)],
+        "a int, b string, c double",
+    )
+    def rows(d):
+        return sorted(tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in d.collect())
+
+    assert rows(cleaning.drop_incomplete(df)) == rows(df.dropna(how="any"))
+    assert rows(cleaning.drop_incomplete(df, ["a", "b"])) == rows(df.dropna(subset=["a", "b"]))
+
+
+def test_null_tests_reach_the_scan(spark, data_dir):
+    from rosterlens.sources.readers import read_players
+
+    qe = roster.prepare_roster(read_players(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution()
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(qe, "formatted")
+    pushed = [line for line in plan.split("\n") if line.startswith("PushedFilters")]
+    assert pushed and "IsNotNull(club)" in pushed[0] and "IsNotNull(position)" in pushed[0]
