@@ -417,7 +417,8 @@ def segment_top_cohort(
     spark: SparkSession, prepared: DataFrame, out: str, version: str, cohort: DataFrame | None = None
 ) -> dict[str, DataFrame]:
     """Rank (unless the committed ``cohort`` is given), fit, label; commit ``centers``,
-    ``cost`` and ``rows`` (and the ranked ``cohort``) under ``out``."""
+    ``cost`` and ``rows`` (and the ranked ``cohort``) under ``out``. ``reused`` says which
+    outputs an earlier run had already finished."""
     if cohort is None:
         cohort, _ = tables.commit_table(spark, lambda: roster.top_ranked(prepared), f"{out}/cohort", version)
     state: dict[str, list] = {}
@@ -430,15 +431,18 @@ def segment_top_cohort(
     def labelled() -> DataFrame:
         return roster.label_segments(cohort, centers())
 
-    centers_df, _ = tables.commit_table(
+    reused: dict[str, bool] = {}
+    centers_df, reused["centers"] = tables.commit_table(
         spark, lambda: clustering.cluster_summary(labelled(), centers(), roster.CLUSTER_COLUMNS), f"{out}/centers", version
     )
     if "c" not in state:
         rows = centers_df.orderBy("prediction").collect()
         state["c"] = [tuple(float(r[c]) for c in roster.CLUSTER_COLUMNS) for r in rows]
-    cost, _ = tables.commit_table(spark, lambda: clustering.cluster_cost(labelled()), f"{out}/cost", version)
-    rows, _ = tables.commit_table(spark, lambda: labelled().select(*SEGMENT_COLUMNS), f"{out}/rows", version)
-    return {"cohort": cohort, "centers": centers_df, "cost": cost, "rows": rows}
+    cost, reused["cost"] = tables.commit_table(spark, lambda: clustering.cluster_cost(labelled()), f"{out}/cost", version)
+    rows, reused["rows"] = tables.commit_table(
+        spark, lambda: labelled().select(*SEGMENT_COLUMNS), f"{out}/rows", version
+    )
+    return {"cohort": cohort, "centers": centers_df, "cost": cost, "rows": rows, "reused": reused}
 
 
 def segment_by_strongest_feature(spark: SparkSession, root: str) -> DataFrame:

@@ -45,7 +45,7 @@ def run_analysis(spark: SparkSession, players: DataFrame, out: str, version: str
     step("bottom_cohort_means", lambda: roster.cohort_means(bottom))
     segments = segment_top_cohort(spark, prepared, f"{out}/segments", version, cohort=top)
     for name in ("centers", "cost", "rows"):
-        results.append((f"segments_{name}", segments[name], False))
+        results.append((f"segments_{name}", segments[name], segments["reused"][name]))
 
     def path_of(name: str) -> str:
         folder = f"{out}/segments/{name.split('_', 1)[1]}" if name.startswith("segments_") else f"{out}/{name}"

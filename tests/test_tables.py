@@ -52,7 +52,7 @@ def test_analysis_run_writes_everything_and_restarts_for_free(spark, data_dir, t
             "bottom_cohort_means", "segments_centers", "segments_cost", "segments_rows"} <= set(first)
     assert first["segments_rows"]["rows"] == first["top_cohort"]["rows"]
     second = {r["output"]: r for r in run.run_analysis(spark, players, out, "v").collect()}
-    assert all(second[k]["reused"] for k in ("prepared", "correlations", "top_cohort", "bottom_cohort_means"))
+    assert all(second[k]["reused"] for k in ("prepared", "correlations", "top_cohort", "bottom_cohort_means", "segments_rows"))
     assert {k: v["rows"] for k, v in first.items()} == {k: v["rows"] for k, v in second.items()}
 
 
