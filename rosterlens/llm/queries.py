@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm import bpe, embeddings, line_dedup, near_duplicates, packing, token_counts, token_files
+from rosterlens.llm import (
+    bpe,
+    embeddings,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    secrets,
+    token_counts,
+    token_files,
+)
 from rosterlens.llm.tokenization import default_tokenizer_path
 from rosterlens.sources.readers import read_table
 
@@ -62,3 +72,15 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     cleaned = line_dedup.drop_repeated_lines(read_table(spark, root, "documents"))
     text = F.coalesce("text", F.lit(""))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """How many secrets every document shows, and where they and encoded ones are."""
+    found = secrets.secret_spans(read_table(spark, root, "documents"))
+    number = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS]
+    return found.select("doc_id", *number, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """What the quality rules count in every document, and their verdict."""
+    return quality.judged(read_table(spark, root, "documents")).select("row.doc_id", "*").drop("row")
