@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.llm.components import connected_components
 from rosterlens.llm.storage import written
+from rosterlens.llm.streams import whole_groups
 
 # Share of links, at the least cosine, that all tables may miss.
 MISSED = 1e-7
@@ -97,27 +98,6 @@ def coded(distinct: DataFrame, planes: int, tables: int) -> DataFrame:
     )
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], columns: int) -> Iterator[pa.RecordBatch]:
-    """The groups of a sorted stream: rows alike in the first ``columns`` columns, which hold integers."""
-    held = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = np.stack([batch.column(i).to_numpy() for i in range(columns)])
-        if held and tuple(keys[:, 0]) != last:
-            yield pa.concat_batches(held)
-            held = []
-        last = tuple(keys[:, -1])
-        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
-        for start, end in zip(cuts, cuts[1:], strict=False):
-            if held and start:
-                yield pa.concat_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.concat_batches(held)
-
-
 def linked(rows: DataFrame, cosine: float) -> DataFrame:
     """Links found within each cell of a bucket.
 

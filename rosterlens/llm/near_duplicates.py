@@ -10,9 +10,11 @@
    in the leading positions are the first candidates.
 3. Candidates whose remaining signature agrees well enough are confirmed on
    their full sets, and confirmed links are joined into components.
-4. In a second pass over the forest, all pairs of a region that are still in
-   different components become candidates, so nothing hides behind a closer
-   neighbour.
+4. A second pass over the forest looks at all pairs of a region that are still
+   in different components, so nothing hides behind a closer neighbour. Large
+   groups of loosely similar texts have very many such pairs. They are never
+   emitted: the texts concerned meet by region, where their full sets are
+   compared, and only a spanning forest of the links found leaves.
 
 A pair of similarity 0.8 shares the leading positions of some tree with a
 probability of 0.999999; the more alike, the surer.
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 
 from rosterlens.llm.components import connected_components
 from rosterlens.llm.storage import written
+from rosterlens.llm.streams import whole_groups
 from rosterlens.llm.tokenization import Cache
 
 LEADING = 3
@@ -133,35 +136,43 @@ def _alike(keys: np.ndarray, others: np.ndarray, sizes: np.ndarray, other_sizes:
     return (agreeing >= AGREEING) & (100 * np.minimum(sizes, other_sizes) >= percent * np.maximum(sizes, other_sizes))
 
 
-def _neighbours(keys, ids, sizes, components, percent):
-    """Adjacent rows of one region, or all of it that lies in different components."""
+def _adjacent(keys, ids, sizes, components, percent):
+    """Adjacent rows of one region that look alike."""
+    same = (keys[1:, :REGION_BYTES] == keys[:-1, :REGION_BYTES]).all(axis=1)
+    near = np.flatnonzero(same & _alike(keys[1:], keys[:-1], sizes[1:], sizes[:-1], percent))
+    one, other = ids[near], ids[near + 1]
+    yield pa.record_batch({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+
+
+def _apart(keys, ids, sizes, components, percent):
+    """Rows of each region that look like a row of another component."""
     same = (keys[1:, :REGION_BYTES] == keys[:-1, :REGION_BYTES]).all(axis=1)
-    if components is None:
-        near = np.flatnonzero(same & _alike(keys[1:], keys[:-1], sizes[1:], sizes[:-1], percent))
-        yield ids[near], ids[near + 1]
-        return
     cuts = np.flatnonzero(~same) + 1
-    # Regions of one component have nothing left to find.
     mixed = np.concatenate([[0], np.cumsum(same & (components[1:] != components[:-1]))])
     for start, end in zip([0, *cuts], [*cuts, len(keys)], strict=True):
         if mixed[end - 1] == mixed[start]:
-            continue
-        names, counts = np.unique(components[start:end], return_counts=True)
-        most = names[counts.argmax()]
-        for row in start + np.flatnonzero(components[start:end] != most):
-            there = slice(start, end)
+            continue  # one component: nothing is left to find
+        there, involved = slice(start, end), np.zeros(end - start, bool)
+        names, counts = np.unique(components[there], return_counts=True)
+        for row in start + np.flatnonzero(components[there] != names[counts.argmax()]):
             found = _alike(keys[there], keys[row], sizes[there], sizes[row], percent)
             found &= components[there] != components[row]
-            found &= (components[there] == most) | (np.arange(start, end) > row)
-            others = ids[there][found]
-            yield np.full(len(others), ids[row]), others
+            involved |= found
+            involved[row - start] |= found.any()
+        block = xxhash.xxh3_64_intdigest(keys[start].tobytes() + ids[start].tobytes()) >> 1
+        n = int(involved.sum())
+        yield pa.record_batch(
+            {"block": np.full(n, block, np.int64), "id": ids[there][involved], "component": components[there][involved]}
+        )
 
 
-def candidates(sorted_forest: DataFrame, percent: int, across: bool) -> DataFrame:
+def scanned(sorted_forest: DataFrame, percent: int, across: bool) -> DataFrame:
     """Pairs ``a`` < ``b`` of neighbours in some tree whose signatures agree.
 
-    With ``across``, all pairs of a region that are in different components.
+    With ``across``, instead the rows (``block``, ``id``, ``component``) of each region
+    that agree with a row of another component.
     """
+    found = _apart if across else _adjacent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -178,30 +189,35 @@ def candidates(sorted_forest: DataFrame, percent: int, across: bool) -> DataFram
             while begun and (rows[0][begun - 1, :REGION_BYTES] == last).all() and len(rows[0]) - begun < REGION_ROWS:
                 begun -= 1
             held = [column[begun:] for column in rows]
-            yield from found(*[column[: begun + (not across)] for column in rows])
-        if held:
-            yield from found(*held)
-
-    def found(keys, ids, sizes, components):
-        if len(ids) > 1:
-            pairs = list(_neighbours(keys, ids, sizes, components if across else None, percent))
-            if pairs:
-                one, other = (np.concatenate(side) for side in zip(*pairs, strict=True))
-                yield pa.record_batch({"a": np.minimum(one, other), "b": np.maximum(one, other)})
-
+            done = begun + (not across)  # neighbours may lie on either side of a cut
+            if done > 1:
+                yield from found(*[column[:done] for column in rows], percent)
+        if held and len(held[0]) > 1:
+            yield from found(*held, percent)
+
+    if across:
+        return sorted_forest.mapInArrow(run, "block long, id long, component long")
     return sorted_forest.mapInArrow(run, "a long, b long").filter("a != b").distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets reach the similarity."""
-    pairs = written(pairs, "pairs")
-    named = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b")).distinct()
+def shingle_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``id`` and ``shingles`` (their bytes) of the documents named in ``ids``."""
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text.as_py(), size).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
+    named = docs.join(ids.distinct(), "id", "left_semi").select("id", "text")
+    return named.mapInArrow(run, "id long, shingles binary")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets reach the similarity."""
+    pairs = written(pairs, "pairs")
+    named = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b"))
+    sets = written(shingle_sets(docs, named, size), "sets")
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
@@ -211,13 +227,50 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                 linked.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    sets = written(docs.join(named, "id", "left_semi").select("id", "text").mapInArrow(hashed, "id long, shingles binary"), "sets")
     paired = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("one")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("other")), "b"
     )
     return paired.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each pair of sets has in common."""
+    values, where, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    column = np.cumsum(counts > 1) - 1  # shingles of one set only need no column
+    owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    common = counts[where] > 1
+    owner, column = owner[common], column[where[common]]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, 2048):
+        part = (column >= start) & (column < start + 2048)
+        held = np.zeros((len(sets), 2048), np.float32)
+        held[owner[part], column[part] - start] = 1
+        total += held @ held.T
+    return total
+
+
+def links_across(rows: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the components of each block's rows, confirmed on their full sets."""
+    rows = written(rows, "apart")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, 1):
+            ids = block.column(1).to_numpy()
+            names, root = np.unique(block.column(2).to_numpy(), return_inverse=True)
+            sets = [np.frombuffer(data, np.uint64) for data in block.column(3).to_pylist()]
+            sizes = np.array(list(map(len, sets)))
+            both = shared_shingles(sets)
+            alike = 100 * both >= percent * (sizes[:, None] + sizes - both)
+            one, other = np.nonzero(alike & (root[:, None] < root))
+            # Of several links between two components, one is enough.
+            _, first = np.unique(root[one] * len(names) + root[other], return_index=True)
+            yield pa.record_batch({"a": ids[one[first]], "b": ids[other[first]]})
+
+    sets = shingle_sets(docs, rows.select("id"), size)
+    met = rows.join(sets, "id").select("block", "id", "component", "shingles")
+    return met.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -236,13 +289,13 @@ def near_duplicates(
     distinct = signed.join(classes, ["digest"]).filter("id = class").dropDuplicates(["digest"])
     distinct = written(distinct.withColumn("component", F.col("id")).drop("class", "digest"), "distinct")
 
-    first = candidates(forest(distinct), percent, across=False)
+    first = scanned(forest(distinct), percent, across=False)
     links = written(confirmed(first, docs, size, percent), "confirmed")
     found = connected_components(links)
     labelled = distinct.drop("component").join(found, "id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "id"))
-    second = candidates(forest(labelled), percent, across=True)
-    more = written(confirmed(second, docs, size, percent), "confirmed")
+    apart = scanned(forest(labelled), percent, across=True)
+    more = written(links_across(apart, docs, size, percent), "across")
     if not more.isEmpty():
         found = connected_components(links.unionAll(more))
 
