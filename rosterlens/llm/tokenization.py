@@ -12,7 +12,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+import sys
+import unicodedata
+from array import array
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 from typing import Any
 
@@ -21,13 +24,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# How byte-level BPE cuts ASCII text into pieces that no merge crosses.
+# How byte-level BPE cuts text into pieces that no merge crosses.
 PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 OTHER_SPACE = re.compile(r"[^\S \n]")
-# Words a worker remembers, in each of two generations; about 150 MB at most.
-CACHED_WORDS = 400_000
+# Words a worker remembers, in each of two generations; about 250 MB at most.
+CACHED_WORDS = 700_000
 
 
 def default_tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -75,6 +78,17 @@ def byte_alphabet() -> dict[int, str]:
 BYTE_ALPHABET = byte_alphabet()
 
 
+@lru_cache(maxsize=1)
+def unsettled() -> frozenset[str]:
+    """Characters that are letters or digits only to the newest Unicode tables.
+
+    Libraries differ in their tables, so the tokenizer itself has to cut words with these.
+    """
+    every = "".join(map(chr, (*range(0x80, 0xD800), *range(0xE000, 0x110000))))
+    runs = regex.findall(r"[\p{L}\p{N}\s]+", every)
+    return frozenset(char for run in runs for char in run if unicodedata.category(char) == "Cn")
+
+
 @lru_cache(maxsize=2)
 def library_tokenizer(text: str) -> Tokenizer:
     """The tokenizer of a file's text, without truncation or padding; one per worker."""
@@ -124,6 +138,7 @@ class WordTable:
         special: Callable[[int], Any],
     ):
         self.cut = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.unsettled = unsettled()
         self.join = join
         self.pieces = Cache(piece_value, CACHED_WORDS // 2)
         self.words = Cache(lambda word: self.value(word if word[0] == "\n" else f" {word}"))
@@ -134,27 +149,26 @@ class WordTable:
 
     def value(self, text: str) -> Any:
         """The joined value of a text without special tokens, from its pieces."""
-        if text.isascii():
+        if text.isascii() or self.unsettled.isdisjoint(text):
             found = PIECES.findall(text)
-        else:  # the tokenizer's own idea of a letter decides
+        else:
             found = [text[a:b] for _, (a, b) in self.cut(text)]
         return self.join(map(self.pieces.__getitem__, found))
 
-    def values(self, text: str) -> Iterator[Any]:
+    def values(self, text: str) -> list[Any]:
         """The values of the text's parts, in order."""
-        if any(token in text for token in self.special):
-            for part in self.special_pattern.split(text):
-                if part in self.special:
-                    yield self.special[part]
-                elif part:
-                    yield from self._plain(part)
-        elif text:
-            yield from self._plain(text)
-
-    def _plain(self, text: str) -> Iterable[Any]:
+        if not text:
+            return []
+        if not any(token in text for token in self.special):
+            return self._plain(text)
+        parts = self.special_pattern.split(text)
+        found = [[self.special[part]] if part in self.special else self._plain(part) for part in parts if part]
+        return [value for values in found for value in values]
+
+    def _plain(self, text: str) -> list[Any]:
         words = text.replace("\n", " \n").split(" ")
         if "" in words or "\n" in words or OTHER_SPACE.search(text):
-            return (self.value(text),)  # runs of white space are pieces of their own
+            return [self.value(text)]  # runs of white space are pieces of their own
         first = self.value(words[0])
         words[0] = words[-1]
         found = list(map(self.words.__getitem__, words))
@@ -164,12 +178,18 @@ class WordTable:
 
 def id_bytes(ids: Iterable[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit integers."""
-    return b"".join([i.to_bytes(4, "little") for i in ids])
+    packed = array("I", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
 
 
 def piece_ids(tokenizer: Tokenizer, piece: str) -> list[int]:
     """Token ids of one piece, by the merges of the tokenizers library."""
-    written = piece.encode().decode("latin-1").translate(BYTE_ALPHABET)
+    if piece.isascii() and piece.isprintable():
+        written = piece.replace(" ", BYTE_ALPHABET[32])
+    else:
+        written = piece.encode().decode("latin-1").translate(BYTE_ALPHABET)
     return [token.id for token in tokenizer.model.tokenize(written)]
 
 
