@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.llm.storage import written
-from rosterlens.llm.tokenization import broadcast_tokenizer, id_bytes, id_table
+from rosterlens.llm.tokenization import broadcast_tokenizer, fast_encoder, id_bytes
 
 CAPACITY = 1024
 # Sequence patterns that the search may try before it settles for the best plan so far.
@@ -215,12 +215,12 @@ def tokenized_pieces(
     shared = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end, ranks = id_table(shared.value), id_bytes([end_id]), defaultdict(int)
+        encode, end, ranks = fast_encoder(shared.value), id_bytes([end_id]), defaultdict(int)
         task = TaskContext.get().partitionId()
         for batch in batches:
             rows, source = [], []
             for row, text in enumerate(batch.column(1)):
-                ids = b"".join([*table.values(text.as_py() or ""), end])
+                ids = encode(text.as_py() or "").astype("<u4").tobytes() + end
                 total = len(ids) // 4
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:], strict=False)):

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlens.llm.storage import new_folder, written
-from rosterlens.llm.tokenization import broadcast_tokenizer, id_bytes, id_table, library_tokenizer
+from rosterlens.llm.tokenization import broadcast_tokenizer, fast_encoder, library_tokenizer
 
 SEQUENCE_LENGTH = 1024
 BATCH_SEQUENCES = 256
@@ -132,7 +132,7 @@ def write_sequences(
     shared = broadcast_tokenizer(spark, tokenizer_path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end, writer, documents, tokens = id_table(shared.value), id_bytes([end_id]), None, 0, 0
+        encode, writer, documents, tokens = fast_encoder(shared.value), None, 0, 0
         vocabulary = library_tokenizer(shared.value).get_vocab_size()
         number = TaskContext.get().partitionId()
         path = f"{folder}/{number:06d}-{uuid.uuid4().hex}.arrow"
@@ -143,7 +143,7 @@ def write_sequences(
                 sink = system.open_output_stream(inner)
                 writer = SequenceWriter(sink, batch.column(0).type, "<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4", length)
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.frombuffer(b"".join([*table.values(text.as_py() or ""), end]), "<u4")
+                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id))
                 writer.add(doc_id, ids)
                 documents, tokens = documents + 1, tokens + len(ids)
         if writer:
