@@ -18,4 +18,4 @@ Layout:
 * ``streaming`` Structured Streaming versions of the incremental jobs
 """
 
-__version__ = "0.2.1"
+__version__ = "0.3.0"

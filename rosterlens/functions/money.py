@@ -4,11 +4,12 @@ The rule, applied to one text:
 
 1. remove every currency symbol wherever it occurs;
 2. if the text then ends with a suffix letter (upper case, as its very last
-   character), remove every copy of that letter and multiply by the
-   suffix's factor;
+   character), remove every copy of that letter; the amount counts in the
+   suffix's power of ten;
 3. the rest must be a plain decimal (optional ``-``, digits, optional ``.``
-   and digits); it is read as an exact decimal, so ``8.1`` millions is
-   8,100,000 and not a float approximation. Anything else gives null.
+   and digits). Digits and power are read together, as ``8.1E6``, so the
+   result is the double nearest to the exact amount, however many digits it
+   has. Anything else gives null.
 
 Texts without a suffix are either rejected (the default, which drops them)
 or read at face value (``keep_plain``). Everything is a native expression,
@@ -24,12 +25,10 @@ from pyspark.sql import functions as F
 
 # Currency symbols removed before parsing.
 EURO_SIGN = "€"
-# Amount suffixes and their factors, tested in this order.
-EURO_SUFFIXES: dict[str, int] = {"M": 1_000_000, "K": 1_000}
+# Amount suffixes and their powers of ten, tested in this order.
+EURO_SUFFIXES: dict[str, int] = {"M": 6, "K": 3}
 
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-# Exact decimal used for the parse: 26 integer and 12 fractional digits.
-_PARSE_TYPE = "decimal(38,12)"
+PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -44,8 +43,8 @@ def strip_symbols(c: str | Column, symbols: Sequence[str] = (EURO_SIGN,)) -> Col
     return out
 
 
-def plain_decimal(text: Column, factor: int = 1) -> Column:
-    """Exact value of a plain decimal text times ``factor``, as a double; else null.
+def plain_decimal(text: Column, power: int = 0) -> Column:
+    """The double nearest to a plain decimal text times ten to the ``power``; else null.
 
     Only text that matches the plain-decimal pattern ever reaches the cast
     (anything else becomes null first). A cast that fails is costly, and
@@ -53,13 +52,8 @@ def plain_decimal(text: Column, factor: int = 1) -> Column:
     conditional, so the guard sits on its input rather than around it.
     """
     plain = F.when(text.rlike(PLAIN_DECIMAL), text)
-    num = plain.try_cast(_PARSE_TYPE)
-    if factor != 1:
-        num = F.try_multiply(num, F.lit(factor))
-    # Beyond 26 integer digits the exact decimal overflows; such an amount is
-    # read as the nearest double instead of being lost.
-    approx = plain.try_cast("double") * F.lit(float(factor))
-    return F.coalesce(num.cast("double"), approx)
+    # Adding zero turns -0 into 0.
+    return F.concat(plain, F.lit(f"E{power}")).try_cast("double") + F.lit(0.0)
 
 
 def suffix_of(stripped: Column, suffixes: Mapping[str, int] = EURO_SUFFIXES) -> Column:
@@ -84,9 +78,9 @@ def parse_amount(
     """
     stripped = strip_symbols(c, symbols)
     out = None
-    for sfx, factor in suffixes.items():
+    for sfx, power in suffixes.items():
         cond = stripped.endswith(sfx)
-        val = plain_decimal(F.replace(stripped, F.lit(sfx), F.lit("")), factor)
+        val = plain_decimal(F.replace(stripped, F.lit(sfx), F.lit("")), power)
         out = F.when(cond, val) if out is None else out.when(cond, val)
     if keep_plain:
         plain = plain_decimal(stripped)

@@ -12,10 +12,12 @@ and check:
 * with d distinct points there are min(k, d) distinct centres (an empty
   cluster is reseeded at the point farthest from its centre).
 
-Each pass is one distributed aggregate over the points with k rows coming
-back to the driver; the points themselves never leave the executors. The
-points are read from a checkpoint (taken here unless the caller passes one),
-so the passes re-read them instead of recomputing their whole lineage.
+Equal points are counted once, beforehand, and carry their number as weight,
+so ties and copies do not make a fit slower. The counted points are
+checkpointed. Each pass is one distributed aggregate over them with k rows
+coming back to the driver; the points themselves never leave the executors.
+Passes go on until the centres are settled: every pass lowers the cost or is
+the last, so they end.
 """
 
 from __future__ import annotations
@@ -30,17 +32,20 @@ from pyspark.sql import functions as F
 from rosterlens.functions.geometry import nearest_center
 
 Center = tuple[float, ...]
+WEIGHT = "_weight"
+# Distance from its members' mean at which a centre is settled.
+SETTLED = 1e-9
 
 
 def _points(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
     xcols = [f"_x{i}" for i in range(len(cols))]
     pts = df.select(*[F.col(c).cast("double").alias(x) for c, x in zip(cols, xcols)]).dropna()
-    return pts, xcols
+    return pts.groupBy(*xcols).agg(F.count(F.lit(1)).alias(WEIGHT)), xcols
 
 
 def _mllib_centers(pts: DataFrame, xcols: list[str], k: int, seed: int, max_iter: int, tol: float) -> list[Center]:
-    vec = pts.select(array_to_vector(F.array(*xcols)).alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(vec)
+    vec = pts.select(array_to_vector(F.array(*xcols)).alias("features"), F.col(WEIGHT).cast("double").alias(WEIGHT))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", weightCol=WEIGHT).fit(vec)
     return [tuple(float(v) for v in c) for c in model.clusterCenters()]
 
 
@@ -48,9 +53,9 @@ def _lloyd_pass(pts: DataFrame, xcols: list[str], centers: list[Center]) -> dict
     """One assignment + mean step: ``{id: (members, mean)}`` for non-empty centres."""
     nc = nearest_center([F.col(x) for x in xcols], centers)
     stats = (
-        pts.select(nc["id"].alias("id"), *xcols)
+        pts.select(nc["id"].alias("id"), WEIGHT, *xcols)
         .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.avg(x).alias(x) for x in xcols])
+        .agg(F.sum(WEIGHT).alias("n"), *[(F.sum(F.col(x) * F.col(WEIGHT)) / F.sum(WEIGHT)).alias(x) for x in xcols])
         .collect()
     )
     return {r["id"]: (r["n"], tuple(float(r[x]) for x in xcols)) for r in stats}
@@ -62,7 +67,6 @@ def _farthest_points(pts: DataFrame, xcols: list[str], centers: list[Center], n:
     rows = (
         pts.select(*xcols, nc["dist2"].alias("d2"))
         .filter(F.col("d2") > 0)
-        .dropDuplicates(xcols)
         .orderBy(F.col("d2").desc(), *xcols)
         .limit(n)
         .collect()
@@ -77,17 +81,10 @@ def fit_kmeans(
     seed: int = 1,
     max_iter: int = 20,
     tol: float = 1e-4,
-    polish_passes: int = 50,
-    materialize: bool = True,
 ) -> list[Center]:
-    """Fit k-means on the numeric columns ``cols`` of ``df``; returns the centres in id order.
-
-    With ``materialize`` the points are checkpointed first; pass False when
-    ``df`` is already a checkpoint or a table read from storage.
-    """
+    """Fit k-means on the numeric columns ``cols`` of ``df``; returns the centres in id order."""
     pts, xcols = _points(df, cols)
-    if materialize:
-        pts = pts.checkpoint()
+    pts = pts.checkpoint()
     if pts.limit(1).count() == 0:
         return []
     centers = sorted(set(_mllib_centers(pts, xcols, k, seed, max_iter, tol)))
@@ -95,10 +92,10 @@ def fit_kmeans(
         # MLlib finds fewer centres when the points have fewer distinct values
         # (or, rarely, when seeding picks too few). Only then look at the
         # distinct points: with fewer than k, each is a centre (cost 0).
-        distinct = pts.dropDuplicates(xcols).limit(k).collect()
+        distinct = pts.limit(k).collect()
         if len(distinct) < k:
             return sorted(tuple(float(r[x]) for x in xcols) for r in distinct)
-    for _ in range(polish_passes):
+    while True:
         if len(centers) < k:
             centers = sorted(set(centers) | set(_farthest_points(pts, xcols, centers, k - len(centers))))
         stats = _lloyd_pass(pts, xcols, centers)
@@ -107,11 +104,9 @@ def fit_kmeans(
             (abs(a - b) for (i, c) in enumerate(centers) if i in stats for a, b in zip(c, stats[i][1])),
             default=0.0,
         )
-        stable = len(stats) == len(centers) and shift <= 1e-12
+        if len(stats) == len(centers) == k and shift <= SETTLED:
+            return centers
         centers = moved
-        if stable:
-            break
-    return centers
 
 
 def assign_clusters(

@@ -7,38 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.operators import lookup
-
 
 def duplicate_report(df: DataFrame, key: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Keys found in more than one row: ``rows`` and ``distinct_rows`` (over ``cols``).
 
-    Only keys that repeat need the wide comparison, and they are usually a
-    small share of the table, so the work is split:
-
-    1. count rows per key (one narrow column, combined map-side) and keep
-       keys seen more than once;
-    2. semi-join the table to those keys, so only their rows are shuffled
-       by all columns (grouping treats nulls as equal and compares text
-       exactly), collapsing exact copies map-side;
-    3. count the distinct rows per key.
-
-    No step gathers a key's rows into one task, however many rows it has.
-    The repeated keys are checkpointed and, when there are at most
-    ``lookup.BROADCAST_MAX_ROWS`` of them, broadcast to the semi-join, so
-    the table is filtered where it lies: a key holding a third of the rows
-    is never shuffled into one task. More repeated keys than that fall back
-    to a shuffle join, where adaptive execution splits skewed partitions.
+    Each row is reduced to its key and a SHA-256 digest of all its columns
+    where it lies (nulls kept apart from empty text), so no wide row is ever
+    shuffled. Equal digests are counted first, combined map-side, so a key that
+    holds a third of the rows in copies is a few counts by then.
     """
     cols = list(cols or df.columns)
     if key not in cols:
         cols = [key, *cols]
-    repeated = (
-        df.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1).checkpoint()
-    )
-    rows_of_repeated = df.join(lookup.bounded_broadcast(repeated.select(key)), key, "left_semi")
-    distinct = (
-        rows_of_repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(key).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    digest = F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+    return (
+        df.filter(F.col(key).isNotNull()).select(key, digest.alias("_digest"))
+        .groupBy(key, "_digest").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(key).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .filter(F.col("rows") > 1)
     )
-    return repeated.join(distinct, key, "inner").select(key, "rows", "distinct_rows")

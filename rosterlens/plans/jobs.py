@@ -32,6 +32,11 @@ def _prepared(spark: SparkSession, root: str) -> DataFrame:
     return roster.prepare_roster(read_players(spark, root))
 
 
+def _complete(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of the prepared roster without scaled columns, which cost a scan of their own."""
+    return roster.complete_rows(_kept(spark, root))
+
+
 def _version(spark: SparkSession, root: str, names: list[str], *params: object) -> str:
     return tables.fingerprint(spark, [table_path(root, n) for n in names], *params)
 
@@ -187,12 +192,12 @@ def bottom_ranked_by_position(spark: SparkSession, root: str) -> DataFrame:
 
 def top_cohort_means(spark: SparkSession, root: str) -> DataFrame:
     """Per position: size, mean value and mean rating of the best cohort."""
-    return roster.cohort_means(roster.top_ranked(_prepared(spark, root)))
+    return roster.cohort_means(roster.top_ranked(_complete(spark, root)))
 
 
 def bottom_cohort_means(spark: SparkSession, root: str) -> DataFrame:
     """Per position: size, mean value and mean rating of the least worthy cohort."""
-    return roster.cohort_means(roster.bottom_ranked(_prepared(spark, root)))
+    return roster.cohort_means(roster.bottom_ranked(_complete(spark, root)))
 
 
 def _cohort_report(spark: SparkSession, root: str, job: str, descending: bool) -> DataFrame:
@@ -217,22 +222,22 @@ def least_worthy_by_position_report(spark: SparkSession, root: str) -> DataFrame
 
 def cohort_gap_by_position(spark: SparkSession, root: str) -> DataFrame:
     """Best and least worthy cohorts of each position side by side."""
-    return roster.cohort_gap(_prepared(spark, root))
+    return roster.cohort_gap(_complete(spark, root))
 
 
 def line_cohort_means(spark: SparkSession, root: str) -> DataFrame:
     """Best and least worthy cohorts summarised per playing line."""
-    return roster.line_cohort_means(_prepared(spark, root), read_positions(spark, root))
+    return roster.line_cohort_means(_complete(spark, root), read_positions(spark, root))
 
 
 def growth_prospects_by_position(spark: SparkSession, root: str) -> DataFrame:
     """Per position: the ten players with most room to grow, and their mean growth, age and value."""
-    return roster.growth_prospects(_prepared(spark, root))
+    return roster.growth_prospects(_complete(spark, root))
 
 
 def undervalued_by_position(spark: SparkSession, root: str) -> DataFrame:
     """Per position, the ten cheapest players among its top-rated quarter, ties kept."""
-    return roster.undervalued(_prepared(spark, root))
+    return roster.undervalued(_complete(spark, root))
 
 
 def preview_top_ranked(spark: SparkSession, root: str) -> DataFrame:
@@ -274,17 +279,17 @@ def value_correlation_report(spark: SparkSession, root: str) -> DataFrame:
 
 def value_by_club(spark: SparkSession, root: str) -> DataFrame:
     """Squad size, total and mean market value, mean rating and best-cohort members per club."""
-    return roster.value_by_club(_prepared(spark, root))
+    return roster.value_by_club(_complete(spark, root))
 
 
 def avg_value_by_age(spark: SparkSession, root: str) -> DataFrame:
     """Mean market value in euros per age over the prepared rows."""
-    return roster.age_profile(_prepared(spark, root)).select("age", "avg_value")
+    return roster.age_profile(_complete(spark, root)).select("age", "avg_value")
 
 
 def avg_overall_by_age(spark: SparkSession, root: str) -> DataFrame:
     """Mean rating per age over the prepared rows."""
-    return roster.age_profile(_prepared(spark, root)).select("age", "avg_overall")
+    return roster.age_profile(_complete(spark, root)).select("age", "avg_overall")
 
 
 def age_trend_report(spark: SparkSession, root: str) -> DataFrame:
@@ -301,12 +306,12 @@ def age_trend_report(spark: SparkSession, root: str) -> DataFrame:
 
 def scatter_points(spark: SparkSession, root: str) -> DataFrame:
     """Rating against value: how many prepared rows sit at each exact point."""
-    return roster.scatter_points(_prepared(spark, root))
+    return roster.scatter_points(_complete(spark, root))
 
 
 def scatter_grid(spark: SparkSession, root: str) -> DataFrame:
     """Rating against value in cells of 5 rating points by 30 million euros."""
-    return roster.scatter_grid(_prepared(spark, root))
+    return roster.scatter_grid(_complete(spark, root))
 
 
 # ---------------------------------------------------------------- fixed grid centres
@@ -352,7 +357,7 @@ def _top_cohort(prepared: DataFrame) -> DataFrame:
 
 def _segmented_cohort(spark: SparkSession, root: str):
     cohort = _top_cohort(_prepared(spark, root))
-    centers = roster.fit_segments(cohort, materialize=False)
+    centers = roster.fit_segments(cohort)
     return roster.label_segments(cohort, centers), centers
 
 
@@ -425,7 +430,7 @@ def segment_top_cohort(
 
     def centers() -> list:
         if "c" not in state:
-            state["c"] = roster.fit_segments(cohort, materialize=False)
+            state["c"] = roster.fit_segments(cohort)
         return state["c"]
 
     def labelled() -> DataFrame:
@@ -459,7 +464,7 @@ def segment_by_strongest_feature(spark: SparkSession, root: str) -> DataFrame:
     xcol = roster.CORRELATION_FEATURES[feature]
     cohort = _top_cohort(prepared)
     cols = [xcol, "value_scaled"]
-    centers = roster.fit_segments(cohort, cols=cols, materialize=False)
+    centers = roster.fit_segments(cohort, cols=cols)
     labelled = roster.label_segments(cohort, centers, cols=cols, center_cols=["center_x", "center_value_scaled"])
     return labelled.select(
         "player_id", "position", F.lit(feature).alias("feature"), F.col(xcol).alias("x"), "value_scaled",
@@ -470,7 +475,7 @@ def segment_by_strongest_feature(spark: SparkSession, root: str) -> DataFrame:
 def score_roster_with_segments(spark: SparkSession, root: str) -> DataFrame:
     """Every prepared row labelled with the nearest centre fitted on the top cohort."""
     prepared = _prepared(spark, root)
-    centers = roster.fit_segments(_top_cohort(prepared), materialize=False)
+    centers = roster.fit_segments(_top_cohort(prepared))
     return roster.label_segments(prepared, centers).select(
         "player_id", "position", "overall_scaled", "value_scaled", "prediction",
         "center_overall_scaled", "center_value_scaled",
@@ -530,5 +535,5 @@ def apply_roster_updates(spark: SparkSession, root: str) -> DataFrame:
 def current_top_cohort_means(spark: SparkSession, root: str) -> DataFrame:
     """Top-cohort means per position on the roster after all updates."""
     current = apply_roster_updates(spark, root)
-    prepared = roster.prepare(current.select(*roster.KEPT_COLUMNS))
+    prepared = roster.complete_rows(current.select(*roster.KEPT_COLUMNS))
     return roster.cohort_means(roster.top_ranked(prepared))

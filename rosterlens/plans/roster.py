@@ -247,10 +247,10 @@ def assign_grid_centers(prepared: DataFrame) -> DataFrame:
 
 
 def fit_segments(
-    cohort: DataFrame, cols=CLUSTER_COLUMNS, k: int = CLUSTER_K, seed: int = CLUSTER_SEED, materialize: bool = True
+    cohort: DataFrame, cols=CLUSTER_COLUMNS, k: int = CLUSTER_K, seed: int = CLUSTER_SEED
 ):
     """K-means centres fitted on the cohort's points (not rescaled, all positions together)."""
-    return clustering.fit_kmeans(cohort, cols, k=k, seed=seed, materialize=materialize)
+    return clustering.fit_kmeans(cohort, cols, k=k, seed=seed)
 
 
 def label_segments(rows: DataFrame, centers, cols=CLUSTER_COLUMNS, center_cols=None) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterlens.plans import roster
 from rosterlens.plans.jobs import segment_top_cohort
 from rosterlens.sources import tables
-from rosterlens.sources.readers import read_players, table_path
+from rosterlens.sources.readers import read_players, read_roster_csv, table_path
 
 
 def run_analysis(spark: SparkSession, players: DataFrame, out: str, version: str) -> DataFrame:
@@ -55,6 +55,16 @@ def run_analysis(spark: SparkSession, players: DataFrame, out: str, version: str
     return spark.createDataFrame(summary, "output string, path string, rows bigint, reused boolean")
 
 
+def analyse_roster_file(spark: SparkSession, path: str) -> DataFrame:
+    """Run the whole analysis over a roster delivered as a CSV file or folder with a header.
+
+    Fields may hold line breaks. Empty fields are null, quoted empty ones text.
+    """
+    out = tables.job_dir(spark, "roster_analysis_run", path)
+    version = tables.fingerprint(spark, [path], "roster_analysis_run", roster.CLUSTER_K, roster.CLUSTER_SEED)
+    return run_analysis(spark, read_roster_csv(spark, path, multiLine="true"), out, version)
+
+
 def roster_analysis_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole analysis over ``root/players.parquet`` into the shared folder."""
     players_path = table_path(root, "players")
@@ -64,14 +74,15 @@ def roster_analysis_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """``spark-submit rosterlens/plans/run.py <root>``: run the analysis and print what was written."""
+    """``spark-submit rosterlens/plans/run.py <roster>``: run the analysis and print what was written."""
     import argparse
 
-    parser = argparse.ArgumentParser(description="Run the roster analysis over <root>/players.parquet.")
-    parser.add_argument("root", help="folder holding players.parquet")
+    parser = argparse.ArgumentParser(description="Run the roster analysis.")
+    parser.add_argument("roster", help="folder holding players.parquet, or a CSV file or folder named *.csv")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("rosterlens-analysis").getOrCreate()
-    roster_analysis_run(spark, args.root).show(truncate=False)
+    analyse = analyse_roster_file if args.roster.rstrip("/").endswith(".csv") else roster_analysis_run
+    analyse(spark, args.roster).show(truncate=False)
 
 
 if __name__ == "__main__":

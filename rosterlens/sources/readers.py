@@ -54,12 +54,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
     Without a schema the types are inferred, which costs an extra pass over
     the data; pass ``schema`` for large inputs. Text is kept exactly as
-    stored (no whitespace trimming). Extra reader options (for example
-    ``nullValue``) are passed through.
+    stored (no whitespace trimming), and a quote inside a quoted field is
+    doubled, as other tools write it. Extra reader options (for example
+    ``nullValue``) are passed through. Set ``multiLine`` where fields hold line
+    breaks; Spark then cannot split a file between tasks.
     """
     reader = (
         spark.read.option("header", "true")
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
@@ -118,17 +121,15 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` as a stream of parquet files appended to ``root``.
 
-    New files that match ``<name>.parquet`` or ``<name>-*.parquet`` are
-    picked up as they arrive; the declared schema is required because a
-    stream cannot infer one.
+    The table may be one file, a folder of part files, or both with further
+    ones beside it: files at or below ``<name>.parquet`` and
+    ``<name>-*.parquet`` are picked up as they arrive. The declared schema is
+    required because a stream cannot infer one.
     """
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}")
-    )
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root.rstrip("/"))
+    return reader.parquet(f"{root.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def stream_players(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

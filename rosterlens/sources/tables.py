@@ -18,14 +18,32 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable
+from functools import lru_cache
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlens import __version__
+import rosterlens
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
+@lru_cache(maxsize=1)
+def code_digest() -> str:
+    """A short digest of the package's source: results of other code are never reused."""
+
+    def sources(folder) -> list[bytes]:
+        found = []
+        for entry in sorted(folder.iterdir(), key=lambda entry: entry.name):
+            if entry.is_dir():
+                found += sources(entry)
+            elif entry.name.endswith(".py"):
+                found += [entry.name.encode(), entry.read_bytes()]
+        return found
+
+    return hashlib.sha1(b"\x00".join(sources(resources.files(rosterlens)))).hexdigest()[:12]
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -51,10 +69,10 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """Folder for the outputs of ``job`` over the given input locations.
 
-    The library version is part of the key, so a release that changes an
-    output's layout starts its own folder (and its own stream checkpoints).
+    The digest of the code is part of the key, so a changed library starts its
+    own folder (and its own stream checkpoints).
     """
-    key = hashlib.sha1("\x00".join((*inputs, __version__)).encode("utf-8")).hexdigest()[:12]
+    key = hashlib.sha1("\x00".join((*inputs, code_digest())).encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/rosterlens/{job}/{key}"
 
 
@@ -74,7 +92,7 @@ def fingerprint(spark: SparkSession, paths: list[str], *params: object) -> str:
     """A short digest of the input files (name, size, modification time) and parameters.
 
     Two runs get the same fingerprint exactly when they read the same files
-    with the same settings and library version, so a finished output can be
+    with the same settings and the same code, so a finished output can be
     reused.
     """
     parts: list[str] = []
@@ -87,7 +105,7 @@ def fingerprint(spark: SparkSession, paths: list[str], *params: object) -> str:
         while it.hasNext():
             st = it.next()
             parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    parts.extend(repr(p) for p in (*params, __version__))
+    parts.extend(repr(p) for p in (*params, code_digest()))
     return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
 
 

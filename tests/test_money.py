@@ -2,6 +2,7 @@
 
 import pytest
 
+from rosterlens.functions import money
 from rosterlens.operators import cleaning
 
 CASES = [
@@ -27,6 +28,10 @@ CASES = [
     ("€4,5M", None, None),
     ("€1.44M (agreed fee, see remarks)", "drop", None),
     ("€12345678901234567890123456789M", 1.2345678901234568e34, 1.2345678901234568e34),
+    ("€1.12345678901K", 1123.45678901, 1123.45678901),
+    ("€1\nM", None, None),
+    ("€1\u0085M", None, None),
+    ("€-0K", 0.0, 0.0),
 ]
 
 
@@ -42,6 +47,12 @@ def test_suffix_rule(amounts):
     assert got == want
 
 
+def test_has_amount_agrees_with_the_parse(amounts):
+    rows = amounts.select(money.has_amount("value").alias("has"), money.parse_amount("value").alias("euros")).collect()
+    assert all(r["has"] == (r["euros"] is not None) for r in rows)
+    assert not any(str(r["euros"]) == "-0.0" for r in rows)
+
+
 def test_keep_plain_keeps_every_row(amounts):
     got = {r["id"]: r["value"] for r in cleaning.normalize_amounts(amounts, "value", keep_plain=True).collect()}
     assert got == {i: plain for i, (_, _, plain) in enumerate(CASES)}
