@@ -17,9 +17,11 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rosterlens.llm.tokenization import (
@@ -53,14 +55,9 @@ class Merges:
         symbols = [self.of_byte[byte] for byte in piece]
         end, rules = len(symbols), self.rules
         following, preceding = list(range(1, end + 1)), list(range(-1, end - 1))
-        queue = []
-
-        def offer(at: int, left: int, right: int) -> None:
-            if rule := rules.get((left, right)):
-                queue.append((rule[0], at, left, right, rule[1]))
-
-        for at in range(end - 1):
-            offer(at, symbols[at], symbols[at + 1])
+        queue = [
+            (rule[0], at, *pair, rule[1]) for at, pair in enumerate(pairwise(symbols)) if (rule := rules.get(pair))
+        ]
         heapify(queue)
         while queue:
             _, at, left, right, merged = heappop(queue)
@@ -127,14 +124,20 @@ def decode(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id", ids_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings = merges(shared.value).strings
+        vocabulary = pa.array([strings.get(i, b"") for i in range(max(strings) + 1)], pa.large_binary())
         for batch in batches:
-            texts = [
-                None if ids is None else b"".join(map(strings.__getitem__, ids)).decode(errors="replace")
-                for ids in batch.column(1).to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=[id_col, ids_col, "text"]
-            )
+            ids = batch.column(1)
+            # Taken one after another, the strings lie in memory as the whole text.
+            taken = vocabulary.take(ids.values)
+            ends = np.frombuffer(taken.buffers()[1], np.int64)[ids.offsets.to_numpy()]
+            whole = taken.buffers()[2] or pa.py_buffer(b"")
+            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), whole])
+            try:
+                texts = texts.cast(pa.string())
+            except pa.ArrowInvalid:  # characters were cut
+                texts = pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+            texts = pc.if_else(ids.is_null(), None, texts)
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids, texts], names=[id_col, ids_col, "text"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
     return encoded.select(id_col, ids_col).mapInArrow(

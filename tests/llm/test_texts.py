@@ -71,6 +71,14 @@ def test_bpe_equals_the_library_and_decodes(docs, encoded):
     assert got == {i: (x, library.decode(x, skip_special_tokens=False)) for i, x in enumerate(ids)}
 
 
+def test_decoding_cut_characters_and_nulls(spark, encoded):
+    library, path = encoded[0], default_tokenizer_path()
+    ids = library.encode("🙂東", add_special_tokens=False).ids
+    rows = [(1, ids[:1]), (2, ids), (3, None), (4, []), (5, ids[1:])]
+    got = by_id(bpe.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), path), "text")
+    assert got == {i: (None if x is None else library.decode(x),) for i, x in rows}
+
+
 def test_token_counts(docs, encoded):
     got = by_id(token_counts.count_tokens(docs.repartition(40), default_tokenizer_path()), "n_bytes", "n_tokens")
     assert got == {i: (len((text or "").encode()), len(encoded[1][i])) for i, text in enumerate(texts())}
