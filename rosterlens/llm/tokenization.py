@@ -31,8 +31,8 @@ PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 OTHER_SPACE = re.compile(r"[^\S \n]")
-# Words a worker remembers, in each of two generations; about 200 MB at most.
-CACHED_WORDS = 500_000
+# Words a worker remembers, in each of two generations; about 100 MB at most.
+CACHED_WORDS = 200_000
 
 
 def default_tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
