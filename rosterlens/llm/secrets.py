@@ -4,8 +4,8 @@ A text is scanned as it stands. Then every part of it that looks encoded is
 unwrapped into a layer of its own: percent-encoded and Unicode-escaped runs,
 base64, and data compressed by gzip or zlib. Layers wait in a worklist; each is
 scanned and searched for further encoded parts until nothing new appears. A
-layer already seen is not opened again, so encodings that lead back to
-themselves end. What is found inside a layer is reported at the place in the
+layer already seen at the same place is not opened again, so encodings that
+lead back to themselves end. What is found inside a layer is reported at the place in the
 original text that it was decoded from.
 
 Kinds of secrets, with the code points they span:
@@ -40,8 +40,6 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Characters written as escapes, in runs, and base64 long enough to hide a secret.
 ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-# A compressed layer may grow to this many bytes for each byte of its source, and no further.
-MAX_INFLATION = 1000
 
 Span = tuple[int, int, int]  # start, index of the kind, end
 
@@ -78,7 +76,7 @@ def scan(text: str) -> list[Span]:
 def _inflated(data: bytes) -> bytes | None:
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
         try:
-            return zlib.decompressobj(47).decompress(data, MAX_INFLATION * len(data))
+            return zlib.decompressobj(47).decompress(data)  # at most 1032 times as long
         except zlib.error:
             return None
     return data
@@ -133,14 +131,15 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets of the text as it stands, and those with all found in its layers; both in order."""
     whole = Layer(text, [])
     base = sorted(scan(text))
-    spans, seen, waiting = set(base), {text}, deque(unwrapped(whole))
+    spans, seen, waiting = set(base), {(text, 0, len(text))}, deque(unwrapped(whole))
     while waiting:
         layer = waiting.popleft()
         for start, kind, end in scan(layer.text):
             begin, stop = layer.place(start, end)
             spans.add((begin, kind, stop))
-        if layer.text not in seen:
-            seen.add(layer.text)
+        opened = (layer.text, *layer.place(0, len(layer.text)))
+        if opened not in seen:
+            seen.add(opened)
             waiting.extend(unwrapped(layer))
     return base, sorted(spans)
 

@@ -216,6 +216,14 @@ def test_secrets_in_layers_keep_their_places():
     assert secrets.redacted("nothing to hide, 100% sure") == "nothing to hide, 100% sure"
 
 
+def test_copies_of_a_nested_layer_are_all_opened():
+    inner = base64.b64encode(b"password = hunter22x").decode()
+    outer = base64.b64encode(inner.encode()).decode()
+    assert secrets.redacted(f"{outer} and {outer}") == "[secret] and [secret]"
+    padded = base64.b64encode(gzip.compress(b" " * 3_000_000 + b"password = hunter22x")).decode()
+    assert "H4sI" not in secrets.redacted(f"x {padded}")
+
+
 def test_redaction_keeps_rows_and_columns(spark, docs):
     docs = docs.filter("text is null or length(text) < 30000")  # the longest one looks like a hexadecimal key
     clean = secrets.redact_secrets(docs)
