@@ -20,7 +20,11 @@ def pearson(x: str, y: str) -> Column:
     against rounding.
     """
     yc, xc = F.col(y), F.col(x)
+    both = xc.isNotNull() & yc.isNotNull()
+    # Merged moments of a constant column can differ from zero by rounding.
+    varies = [F.min(F.when(both, c)) < F.max(F.when(both, c)) for c in (xc, yc)]
     r = F.try_divide(F.regr_sxy(yc, xc), F.sqrt(F.regr_sxx(yc, xc) * F.regr_syy(yc, xc)))
+    r = F.when(varies[0] & varies[1], r)
     # greatest/least skip nulls, so clamp only a non-null r.
     return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 

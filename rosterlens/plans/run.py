@@ -18,7 +18,9 @@ unchanged input does no work at all.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rosterlens.operators.cleaning import union_all
 from rosterlens.plans import roster
 from rosterlens.plans.jobs import segment_top_cohort
 from rosterlens.sources import tables
@@ -65,6 +67,32 @@ def analyse_roster_file(spark: SparkSession, path: str) -> DataFrame:
     return run_analysis(spark, read_roster_csv(spark, path, multiLine="true"), out, version)
 
 
+def figures(spark: SparkSession, outputs: DataFrame) -> DataFrame:
+    """``(analysis, item, measure, value)``: every correlation and mean that a run wrote.
+
+    ``outputs`` is what :func:`run_analysis` returns.
+    """
+    paths = {row.output: row.path for row in outputs.collect()}
+    means = ["avg_value", "avg_overall"]
+    parts = [
+        ("correlation", "correlations", "feature", ["r"]),
+        ("age", "age_profile", "age", means),
+        ("best", "top_cohort_means", "position", means),
+        ("least_worthy", "bottom_cohort_means", "position", means),
+    ]
+    found = []
+    for analysis, output, item, measures in parts:
+        named = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])
+        rows = spark.read.parquet(paths[output])
+        found.append(rows.select(F.lit(analysis).alias("analysis"), F.col(item).cast("string").alias("item"), F.inline(named)))
+    return union_all(*found)
+
+
+def roster_file_figures(spark: SparkSession, path: str) -> DataFrame:
+    """Analyse a roster delivered as CSV and report every figure; see :func:`figures`."""
+    return figures(spark, analyse_roster_file(spark, path))
+
+
 def roster_analysis_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole analysis over ``root/players.parquet`` into the shared folder."""
     players_path = table_path(root, "players")
