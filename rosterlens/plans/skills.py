@@ -72,10 +72,18 @@ def better_positions(spark: SparkSession, root: str) -> DataFrame:
     ratings = F.array(
         *[F.struct(F.lit(name.upper()).alias("code"), position_rating(name).alias("rating")) for name in sorted(RATING_COLUMNS)]
     )
-    rated = read_players(spark, root).select("row_index", "player_id", "position", ratings.alias("ratings"))
-    own = F.filter("ratings", lambda place: place["code"] == F.col("position"))
-    rated = rated.select(
-        "*", F.get(own, F.lit(0))["rating"].alias("own_rating"), F.array_max("ratings.rating").alias("best_rating")
+
+    def judged(places: Column) -> Column:
+        own = F.filter(places, lambda place: place["code"] == F.col("position"))
+        return F.struct(
+            places.alias("ratings"),
+            F.get(own, F.lit(0))["rating"].alias("own_rating"),
+            F.array_max(places["rating"]).alias("best_rating"),
+        )
+
+    # Generated as a row, so that the texts are parsed once and not in every later expression.
+    rated = read_players(spark, root).select(
+        "row_index", "player_id", "position", F.inline(F.transform(F.array(ratings), judged))
     ).filter("best_rating > own_rating")
     best = F.filter("ratings", lambda place: place["rating"] == F.col("best_rating"))
     return rated.select(
