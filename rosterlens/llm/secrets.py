@@ -82,24 +82,12 @@ def _inflated(data: bytes) -> bytes | None:
     return data
 
 
-def _readable(data: bytes | None) -> str | None:
-    """The text of decoded bytes, unless they are noise."""
-    try:
-        text = (data or b"").decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and (text.isprintable() or all(c.isprintable() or c.isspace() for c in text)) else None
-
-
-def _unescaped(run: str) -> str | None:
-    """The text of a run of escapes, or None if it has none."""
-    try:
-        if run[0] == "%":
-            return unquote_to_bytes(run).decode()
-        codes = [int(code, 16) for code in run[2:].split(run[:2])]
-        return "".join(map(chr, codes)).encode("utf-16", "surrogatepass").decode("utf-16")
-    except UnicodeDecodeError:
-        return None
+def _unescaped(run: str) -> str:
+    """The text of a run of escapes."""
+    if run[0] == "%":
+        return unquote_to_bytes(run).decode(errors="replace")
+    codes = [int(code, 16) for code in run[2:].split(run[:2])]
+    return "".join(map(chr, codes)).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer]:
@@ -108,14 +96,14 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
     if "%" in text or "\\" in text:
         pieces, parts, length = [], [], 0
         for m in ESCAPED.finditer(text):
-            if (plain := _unescaped(m[0])) is not None:
-                parts.append((length, at, m.start(), 1))
-                length += m.start() - at
-                width, rest = divmod(m.end() - m.start(), len(plain))
-                one_each = not rest and width == {"%": 3, "\\x": 4, "\\u": 6}[m[0][: 1 + (m[0][0] != "%")]]
-                parts.append((length, m.start(), m.end(), width if one_each else 0))
-                pieces += [text[at : m.start()], plain]
-                length, at = length + len(plain), m.end()
+            plain = _unescaped(m[0])
+            parts.append((length, at, m.start(), 1))
+            length += m.start() - at
+            width, rest = divmod(m.end() - m.start(), len(plain) or 1)
+            one_each = not rest and width == {"%": 3, "\\x": 4, "\\u": 6}[m[0][: 1 + (m[0][0] != "%")]]
+            parts.append((length, m.start(), m.end(), width if one_each else 0))
+            pieces += [text[at : m.start()], plain]
+            length, at = length + len(plain), m.end()
         if pieces:
             parts.append((length, at, len(text), 1))
             yield Layer("".join([*pieces, text[at:]]), parts, layer)
@@ -123,8 +111,9 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
         run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(run) % 4 == 1:
             continue
-        if plain := _readable(_inflated(b64decode(run + "=" * (-len(run) % 4)))):
-            yield Layer(plain, [(0, m.start(), m.end(), 0)], layer)
+        # Noise is scanned too: it matches no pattern, and a text may hold a few odd bytes.
+        if plain := _inflated(b64decode(run + "=" * (-len(run) % 4))):
+            yield Layer(plain.decode(errors="replace"), [(0, m.start(), m.end(), 0)], layer)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:

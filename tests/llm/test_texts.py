@@ -224,6 +224,13 @@ def test_copies_of_a_nested_layer_are_all_opened():
     assert "H4sI" not in secrets.redacted(f"x {padded}")
 
 
+@pytest.mark.parametrize("odd", [b"\xef\xbb\xbf", "👩\u200d💻 ".encode(), b"soft\xc2\xadhyphen ", b"\0", b"caf\xe9 "])
+def test_odd_characters_hide_no_secret(odd):
+    data = odd + b"password = hunter22x"
+    assert secrets.redacted(f"a {base64.b64encode(data).decode()} b") == "a [secret] b"
+    assert "%68%75%6E" not in secrets.redacted("".join(f"%{byte:02X}" for byte in data))
+
+
 def test_redaction_keeps_rows_and_columns(spark, docs):
     docs = docs.filter("text is null or length(text) < 30000")  # the longest one looks like a hexadecimal key
     clean = secrets.redact_secrets(docs)
