@@ -23,6 +23,7 @@ from base64 import b64decode
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
+from itertools import islice
 from operator import itemgetter
 from urllib.parse import unquote_to_bytes
 
@@ -41,6 +42,20 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
+# The first bytes of gzip and zlib data, as they are and as URLs and string literals write them.
+PACKED = re.compile(rb"\x1f\x8b|x[\x01\x5e\x9c\xda]")
+ESCAPED_PACKED = re.compile(
+    r"""(?i:%1f%8b|(?:%78|x)%(?:01|5e|9c|da)|\\(?:x|u00)1f\\(?:x|u00)8b"""
+    r"""|(?:\\x78|\\u0078|x)\\(?:x|u00)(?:01|5e|9c|da))|(?<=["'])x\^"""
+)
+URL_BYTE = re.compile(r"%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~!*'()/+-]")
+URL_RUN = re.compile(f"(?:{URL_BYTE.pattern})+")
+STRING_BYTE = re.compile(r"""\\(?:x|u00)([0-9A-Fa-f]{2})|\\[abfnrtv0'"\\/]|[^\\\n\u0100-\U0010ffff]""")
+STRING_RUN = re.compile(f"(?:{STRING_BYTE.pattern})+")
+# A literal ends at the quote that it began with.
+STRING_RUNS = {quote: re.compile(f"(?:{STRING_BYTE.pattern.replace('[^', '[^' + quote)})+") for quote in "\"'"}
+SHORT = {"\\" + name: code for name, code in zip("abtnvfr0", [*range(7, 14), 0], strict=True)}
+
 Span = tuple[int, int, int]  # start, index of the kind, end
 
 
@@ -73,13 +88,52 @@ def scan(text: str) -> list[Span]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-def _inflated(data: bytes) -> bytes | None:
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
-        try:
-            return zlib.decompressobj(47).decompress(data)  # at most 1032 times as long
-        except zlib.error:
-            return None
-    return data
+def _inflated(data: bytes) -> tuple[bytes, int]:
+    """What gzip or zlib packed, as far as it can be read, and how many bytes that took."""
+    plain, at, inflater = [], 0, zlib.decompressobj(47)
+    try:
+        while at < len(data):
+            plain.append(inflater.decompress(data[at : at + 512]))  # each at most 1032 times as long
+            at = min(at + 512, len(data))
+            if inflater.eof:
+                at -= len(inflater.unused_data)
+                if data[at : at + 2] != b"\x1f\x8b":
+                    break
+                inflater = zlib.decompressobj(47)  # a gzip file may have several members
+    except zlib.error:
+        at = len(data)
+    return b"".join(plain), at
+
+
+def _text(data: bytes) -> str:
+    """The text of decoded bytes, inflated for as long as they are compressed."""
+    seen = set()
+    while PACKED.match(data) and data not in seen:
+        seen.add(data)
+        data = _inflated(data)[0] or data
+    return data.decode(errors="replace")
+
+
+def _unpacked(text: str) -> Iterator[tuple[str, int, int]]:
+    """Texts of compressed data that is written with escapes, and where each begins and ends.
+
+    Such data has plain characters between its escapes, for bytes that need none.
+    """
+    end = 0
+    for m in ESCAPED_PACKED.finditer(text):
+        start = m.start()
+        if start < end:
+            continue
+        if "%" in m[0]:
+            one, run = URL_BYTE, URL_RUN.match(text, start)[0]
+            data = unquote_to_bytes(run.replace("+", " "))
+        else:
+            one, run = STRING_BYTE, STRING_RUNS.get(text[start - 1 : start], STRING_RUN).match(text, start)[0]
+            data = bytes(int(c[1], 16) if c[1] else SHORT.get(c[0], ord(c[0][-1])) for c in one.finditer(run))
+        plain, used = _inflated(data)
+        if plain:
+            end = start + next(islice(one.finditer(run), used - 1, None)).end()
+            yield _text(plain), start, end
 
 
 def _unescaped(run: str) -> str:
@@ -107,13 +161,15 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
         if pieces:
             parts.append((length, at, len(text), 1))
             yield Layer("".join([*pieces, text[at:]]), parts, layer)
+        for plain, start, end in _unpacked(text):
+            yield Layer(plain, [(0, start, end, 0)], layer)
     for m in BASE64.finditer(text):
         run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(run) % 4 == 1:
             continue
         # Noise is scanned too: it matches no pattern, and a text may hold a few odd bytes.
-        if plain := _inflated(b64decode(run + "=" * (-len(run) % 4))):
-            yield Layer(plain.decode(errors="replace"), [(0, m.start(), m.end(), 0)], layer)
+        if plain := _text(b64decode(run + "=" * (-len(run) % 4))):
+            yield Layer(plain, [(0, m.start(), m.end(), 0)], layer)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:

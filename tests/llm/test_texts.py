@@ -5,6 +5,7 @@ All texts, credentials and keys are made up for the tests.
 
 import base64
 import gzip
+import json
 import random
 import re
 import zlib
@@ -231,6 +232,18 @@ def test_odd_characters_hide_no_secret(odd):
     assert "%68%75%6E" not in secrets.redacted("".join(f"%{byte:02X}" for byte in data))
 
 
+@pytest.mark.parametrize("pack", [gzip.compress, zlib.compress, lambda data: zlib.compress(data, 5)])
+def test_compressed_layers_are_opened_to_the_end(pack):
+    packed = pack(b"some words first, password = hunter22x, and others after it")
+    for data in (packed, pack(packed), pack(pack(packed))):
+        literal, latin = repr(data)[1:], json.dumps(data.decode("latin-1"))
+        assert secrets.redacted(f"a {base64.b64encode(data).decode()} b") == "a [secret] b"
+        assert secrets.redacted(f"a={quote(data, safe='')}&b") == "a=[secret]&b"
+        assert secrets.redacted(f"a {literal} b") == f"a {literal[0]}[secret]{literal[0]} b"
+        assert secrets.redacted(f"a {latin} b") == 'a "[secret]" b'
+        assert secrets.redacted("".join(f"\\x{byte:02x}" for byte in data)) == "[secret]"
+
+
 def test_redaction_keeps_rows_and_columns(spark, docs):
     docs = docs.filter("text is null or length(text) < 30000")  # the longest one looks like a hexadecimal key
     clean = secrets.redact_secrets(docs)
