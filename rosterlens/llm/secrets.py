@@ -21,9 +21,10 @@ import re
 import zlib
 from base64 import b64decode
 from bisect import bisect_right
+from codecs import getincrementaldecoder
 from collections import deque
 from collections.abc import Iterator
-from itertools import islice
+from itertools import accumulate, islice
 from operator import itemgetter
 from urllib.parse import unquote_to_bytes
 
@@ -31,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+UTF8 = getincrementaldecoder("utf-8")
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(
     r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -40,7 +42,15 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Characters written as escapes, in runs, and base64 long enough to hide a secret.
 ESCAPED = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# It may go on over lines that hold nothing else; BREAK is what lies between those.
+BREAK = re.compile(r"[ \t]*+\r?\n[ \t]*+|(?:\\r)?\\n")
+BASE64 = re.compile(
+    rf"""[A-Za-z0-9+/_-]{{16,}}+(?:(?:{BREAK.pattern})[A-Za-z0-9+/_-]++(?=={{0,2}}[ \t]*+(?:\Z|[]\r\n\\"'`<,;)}}])))*+={{0,2}}"""
+)
+# Where base64 may begin inside a run, as in a URL path; and where compressed data does.
+INSIDE = re.compile(r"[+/](?=[A-Za-z0-9])")
+BASE64_PACKED = re.compile(r"H4s|e(?:AE|F[4-7]|J[w-z]|N[o-r])")
+NOISE = re.compile("[\0-\x08\x0e-\x1f\x7f\ufffd]")
 
 # The first bytes of gzip and zlib data, as they are and as URLs and string literals write them.
 PACKED = re.compile(rb"\x1f\x8b|x[\x01\x5e\x9c\xda]")
@@ -105,13 +115,13 @@ def _inflated(data: bytes) -> tuple[bytes, int]:
     return b"".join(plain), at
 
 
-def _text(data: bytes) -> str:
-    """The text of decoded bytes, inflated for as long as they are compressed."""
+def _texts(data: bytes) -> Iterator[str]:
+    """The text of decoded bytes as they are, and inflated for as long as they are compressed."""
     seen = set()
-    while PACKED.match(data) and data not in seen:
+    while data and data not in seen:
+        yield data.decode(errors="replace")
         seen.add(data)
-        data = _inflated(data)[0] or data
-    return data.decode(errors="replace")
+        data = _inflated(data)[0] if PACKED.match(data) else b""
 
 
 def _unpacked(text: str) -> Iterator[tuple[str, int, int]]:
@@ -124,16 +134,82 @@ def _unpacked(text: str) -> Iterator[tuple[str, int, int]]:
         start = m.start()
         if start < end:
             continue
-        if "%" in m[0]:
-            one, run = URL_BYTE, URL_RUN.match(text, start)[0]
-            data = unquote_to_bytes(run.replace("+", " "))
-        else:
-            one, run = STRING_BYTE, STRING_RUNS.get(text[start - 1 : start], STRING_RUN).match(text, start)[0]
-            data = bytes(int(c[1], 16) if c[1] else SHORT.get(c[0], ord(c[0][-1])) for c in one.finditer(run))
-        plain, used = _inflated(data)
+        for stop in (start + 1024, len(text)):  # most of what only looks compressed ends soon
+            if "%" in m[0]:
+                one, run = URL_BYTE, URL_RUN.match(text, start, stop)[0]
+                data = unquote_to_bytes(run.replace("+", " "))
+            else:
+                one, run = STRING_BYTE, STRING_RUNS.get(text[start - 1 : start], STRING_RUN).match(text, start, stop)[0]
+                data = bytes(int(c[1], 16) if c[1] else SHORT.get(c[0], ord(c[0][-1])) for c in one.finditer(run))
+            plain, used = _inflated(data)
+            if not plain:
+                break
         if plain:
             end = start + next(islice(one.finditer(run), used - 1, None)).end()
-            yield _text(plain), start, end
+            for layer in _texts(plain):
+                yield layer, start, end
+
+
+def _base64_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Where the lines of each base64 run begin and end: all of one width, the last one perhaps shorter."""
+    for m in BASE64.finditer(text):
+        breaks = [at for gap in BREAK.finditer(text, *m.span()) for at in gap.span()]
+        # Between written-out line ends, the first letter belongs to such an escape.
+        escape = bool(breaks) and text[m.start() - 1 : m.start()] == "\\"
+        ends, run = iter([m.start() + escape, *breaks, m.end()]), []
+        for start, end in zip(ends, ends, strict=True):
+            if run and not end - start <= run[0][1] - run[0][0] == run[-1][1] - run[-1][0]:
+                yield run
+                run = []
+            run.append((start, end))
+        yield run
+
+
+def _bytes(run: str) -> bytes:
+    run = run[: len(run) - (len(run) % 4 == 1)]
+    return b64decode(run + "=" * (-len(run) % 4))
+
+
+def _from_base64(text: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str, list[tuple[int, int, int, int]]]]:
+    """Texts that a base64 run hides, with their parts.
+
+    The run may begin with other characters, such as the folders of a URL. So it
+    is decoded from the first place of each offset in groups of four at which base64 may
+    begin. A secret counts from the last such place that only clean text follows.
+    """
+    run = "".join([text[start:end] for start, end in lines]).rstrip("=").replace("-", "+").replace("_", "/")
+    begins = [0, *accumulate(end - start for start, end in lines[:-1])]
+    heads = set(begins)
+
+    def place(at: int) -> tuple[int, int]:
+        line = bisect_right(begins, at) - 1
+        return lines[line][0] + at - begins[line], lines[line][1]
+
+    starts = {*begins, *[m.end() for m in INSIDE.finditer(run)]}
+    if text[lines[0][0] - 1 : lines[0][0]] == "\\":
+        starts.add(1)  # after the letter of an escape
+    for turn in {start % 4 for start in starts}:
+        own = {start for start in starts if start % 4 == turn}
+        first = origin = min(own)
+        data, decoder = _bytes(run[first:]), UTF8("replace")
+        cuts = sorted({*own, *[begin for begin in begins if begin > first]})
+        pieces, parts, length, clean = [], [], 0, True
+        for cut, end in zip(cuts, [*cuts[1:], len(run)], strict=True):
+            if cut in own and not clean:
+                origin, clean = cut, True
+            start, stop = place(cut)
+            if cut == origin or cut in heads:
+                parts.append((length, start, stop, 0))
+            piece = decoder.decode(data[(cut - first) * 3 // 4 : (end - first) * 3 // 4], end == len(run))
+            clean = clean and not NOISE.search(piece)
+            pieces.append(piece)
+            length += len(piece)
+        if length:
+            yield "".join(pieces), parts
+    for m in BASE64_PACKED.finditer(run):
+        if _inflated(_bytes(run[m.start() : m.start() + 684]))[0]:
+            for plain in _texts(_inflated(_bytes(run[m.start() :]))[0]):
+                yield plain, [(0, place(m.start())[0], lines[-1][1], 0)]
 
 
 def _unescaped(run: str) -> str:
@@ -163,13 +239,10 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
             yield Layer("".join([*pieces, text[at:]]), parts, layer)
         for plain, start, end in _unpacked(text):
             yield Layer(plain, [(0, start, end, 0)], layer)
-    for m in BASE64.finditer(text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1:
-            continue
-        # Noise is scanned too: it matches no pattern, and a text may hold a few odd bytes.
-        if plain := _text(b64decode(run + "=" * (-len(run) % 4))):
-            yield Layer(plain, [(0, m.start(), m.end(), 0)], layer)
+    for lines in _base64_runs(text):
+        if lines[0][1] - lines[0][0] >= 16:
+            for plain, parts in _from_base64(text, lines):
+                yield Layer(plain, parts, layer)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:

@@ -244,6 +244,31 @@ def test_compressed_layers_are_opened_to_the_end(pack):
         assert secrets.redacted("".join(f"\\x{byte:02x}" for byte in data)) == "[secret]"
 
 
+@pytest.mark.parametrize("width", [50, 64, 76])
+@pytest.mark.parametrize("gap", ["\n", "\r\n", "\n    ", "\\n"])
+def test_base64_is_read_over_line_ends(width, gap):
+    random.seed(7)
+    for before in range(30, 60):
+        plain = ("." * before + " password = hunter22x " + "".join(random.choices("abc, ", k=200))).encode()
+        for data in (plain, gzip.compress(plain)):
+            run = base64.b64encode(data).decode()
+            wrapped = gap.join(run[at : at + width] for at in range(0, len(run), width))
+            text = f"see:{gap}{wrapped}{gap}The end of it"
+            spans = secrets.find_secrets(text)[1]
+            assert len(spans) == 1 and text[spans[0][0] : spans[0][2]] in wrapped
+            if data != plain:
+                assert secrets.redacted(text) == f"see:{gap}[secret]{gap}The end of it"
+
+
+@pytest.mark.parametrize("path", ["files/", "example/files/", "a-b_c/", "some-longer-name/v2/"])
+def test_base64_is_found_behind_other_characters(path):
+    plain = b"password = hunter22x?>~ and more"
+    for data in (plain, gzip.compress(plain), zlib.compress(plain)):
+        hidden = base64.urlsafe_b64encode(data).decode()
+        clean = secrets.redacted(f"https://h.example/{path}{hidden} ok")
+        assert clean.startswith("https://h.example/") and clean.endswith("[secret] ok") and hidden[:20] not in clean
+
+
 def test_redaction_keeps_rows_and_columns(spark, docs):
     docs = docs.filter("text is null or length(text) < 30000")  # the longest one looks like a hexadecimal key
     clean = secrets.redact_secrets(docs)
