@@ -15,6 +15,9 @@
    groups of loosely similar texts have very many such pairs. They are never
    emitted: the texts concerned meet by region, where their full sets are
    compared, and only a spanning forest of the links found leaves.
+5. Regions too long for one task are cut into runs. Texts of cut regions are
+   searched once more, exactly: two texts that are similar enough share one of
+   their rarest shingles, so those with such a shingle in common are compared.
 
 A pair of similarity 0.8 shares the leading positions of some tree with a
 probability of 0.999999; the more alike, the surer.
@@ -27,6 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +50,11 @@ REGION_BYTES = 1 + 4 * LEADING
 AGREEING = 13
 # Rows of a region compared with one another; longer regions are cut, which deepens their prefixes.
 REGION_ROWS = 4096
+# Most texts on either side of a comparison of texts that share a rare shingle, and of one matrix product in it.
+SIDE_ROWS = 8192
+PRODUCT_ROWS = 2048
+# Shingles are counted by the leading bits of their hashes.
+COUNTED_BITS = 20
 _RANDOM = np.random.default_rng(1)
 # The hash functions x -> (x ^ offset) * factor, each a permutation of 32-bit numbers.
 OFFSETS = _RANDOM.integers(0, 2**32, HASHES, np.uint32)
@@ -162,20 +171,43 @@ def _apart(keys, ids, sizes, components, percent):
         block = xxhash.xxh3_64_intdigest(keys[start].tobytes() + ids[start].tobytes()) >> 1
         n = int(involved.sum())
         yield pa.record_batch(
-            {"block": np.full(n, block, np.int64), "id": ids[there][involved], "component": components[there][involved]}
+            {
+                "block": np.full(n, block, np.int64),
+                "id": ids[there][involved],
+                "component": components[there][involved],
+                "run": pa.nulls(n, pa.int64()),
+            }
+        )
+
+
+def _edges(keys, ids, components, run):
+    """The first and the last region of a run, which may go on in other runs."""
+    first = (keys[:, :REGION_BYTES] == keys[0, :REGION_BYTES]).all(axis=1)
+    last = (keys[:, :REGION_BYTES] == keys[-1, :REGION_BYTES]).all(axis=1)
+    for there in [first] if first[-1] else [first, last]:
+        region = xxhash.xxh3_64_intdigest(keys[there.argmax(), :REGION_BYTES].tobytes()) >> 1
+        n = int(there.sum())
+        yield pa.record_batch(
+            {
+                "block": np.full(n, region, np.int64),
+                "id": ids[there],
+                "component": components[there],
+                "run": np.full(n, run, np.int64),
+            }
         )
 
 
 def scanned(sorted_forest: DataFrame, percent: int, across: bool) -> DataFrame:
     """Pairs ``a`` < ``b`` of neighbours in some tree whose signatures agree.
 
-    With ``across``, instead the rows (``block``, ``id``, ``component``) of each region
-    that agree with a row of another component.
+    With ``across``, instead the rows (``block``, ``id``, ``component``, ``run``) of each region
+    that agree with a row of another component; ``run`` is null. Besides, with their ``run``,
+    all rows of regions that may go on in another run.
     """
     found = _apart if across else _adjacent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, number = None, TaskContext.get().partitionId() << 32
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -192,11 +224,16 @@ def scanned(sorted_forest: DataFrame, percent: int, across: bool) -> DataFrame:
             done = begun + (not across)  # neighbours may lie on either side of a cut
             if done > 1:
                 yield from found(*[column[:done] for column in rows], percent)
+            if across and done:
+                yield from _edges(rows[0][:done], rows[1][:done], rows[3][:done], number)
+                number += 1
+        if held and across:
+            yield from _edges(held[0], held[1], held[3], number)
         if held and len(held[0]) > 1:
             yield from found(*held, percent)
 
     if across:
-        return sorted_forest.mapInArrow(run, "block long, id long, component long")
+        return sorted_forest.mapInArrow(run, "block long, id long, component long, run long")
     return sorted_forest.mapInArrow(run, "a long, b long").filter("a != b").distinct()
 
 
@@ -233,25 +270,25 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return paired.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
-def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles each pair of sets has in common."""
+def shared_shingles(sets: list[np.ndarray], first: int | None = None) -> np.ndarray:
+    """How many shingles each pair of sets has in common; with ``first``, each of so many sets with each later one."""
     values, where, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     column = np.cumsum(counts > 1) - 1  # shingles of one set only need no column
     owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
     common = counts[where] > 1
     owner, column = owner[common], column[where[common]]
-    total = np.zeros((len(sets), len(sets)), np.float32)
+    one, other = slice(first), slice(first or 0, None)
+    total = np.zeros((len(range(len(sets))[one]), len(range(len(sets))[other])), np.float32)
     for start in range(0, int(column.max(initial=-1)) + 1, 2048):
         part = (column >= start) & (column < start + 2048)
         held = np.zeros((len(sets), 2048), np.float32)
         held[owner[part], column[part] - start] = 1
-        total += held @ held.T
+        total += held[one] @ held[other].T
     return total
 
 
 def links_across(rows: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that join the components of each block's rows, confirmed on their full sets."""
-    rows = written(rows, "apart")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, 1):
@@ -271,6 +308,106 @@ def links_across(rows: DataFrame, docs: DataFrame, size: int, percent: int) -> D
     return met.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
 
 
+def texts_of_cut_regions(apart: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of texts in regions that lie in several runs and hold several components."""
+    cut = apart.filter("run is not null")
+    regions = cut.groupBy("block").agg(
+        (F.min("run") < F.max("run")).alias("cut"), (F.min("component") < F.max("component")).alias("mixed")
+    )
+    return cut.join(regions.filter("cut and mixed"), "block", "left_semi").select("id", "component").distinct()
+
+
+def shingle_levels(sets: DataFrame) -> np.ndarray:
+    """How frequent shingles are, as a power of two, by the leading bits of their hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            for data in batch.column(0):
+                found = np.frombuffer(data.as_buffer(), np.uint64) >> np.uint64(64 - COUNTED_BITS)
+                np.add.at(counts, found.astype(np.int64), 1)
+        places = np.flatnonzero(counts)
+        yield pa.record_batch({"place": places, "n": counts[places]})
+
+    counts = sets.select("shingles").mapInArrow(count, "place long, n long").groupBy("place")
+    rows = counts.agg(F.ceil(F.log2(F.sum("n"))).cast("byte").alias("level")).toArrow()
+    levels = np.zeros(1 << COUNTED_BITS, np.uint8)
+    levels[rows["place"].to_numpy()] = rows["level"].to_numpy()
+    return levels
+
+
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each text: ``shingle``, ``id``, ``component``, ``rarest``.
+
+    Of two texts similar enough, the longer has one of these in common with the
+    ``rarest`` ones of the shorter, as too few shingles would be left otherwise.
+    """
+    levels = shingle_levels(sets)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data in enumerate(batch.column(2)):
+                found = np.frombuffer(data.as_buffer(), np.uint64)
+                n = len(found)
+                order = np.argsort(levels[(found >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)], kind="stable")
+                rare = found[order[: n + 1 + -percent * n // 100]]
+                yield pa.record_batch(
+                    {
+                        "shingle": rare.view(np.int64),
+                        "id": np.full(len(rare), batch.column(0)[row].as_py()),
+                        "component": np.full(len(rare), batch.column(1)[row].as_py()),
+                        "rarest": np.arange(len(rare)) < n + 1 + -2 * percent * n // (100 + percent),
+                    }
+                )
+
+    columns = sets.select("id", "component", "shingles")
+    return columns.mapInArrow(run, "shingle long, id long, component long, rarest boolean")
+
+
+def links_by_rare_shingles(texts: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between components of ``texts``: all that the similarity of full sets gives, or others that join the same."""
+    sets = written(shingle_sets(docs, texts.select("id"), size).join(texts, "id"), "cut-sets")
+    rare = written(rare_shingles(sets, percent), "rare")
+    groups = rare.groupBy("shingle").agg(
+        F.count("*").alias("n"),
+        F.expr("bit_xor(xxhash64(id, rarest))").alias("members"),
+        (F.max("rarest") & (F.min("component") < F.max("component"))).alias("open"),
+    )
+    # Shingles with the same texts need one comparison.
+    groups = groups.filter("open").groupBy("n", "members").agg(F.min("shingle").alias("shingle"))
+    groups = groups.select("shingle", F.ceil(F.col("n") / SIDE_ROWS).alias("sides"))
+    # Texts of a frequent shingle are dealt to sides, and each two sides meet in a block.
+    met = rare.join(groups, "shingle").withColumn("side", F.expr("pmod(xxhash64(id), sides)"))
+    met = met.withColumn("other", F.explode(F.expr("sequence(0L, sides - 1)")))
+    low, high = F.least("side", "other"), F.greatest("side", "other")
+    met = met.select(F.xxhash64("shingle", low, high).alias("block"), (F.col("side") > low).alias("second"), "id", "rarest")
+    met = met.join(sets, "id").select("block", "id", "component", "second", "rarest", "shingles")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in whole_groups(batches, 1):
+            # Rows of one component next to one another: most products of a large component can be left out.
+            block = block.take(np.argsort(block.column(2).to_numpy(), kind="stable"))
+            ids, root = block.column(1).to_numpy(), block.column(2).to_numpy()
+            second, rarest = (block.column(i).to_numpy(zero_copy_only=False) for i in (3, 4))
+            sets = [np.frombuffer(data.as_buffer(), np.uint64) for data in block.column(5)]
+            sizes = np.array(list(map(len, sets)))
+            ones = np.flatnonzero(~second)
+            others = np.flatnonzero(second) if second.any() else ones
+            for i in range(0, len(ones), PRODUCT_ROWS):
+                for j in range(0 if second.any() else i, len(others), PRODUCT_ROWS):
+                    one, other = ones[i : i + PRODUCT_ROWS], others[j : j + PRODUCT_ROWS]
+                    if not (rarest[one].any() or rarest[other].any()) or len({*root[one], *root[other]}) == 1:
+                        continue
+                    both = shared_shingles([sets[row] for row in (*one, *other)], len(one))
+                    alike = 100 * both >= percent * (sizes[one][:, None] + sizes[other] - both)
+                    a, b = np.nonzero(alike & (root[one][:, None] != root[other]))
+                    # Of several links between two components, one is enough.
+                    _, first = np.unique(np.stack([root[one[a]], root[other[b]]]), axis=1, return_index=True)
+                    yield pa.record_batch({"a": ids[one[a[first]]], "b": ids[other[b[first]]]})
+
+    return met.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -294,8 +431,11 @@ def near_duplicates(
     found = connected_components(links)
     labelled = distinct.drop("component").join(found, "id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "id"))
-    apart = scanned(forest(labelled), percent, across=True)
-    more = written(links_across(apart, docs, size, percent), "across")
+    apart = written(scanned(forest(labelled), percent, across=True), "apart")
+    more = written(links_across(apart.filter("run is null"), docs, size, percent), "across")
+    cut = written(texts_of_cut_regions(apart), "cut")
+    if not cut.isEmpty():
+        more = more.unionAll(written(links_by_rare_shingles(cut, docs, size, percent), "rare-links"))
     if not more.isEmpty():
         found = connected_components(links.unionAll(more))
 

@@ -157,6 +157,24 @@ def test_loose_group_is_joined_through_far_members(spark):
     assert {row.component_id for row in groups.collect()} == {0}
 
 
+def test_pairs_in_a_large_family_are_all_found(spark, monkeypatch):
+    # Pages of one template, alike by 0.74 and so not linked; each of the last 300 is a near copy of one before.
+    # Short runs stand for a family of many more pages.
+    monkeypatch.setattr(near_duplicates, "REGION_ROWS", 16)
+    template = " ".join(f"common{i}" for i in range(170))
+    pages = [template + "".join(f" own{page}x{i}" for i in range(30)) for page in range(3000)]
+    copies = [" ".join([*pages[page].split()[:-19], *[f"new{page}x{i}" for i in range(19)]]) for page in range(300)]
+    docs = spark.createDataFrame(list(enumerate(pages + copies)), "doc_id long, text string")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 50)
+    try:
+        got = by_id(near_duplicates.near_duplicates(docs), "component_id")
+    finally:
+        spark.conf.set(batch, before)
+    assert got == {i: (i if i < 3000 else i - 3000,) for i in range(3300)}
+
+
 def line_key(line):
     return line.strip(" \t\n\v\f\r").translate({i: i + 32 for i in range(65, 91)})
 
