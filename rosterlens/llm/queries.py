@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from rosterlens.llm import (
     bpe,
     embeddings,
+    language_model,
+    lexical_search,
     line_dedup,
     near_duplicates,
     packing,
@@ -21,6 +23,7 @@ from rosterlens.llm import (
     secrets,
     token_counts,
     token_files,
+    vector_codes,
 )
 from rosterlens.llm.tokenization import default_tokenizer_path
 from rosterlens.sources.readers import read_table
@@ -84,3 +87,19 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """What the quality rules count in every document, and their verdict."""
     return quality.judged(read_table(spark, root, "documents")).select("row.doc_id", "*").drop("row")
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents most like each benchmark item by their terms."""
+    return lexical_search.search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a language model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(read_table(spark, root, "documents"), held_out)
+
+
+def compressed_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as a code of four bytes, and how far off the codes are."""
+    return vector_codes.compress_vectors(read_table(spark, root, "embeddings"))
