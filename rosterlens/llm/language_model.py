@@ -42,8 +42,8 @@ from rosterlens.llm.streams import whole_groups
 from rosterlens.llm.token_files import open_sequences
 
 DISCOUNT = 0.75
-BLOCK_TOKENS = 5_000_000
-BLOCK_WORDS = 1_000_000
+BLOCK_TOKENS = 2_000_000
+BLOCK_WORDS = 500_000
 SHARD_TOKENS = 2_000_000
 ABSENT = 255
 
