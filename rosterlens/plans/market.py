@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.functions import money
+from rosterlens.operators import timelines
 from rosterlens.plans import roster
 from rosterlens.plans.jobs import UPDATED_COLUMNS
 from rosterlens.sources import tables
@@ -35,13 +36,15 @@ def first_states(players: DataFrame) -> DataFrame:
     return first.select("player_id", F.struct(*[F.col(f"row.{c}.value").alias(c) for c in UPDATED_COLUMNS]).alias("state"))
 
 
-def periods(players: DataFrame, updates: DataFrame) -> DataFrame:
+def periods(players: DataFrame, updates: DataFrame, most: int = timelines.RANGE_ROWS) -> DataFrame:
     """Every player's states in order of time, equal successive ones as one period.
 
     The roster row comes first and is valid from null; each update then replaces
     the whole state, nulls included. Of updates scraped at the same time the
-    one with the greatest id counts, so repeated deliveries change nothing.
+    one with the greatest id counts, so repeated deliveries change nothing. Players
+    with more than ``most`` updates are spread over several tasks.
     """
+    ranges = timelines.busy_ranges(updates, "player_id", "scraped_at", most)
     stated = updates.groupBy("player_id", "scraped_at").agg(
         F.max(F.struct("update_id", F.struct(*UPDATED_COLUMNS).alias("state"))).alias("last")
     )
@@ -50,11 +53,10 @@ def periods(players: DataFrame, updates: DataFrame) -> DataFrame:
         .select("player_id", F.lit(None).cast("timestamp").alias("valid_from"), "state")
         .unionAll(stated.select("player_id", "scraped_at", "last.state"))
     )
-    in_time = Window.partitionBy("player_id").orderBy(F.col("valid_from").asc_nulls_first())
-    changes = states.withColumn("before", F.lag("state").over(in_time)).filter(~F.col("state").eqNullSafe(F.col("before")))
-    return changes.withColumn("valid_to", F.lead("valid_from").over(in_time)).select(
-        "player_id", "valid_from", "valid_to", "state.*"
-    )
+    states = timelines.with_neighbours(states, "player_id", "valid_from", ["state"], ranges)
+    changes = states.filter(~F.col("state").eqNullSafe(F.col("before.state"))).select("player_id", "valid_from", "state")
+    changes = timelines.with_neighbours(changes, "player_id", "valid_from", ["valid_from"], ranges)
+    return changes.select("player_id", "valid_from", F.col("after.valid_from").alias("valid_to"), "state.*")
 
 
 def _committed(spark: SparkSession, root: str, job: str, build) -> DataFrame:
@@ -70,15 +72,14 @@ def player_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def transfers(history: DataFrame) -> DataFrame:
+def transfers(history: DataFrame, most: int = timelines.RANGE_ROWS) -> DataFrame:
     """``(player_id, at, from_club, to_club, amount)``: periods whose club differs from the one before.
 
     A null club is none. The amount is the market value stated with the
     transfer, in euros, or null.
     """
-    in_time = Window.partitionBy("player_id").orderBy(F.col("valid_from").asc_nulls_first())
-    before = F.lag(F.struct("club")).over(in_time)
-    moved = history.withColumn("before", before).filter(
+    ranges = timelines.busy_ranges(history, "player_id", "valid_from", most)
+    moved = timelines.with_neighbours(history, "player_id", "valid_from", ["club"], ranges).filter(
         F.col("before").isNotNull() & ~F.col("before.club").eqNullSafe(F.col("club"))
     )
     return moved.select(

@@ -103,3 +103,23 @@ WITH places AS (
 SELECT row_index, player_id, position, own_rating, best_rating,
        list_transform(list_filter(ratings, lambda p: p.rating = best_rating), lambda p: p.code), best_rating - own_rating
 FROM rated WHERE best_rating > own_rating"""
+
+# What each month's delivery of updates added, changed or brought too late.
+MERGE_UPDATE_DELIVERIES = """
+WITH delivered AS (
+    SELECT CAST(date_trunc('month', received_at) AS DATE) AS delivery, player_id,
+        max(row(scraped_at, update_id)) AS last
+    FROM roster_updates GROUP BY ALL
+), judged AS (
+    SELECT *, max(last) OVER (PARTITION BY player_id ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS known,
+        player_id IN (SELECT player_id FROM players) AS listed
+    FROM delivered
+)
+SELECT delivery,
+    (SELECT count(DISTINCT update_id) FROM roster_updates
+        WHERE CAST(date_trunc('month', received_at) AS DATE) = judged.delivery) AS updates,
+    count(*) FILTER (known IS NULL AND NOT listed) AS inserted,
+    count(*) FILTER ((known IS NULL AND listed) OR last > known) AS updated,
+    count(*) FILTER (last <= known) AS outdated
+FROM judged GROUP BY delivery
+"""
