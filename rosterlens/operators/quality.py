@@ -26,3 +26,47 @@ def duplicate_report(df: DataFrame, key: str, cols: Sequence[str] | None = None)
         .groupBy(key).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
         .filter(F.col("rows") > 1)
     )
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column: gaps, distinct values, extremes and the most frequent value.
+
+    Columns: ``column_name``, ``nulls``, ``distinct_values`` (exact, nulls apart),
+    ``min_value``, ``max_value``, ``top_value`` (of equally frequent ones the smallest) and
+    ``top_rows``. Values are returned as text. Numbers compare as numbers, text by code
+    point. A column without values has zeros and nulls.
+
+    Rows are turned into one cell per column where they lie and counted by value,
+    combined map-side, so frequent values cost no more than rare ones.
+    """
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(None).cast("decimal(38,0)").alias("number") if kind == "string" else F.col(name).cast("decimal(38,0)").alias("number"),
+            F.col(name).cast("string").alias("text"),
+        )
+        for name, kind in df.dtypes
+    ]
+    if unknown := {kind for _, kind in df.dtypes} - {"string", "tinyint", "smallint", "int", "bigint"}:
+        raise ValueError(f"can't profile columns of type {', '.join(sorted(unknown))}")
+    counts = df.select(F.inline(F.array(*cells))).groupBy("column_name", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+    value = F.when(F.col("text").isNotNull(), F.struct("number", "text"))
+    first = F.when(F.col("text").isNotNull(), F.struct((-F.col("n")).alias("fewer"), "number", "text"))
+    found = counts.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("text").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("text").alias("distinct_values"),
+        F.min(value)["text"].alias("min_value"),
+        F.max(value)["text"].alias("max_value"),
+        F.min(first).alias("top"),
+    )
+    names = df.sparkSession.createDataFrame([(name,) for name in df.columns], "column_name string")
+    zero = F.lit(0).cast("long")
+    return F.broadcast(names).join(found, "column_name", "left").select(
+        "column_name",
+        F.coalesce("nulls", zero).alias("nulls"),
+        F.coalesce("distinct_values", zero).alias("distinct_values"),
+        "min_value",
+        "max_value",
+        F.col("top.text").alias("top_value"),
+        F.coalesce(-F.col("top.fewer"), zero).alias("top_rows"),
+    )

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from rosterlens.operators import lookup
 
+# Quantile sketches are right to one part in so many of a group's rows.
+SKETCH_ACCURACY = 100_000
+
 
 def rank_within(
     df: DataFrame,
@@ -126,22 +129,55 @@ def rank_both_within(
     return df.join(cut, **_cut_join(df, group, order)).drop("_g", "_o")
 
 
+def _share_cuts(df: DataFrame, group: str, order: str, share: float, slack: float) -> DataFrame:
+    """``(_g, _cut, _sure)``: the least value of each group within the share, if it lies where a sketch expects it."""
+    # Nulls rank last, as if they were less than all values.
+    place = F.coalesce(F.col(order).cast("double"), F.lit(-float("inf")))
+    quantiles = [max(0.0, 1 - share - slack), min(1.0, 1 - share + slack)]
+    expected = df.groupBy(F.col(group).alias("_g")).agg(
+        F.count(F.lit(1)).alias("_total"), F.percentile_approx(place, quantiles, SKETCH_ACCURACY).alias("_near")
+    )
+    expected = lookup.bounded_broadcast(expected.checkpoint())
+    near = df.select(F.col(group), F.col(order), place.alias("_place")).join(expected, F.col(group).eqNullSafe(F.col("_g")))
+    above = F.col("_place") > F.col("_near")[1]
+    counts = (
+        near.filter(F.col("_place") >= F.col("_near")[0])
+        .groupBy("_g", "_total", "_near", above.alias("_above"), F.when(~above, F.col(order)).alias("_o"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    falling = Window.partitionBy("_g").orderBy(F.desc("_above"), F.col("_o").desc_nulls_last())
+    ahead = F.coalesce(F.sum("_n").over(falling.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    wanted = F.col("_total") * F.lit(share)
+    judged = counts.withColumn("_ahead", ahead).withColumn("_in", F.col("_ahead") < wanted)
+    cut = F.max_by(F.struct("_o"), "_ahead")
+    return (
+        judged.filter("_in").groupBy("_g").agg(
+            cut.alias("_cut"), F.max_by("_above", "_ahead").alias("_higher"),
+            F.max(F.col("_ahead") + F.col("_n")).alias("_reached"), F.first("_total").alias("_all"),
+        )
+        # The cut is settled when the next lower value would begin beyond the share.
+        .select("_g", "_cut", (~F.col("_higher") & (F.col("_reached") >= F.col("_all") * F.lit(share))).alias("_sure"))
+    )
+
+
 def top_share(df: DataFrame, group: str, order: str, share: float) -> DataFrame:
-    """Rows of which fewer than ``share`` of their group's rows rank strictly ahead (by ``order``, descending).
+    """Rows of which fewer than ``share`` of their group's rows rank strictly ahead (by the number ``order``, descending).
 
-    Ties are kept. Computed from counts per (group, value), so the cut is one
-    row per distinct value and no row is shuffled; the cut is broadcast after
-    a size check.
+    Ties are kept. A quantile sketch tells where in each group the cut must lie; only
+    values near it are counted one by one, so columns with very many distinct values
+    don't gather in one task. Should a cut lie elsewhere, the range counted is widened.
     """
-    counts = _value_counts(df, group, order)
-    w = Window.partitionBy("_g").orderBy(F.col("_o").desc_nulls_last())
-    ahead = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    total = F.sum("_n").over(Window.partitionBy("_g"))
-    cut = counts.withColumns({"_ahead": ahead, "_total": total}).filter(
-        F.col("_ahead") < F.col("_total") * F.lit(share)
-    ).select("_g", "_o")
-    cut = lookup.bounded_broadcast(cut.checkpoint())
-    return df.join(cut, **_cut_join(df, group, order)).drop("_g", "_o")
+    if share <= 0:
+        return df.limit(0)
+    slack = 5 / SKETCH_ACCURACY
+    while True:
+        cuts = _share_cuts(df, group, order, share, slack).checkpoint()
+        if slack >= 1 or cuts.filter(~F.col("_sure")).isEmpty():
+            break
+        slack *= 100
+    kept = F.col("_cut._o").isNull() | (df[order] >= F.col("_cut._o"))
+    cuts = lookup.bounded_broadcast(cuts)
+    return df.join(cuts, df[group].eqNullSafe(F.col("_g")) & kept).select(*[df[name] for name in df.columns])
 
 
 def cohort_means(

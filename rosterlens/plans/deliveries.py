@@ -86,8 +86,8 @@ def merge_delivery(delivered: DataFrame, table_dir: str, delivery: str) -> None:
         outcomes = touched.filter(F.col("delivery") == delivery).agg(
             *[F.count_if(F.col("outcome") == name).alias(name) for name in ("inserted", "updated", "outdated")]
         )
-        counted = delivered.agg(F.countDistinct("update_id").alias("updates"))
-        return counted.crossJoin(outcomes).select(F.lit(delivery).alias("delivery"), "updates", *outcomes.columns)
+        n_updates = delivered.select("update_id").distinct().count()
+        return outcomes.select(F.lit(delivery).alias("delivery"), F.lit(n_updates).cast("long").alias("updates"), *outcomes.columns)
 
     tables.commit_table(spark, log, f"{table_dir}/log", delivery)
 

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.operators import cleaning, clustering, features, lookup, quality, ranking, updates
+from rosterlens.operators import chart_data, cleaning, cluster_choice, clustering, features, lookup, quality, ranking, updates
 from rosterlens.plans import roster
 from rosterlens.sources import tables
 from rosterlens.sources.readers import read_players, read_positions, read_roster_updates, table_path
@@ -537,3 +537,25 @@ def current_top_cohort_means(spark: SparkSession, root: str) -> DataFrame:
     current = apply_roster_updates(spark, root)
     prepared = roster.complete_rows(current.select(*roster.KEPT_COLUMNS))
     return roster.cohort_means(roster.top_ranked(prepared))
+
+
+# ---------------------------------------------------------------- profiles and patterns
+
+
+def roster_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps, distinct values, extremes and the most frequent value of every roster column."""
+    return quality.column_profile(read_players(spark, root))
+
+
+def scatter_density_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Rating against market value in cells that are fine where players crowd."""
+    cells = chart_data.density_cells(
+        _prepared(spark, root), "overall_scaled", "value_scaled", {"avg_overall": "overall", "avg_value": "value"}
+    )
+    return cells.withColumnsRenamed({"x_from": "overall_from", "y_from": "value_from"})
+
+
+def best_cluster_count(spark: SparkSession, root: str) -> DataFrame:
+    """The top cohort in 2 to 15 clusters, and which number suits it best."""
+    cohort = _top_cohort(_prepared(spark, root))
+    return cluster_choice.cluster_counts(cohort, roster.CLUSTER_COLUMNS, seed=roster.CLUSTER_SEED)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from rosterlens.plans.jobs import UPDATED_COLUMNS
 from rosterlens.plans.reference_sql import KEPT, _amount, _strip
 from rosterlens.plans.skills import ATTRIBUTES
-from rosterlens.sources.schemas import RATING_COLUMNS, SKILL_COLUMNS
+from rosterlens.sources.schemas import PLAYERS_COLUMNS, RATING_COLUMNS, SKILL_COLUMNS
 
 _STATE = ", ".join(UPDATED_COLUMNS)
 _STATE_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in UPDATED_COLUMNS)
@@ -123,3 +123,72 @@ SELECT delivery,
     count(*) FILTER (last <= known) AS outdated
 FROM judged GROUP BY delivery
 """
+
+AGEING_CURVE = f"""
+WITH {_HISTORY}, stated AS (
+  SELECT player_id, age, overall, {_amount(_strip('value'), False)} AS euros, valid_from FROM history
+), last AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY player_id, age ORDER BY valid_from DESC NULLS LAST) AS rn
+    FROM stated WHERE age IS NOT NULL AND overall IS NOT NULL AND euros IS NOT NULL
+  ) WHERE rn = 1
+), yearly AS (
+  SELECT a.age, count(*) AS players, avg(b.overall - a.overall) AS overall_change, avg(b.euros - a.euros) AS value_change
+  FROM last a JOIN last b ON a.player_id = b.player_id AND b.age = a.age + 1 GROUP BY a.age
+), runs AS (
+  SELECT *, age - row_number() OVER (ORDER BY age) AS run FROM yearly
+)
+SELECT age, players, overall_change, value_change,
+       sum(overall_change) OVER (PARTITION BY run ORDER BY age), sum(value_change) OVER (PARTITION BY run ORDER BY age)
+FROM runs"""
+
+TOP_COHORT_CHANGES_BY_MONTH = f"""
+WITH {_HISTORY}, instants AS (
+  SELECT unnest(generate_series(date_trunc('month', min(valid_from)), date_trunc('month', max(valid_from)) + INTERVAL 1 MONTH,
+                                INTERVAL 1 MONTH)) AS instant FROM history
+), ranked AS (
+  SELECT instant, position, player_id, overall, rank() OVER (PARTITION BY instant, position ORDER BY overall DESC) AS rank
+  FROM history JOIN instants ON (valid_from IS NULL OR valid_from < instant) AND (valid_to IS NULL OR valid_to >= instant)
+  WHERE position IS NOT NULL AND overall IS NOT NULL
+), cohort AS (SELECT * FROM ranked WHERE rank <= 10)
+SELECT CAST(instant AS DATE) AS month, position, player_id, 'out' AS change, overall, CAST(rank AS INTEGER) AS rank FROM cohort a
+WHERE instant < (SELECT max(instant) FROM instants) AND NOT EXISTS (
+  SELECT 1 FROM cohort b WHERE b.instant = a.instant + INTERVAL 1 MONTH AND b.position = a.position AND b.player_id = a.player_id)
+UNION ALL
+SELECT CAST(instant - INTERVAL 1 MONTH AS DATE), position, player_id, 'in', overall, CAST(rank AS INTEGER) FROM cohort a
+WHERE instant > (SELECT min(instant) FROM instants) AND NOT EXISTS (
+  SELECT 1 FROM cohort b WHERE b.instant = a.instant - INTERVAL 1 MONTH AND b.position = a.position AND b.player_id = a.player_id)"""
+
+BEST_BUYS_BY_POSITION = f"""
+WITH {_SURVIVORS}, priced AS (SELECT * FROM survivors WHERE value > 0)
+SELECT player_id, name, position, age, overall, potential, value FROM priced a
+WHERE NOT EXISTS (
+  SELECT 1 FROM priced b WHERE b.position = a.position AND b.overall >= a.overall AND b.potential >= a.potential
+  AND b.value <= a.value AND (b.overall > a.overall OR b.potential > a.potential OR b.value < a.value))"""
+
+
+def _profile(c: str) -> str:
+    counts = f"FROM players WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1"
+    return (
+        f"SELECT '{c}' AS column_name, count(*) FILTER ({c} IS NULL) AS nulls, count(DISTINCT {c}) AS distinct_values, "
+        f"CAST(min({c}) AS VARCHAR) AS min_value, CAST(max({c}) AS VARCHAR) AS max_value, "
+        f"(SELECT CAST({c} AS VARCHAR) {counts}) AS top_value, coalesce((SELECT count(*) {counts}), 0) AS top_rows FROM players"
+    )
+
+
+ROSTER_PROFILE = " UNION ALL ".join(map(_profile, PLAYERS_COLUMNS))
+
+_MEASURES = sorted([*ATTRIBUTES, "value"])
+ATTRIBUTE_RANK_CORRELATIONS = f"""
+WITH {_SURVIVORS}, complete AS (
+  SELECT row_number() OVER () AS id, * FROM survivors WHERE {' AND '.join(f'{c} IS NOT NULL' for c in _MEASURES)}
+), named AS (
+  {' UNION ALL '.join(f"SELECT id, '{c}' AS attribute, CAST({c} AS DOUBLE) AS x FROM complete" for c in _MEASURES)}
+), ranks AS (
+  SELECT id, attribute,
+         rank() OVER (PARTITION BY attribute ORDER BY x) + (count(*) OVER (PARTITION BY attribute, x) - 1) / 2.0e0 AS r
+  FROM named
+)
+SELECT a.attribute, b.attribute AS other_attribute,
+       CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS rho
+FROM ranks a JOIN ranks b ON a.id = b.id AND a.attribute < b.attribute GROUP BY ALL"""

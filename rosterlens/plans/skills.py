@@ -11,7 +11,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterlens.operators import cleaning, lookup, stats
+from rosterlens.operators import cleaning, lookup, rank_correlation, stats
 from rosterlens.plans import roster
 from rosterlens.sources.readers import read_players
 from rosterlens.sources.schemas import RATING_COLUMNS, SKILL_COLUMNS
@@ -95,3 +95,9 @@ def better_positions(spark: SparkSession, root: str) -> DataFrame:
         F.transform(best, lambda place: place["code"]).alias("best_positions"),
         (F.col("best_rating") - F.col("own_rating")).alias("gain"),
     )
+
+
+def attribute_rank_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Which attributes, market value included, rise and fall together over the whole roster, by rank."""
+    rows = roster.complete_rows(read_players(spark, root))
+    return rank_correlation.rank_correlations(rows, [*ATTRIBUTES, "value"])
