@@ -60,7 +60,7 @@ def cluster_counts(rows: DataFrame, cols: Sequence[str], least: int = 2, most: i
         return k, centers, *silhouette(points, cols, "rows", centers)
 
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
-        jobs = [pool.submit(inheritable_thread_target(partial(fit, k))) for k in range(least, distinct + 1)]
+        jobs = [pool.submit(inheritable_thread_target(rows.sparkSession)(partial(fit, k))) for k in range(least, distinct + 1)]
         fits = [job.result() for job in jobs]
     best = min(fits, key=lambda fit: (-fit[2], fit[0]), default=(None,))[0]
     table = [

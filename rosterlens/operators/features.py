@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from rosterlens.functions.scaling import minmax_scaled
 
 
-def column_bounds(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row: ``<c>_min`` and ``<c>_max`` of every column, nulls (and NaN) ignored."""
+def column_bounds(df: DataFrame, cols: Sequence[str], by: str | None = None) -> DataFrame:
+    """``<c>_min`` and ``<c>_max`` of every column, nulls (and NaN) ignored: one row, or one for each value of ``by``."""
     aggs = []
     for c in cols:
         x = F.col(c)
         if dict(df.dtypes)[c] in ("double", "float"):
             x = F.when(~F.isnan(x), x)
         aggs += [F.min(x).alias(f"{c}_min"), F.max(x).alias(f"{c}_max")]
-    return df.agg(*aggs)
+    return df.groupBy(*([by] if by else [])).agg(*aggs)
 
 
 def fit_bounds(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple]:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from rosterlens.operators import chart_data, cleaning, cluster_choice, clustering, features, lookup, quality, ranking, updates
 from rosterlens.plans import roster
-from rosterlens.sources import tables
+from rosterlens.sources import file_bounds, tables
 from rosterlens.sources.readers import read_players, read_positions, read_roster_updates, table_path
-from rosterlens.sources.schemas import PLAYERS_COLUMNS, ROSTER_UPDATES_COLUMNS
+from rosterlens.sources.schemas import PLAYERS_COLUMNS, PLAYERS_SCHEMA, ROSTER_UPDATES_COLUMNS
 
 
 def _kept(spark: SparkSession, root: str) -> DataFrame:
@@ -559,3 +559,15 @@ def best_cluster_count(spark: SparkSession, root: str) -> DataFrame:
     """The top cohort in 2 to 15 clusters, and which number suits it best."""
     cohort = _top_cohort(_prepared(spark, root))
     return cluster_choice.cluster_counts(cohort, roster.CLUSTER_COLUMNS, seed=roster.CLUSTER_SEED)
+
+
+def column_bounds_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """The extrema of :func:`column_bounds`, kept for each roster file, so that new files alone are read."""
+    path = table_path(root, "players")
+    columns = [*roster.KEPT_COLUMNS, file_bounds.FILE]
+
+    def amounts(players: DataFrame) -> DataFrame:
+        return cleaning.normalize_amounts(players.select(*columns), "value")
+
+    table_dir = tables.job_dir(spark, "column_bounds_by_file", path)
+    return file_bounds.bounds_of_files(spark, path, PLAYERS_SCHEMA, roster.SCALED_SOURCES, table_dir, amounts)

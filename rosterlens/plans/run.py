@@ -57,14 +57,15 @@ def run_analysis(spark: SparkSession, players: DataFrame, out: str, version: str
     return spark.createDataFrame(summary, "output string, path string, rows bigint, reused boolean")
 
 
-def analyse_roster_file(spark: SparkSession, path: str) -> DataFrame:
+def analyse_roster_file(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Run the whole analysis over a roster delivered as a CSV file or folder with a header.
 
-    Fields may hold line breaks. Empty fields are null, quoted empty ones text.
+    Empty fields are null, quoted empty ones text. Set ``line_breaks`` where fields hold
+    some; Spark then can't split a file between tasks.
     """
     out = tables.job_dir(spark, "roster_analysis_run", path)
-    version = tables.fingerprint(spark, [path], "roster_analysis_run", roster.CLUSTER_K, roster.CLUSTER_SEED)
-    return run_analysis(spark, read_roster_csv(spark, path, multiLine="true"), out, version)
+    version = tables.fingerprint(spark, [path], "roster_analysis_run", roster.CLUSTER_K, roster.CLUSTER_SEED, line_breaks)
+    return run_analysis(spark, read_roster_csv(spark, path, multiLine=str(line_breaks).lower()), out, version)
 
 
 def figures(spark: SparkSession, outputs: DataFrame) -> DataFrame:
@@ -88,9 +89,9 @@ def figures(spark: SparkSession, outputs: DataFrame) -> DataFrame:
     return union_all(*found)
 
 
-def roster_file_figures(spark: SparkSession, path: str) -> DataFrame:
+def roster_file_figures(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Analyse a roster delivered as CSV and report every figure; see :func:`figures`."""
-    return figures(spark, analyse_roster_file(spark, path))
+    return figures(spark, analyse_roster_file(spark, path, line_breaks))
 
 
 def roster_analysis_run(spark: SparkSession, root: str) -> DataFrame:

@@ -49,13 +49,18 @@ def read_positions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "positions", POSITIONS_SCHEMA)
 
 
+# What the parser puts for an absent field; a code point that is no character, so no text equals it.
+ABSENT_FIELD = "\uffff"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, **options: str) -> DataFrame:
     """Read a UTF-8 CSV file or folder with a header row.
 
     Without a schema the types are inferred, which costs an extra pass over
     the data; pass ``schema`` for large inputs. Text is kept exactly as
     stored (no whitespace trimming), and a quote inside a quoted field is
-    doubled, as other tools write it. Extra reader options (for example
+    doubled, as other tools write it. An empty field is null, a quoted empty one
+    empty text. Extra reader options (for example
     ``nullValue``) are passed through. Set ``multiLine`` where fields hold line
     breaks; Spark then cannot split a file between tasks.
     """
@@ -63,6 +68,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         spark.read.option("header", "true")
         .option("encoding", "UTF-8")
         .option("escape", '"')
+        .option("nullValue", ABSENT_FIELD)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )

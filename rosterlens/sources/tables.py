@@ -88,6 +88,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def input_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Every file at or below ``path`` and its size and modification time."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return {}
+    found, files = {}, fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found[status.getPath().toString()] = f"{status.getLen()}:{status.getModificationTime()}"
+    return found
+
+
 def fingerprint(spark: SparkSession, paths: list[str], *params: object) -> str:
     """A short digest of the input files (name, size, modification time) and parameters.
 
@@ -97,14 +109,8 @@ def fingerprint(spark: SparkSession, paths: list[str], *params: object) -> str:
     """
     parts: list[str] = []
     for path in paths:
-        fs, hpath = _fs(spark, path)
-        if not fs.exists(hpath):
-            parts.append(f"{path}:missing")
-            continue
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        files = input_files(spark, path)
+        parts += [f"{file}:{stamp}" for file, stamp in files.items()] or [f"{path}:missing"]
     parts.extend(repr(p) for p in (*params, code_digest()))
     return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
 

@@ -74,3 +74,21 @@ def test_whole_analysis_from_a_csv_file(spark, data_dir, tmp_path):
     written = {r["output"]: r["rows"] for r in run.analyse_roster_file(spark, path).collect()}
     expected = {r["output"]: r["rows"] for r in run.roster_analysis_run(spark, f"{data_dir}/sf0.001").collect()}
     assert written == expected
+
+
+def test_extrema_are_kept_per_file(spark, data_dir, tmp_path):
+    players = read_players(spark, f"{data_dir}/odd")
+    root, parts = f"{tmp_path}/a b+c", players.randomSplit([1.0, 1.0, 1.0], seed=1)
+
+    def kept():
+        table_dir = tables.job_dir(spark, "column_bounds_by_file", f"{root}/players.parquet")
+        return [spark.read.parquet(path).count() for path in tables.committed_versions(spark, table_dir).values()]
+
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.mode("append").parquet(f"{root}/players.parquet")
+        if i == 0:
+            players.limit(0).coalesce(1).write.mode("append").parquet(f"{root}/players.parquet")
+        for _ in range(2):  # the second time there is nothing to read
+            assert jobs.column_bounds_by_file(spark, root).collect() == jobs.column_bounds(spark, root).collect()
+            assert len(kept()) == i + 1
+    assert sorted(kept()) == [1, 1, 2]
