@@ -60,6 +60,10 @@ _RANDOM = np.random.default_rng(1)
 OFFSETS = _RANDOM.integers(0, 2**32, HASHES, np.uint32)
 FACTORS = _RANDOM.integers(0, 2**32, HASHES, np.uint32) | np.uint32(1)
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Size of the bitmap that picks documents by id: 8 MB.
+BITMAP_BITS = 1 << 26
+# Regions with more alike pairs than so many per row are compared as a whole.
+PAIRS_PER_ROW = 4
 
 
 _WORDS = Cache(xxhash.xxh3_64_intdigest)
@@ -146,11 +150,15 @@ def _alike(keys: np.ndarray, others: np.ndarray, sizes: np.ndarray, other_sizes:
 
 
 def _adjacent(keys, ids, sizes, components, percent):
-    """Adjacent rows of one region that look alike."""
+    """Adjacent rows of one region that look alike, and, paired with itself, every row that may have others in its region."""
     same = (keys[1:, :REGION_BYTES] == keys[:-1, :REGION_BYTES]).all(axis=1)
     near = np.flatnonzero(same & _alike(keys[1:], keys[:-1], sizes[1:], sizes[:-1], percent))
     one, other = ids[near], ids[near + 1]
-    yield pa.record_batch({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+    # At either end the region may go on elsewhere.
+    met = np.unique(ids[np.concatenate([[True], same]) | np.concatenate([same, [True]])])
+    yield pa.record_batch(
+        {"a": np.concatenate([np.minimum(one, other), met]), "b": np.concatenate([np.maximum(one, other), met])}
+    )
 
 
 def _apart(keys, ids, sizes, components, percent):
@@ -163,11 +171,21 @@ def _apart(keys, ids, sizes, components, percent):
             continue  # one component: nothing is left to find
         there, involved = slice(start, end), np.zeros(end - start, bool)
         names, counts = np.unique(components[there], return_counts=True)
+        pairs, n_pairs = [], 0
         for row in start + np.flatnonzero(components[there] != names[counts.argmax()]):
             found = _alike(keys[there], keys[row], sizes[there], sizes[row], percent)
             found &= components[there] != components[row]
             involved |= found
             involved[row - start] |= found.any()
+            n_pairs += int(found.sum())
+            if n_pairs <= PAIRS_PER_ROW * (end - start):
+                others = ids[there][found]
+                pairs.append((np.minimum(others, ids[row]), np.maximum(others, ids[row])))
+        if n_pairs <= PAIRS_PER_ROW * (end - start):
+            one, other = (np.concatenate([*side, np.zeros(0, np.int64)]) for side in (zip(*pairs, strict=True) if pairs else ((), ())))
+            missing = pa.nulls(len(one), pa.int64())
+            yield pa.record_batch({"block": missing, "id": one, "component": missing, "run": missing, "other": other})
+            continue
         block = xxhash.xxh3_64_intdigest(keys[start].tobytes() + ids[start].tobytes()) >> 1
         n = int(involved.sum())
         yield pa.record_batch(
@@ -176,6 +194,7 @@ def _apart(keys, ids, sizes, components, percent):
                 "id": ids[there][involved],
                 "component": components[there][involved],
                 "run": pa.nulls(n, pa.int64()),
+                "other": pa.nulls(n, pa.int64()),
             }
         )
 
@@ -193,16 +212,18 @@ def _edges(keys, ids, components, run):
                 "id": ids[there],
                 "component": components[there],
                 "run": np.full(n, run, np.int64),
+                "other": pa.nulls(n, pa.int64()),
             }
         )
 
 
 def scanned(sorted_forest: DataFrame, percent: int, across: bool) -> DataFrame:
-    """Pairs ``a`` < ``b`` of neighbours in some tree whose signatures agree.
+    """Pairs ``a`` < ``b`` of neighbours in some tree whose signatures agree; with ``a`` = ``b``, rows that aren't alone in all trees.
 
     With ``across``, instead the rows (``block``, ``id``, ``component``, ``run``) of each region
-    that agree with a row of another component; ``run`` is null. Besides, with their ``run``,
-    all rows of regions that may go on in another run.
+    that agree with a row of another component; ``run`` is null. Where only few pairs do, these
+    are given instead, as ``id`` and ``other``. Besides, with their ``run``, all rows of regions
+    that may go on in another run.
     """
     found = _apart if across else _adjacent
 
@@ -233,25 +254,50 @@ def scanned(sorted_forest: DataFrame, percent: int, across: bool) -> DataFrame:
             yield from found(*held, percent)
 
     if across:
-        return sorted_forest.mapInArrow(run, "block long, id long, component long, run long")
-    return sorted_forest.mapInArrow(run, "a long, b long").filter("a != b").distinct()
+        return sorted_forest.mapInArrow(run, "block long, id long, component long, run long, other long")
+    return sorted_forest.mapInArrow(run, "a long, b long").distinct()
+
+
+def id_bitmap(ids: DataFrame) -> np.ndarray:
+    """One bit for each value of the ids' hashes, of fixed size."""
+    place = F.pmod(F.xxhash64("id"), F.lit(BITMAP_BITS))
+    parts = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    rows = parts.toArrow().to_pylist()
+    size = max((len(row["bits"]) for row in rows), default=0)
+    bits = np.zeros((BITMAP_BITS // 8 // size + 2 if size else 1, size or 1), np.uint8)
+    for row in rows:
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """``id`` and ``shingles`` (their bytes) of the documents named in ``ids``."""
+    """``id`` and ``shingles`` (their bytes) of the documents named in ``ids``, and of a few others.
+
+    A bitmap of the ids goes to the documents, so texts are read where they lie and not
+    shuffled. Documents whose ids share a bit with one of ``ids`` are not wanted, but do no
+    harm in joins.
+    """
+    bitmap = id_bitmap(ids)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+    place = F.pmod(F.xxhash64("id"), F.lit(BITMAP_BITS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
         for batch in batches:
-            sets = [shingles(text.as_py(), size).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
+            part, bit = (batch.column(i).to_numpy() for i in (2, 3))
+            wanted = np.zeros(len(part), bool)
+            inside = part < len(bits)
+            wanted[inside] = bits[part[inside], bit[inside] >> 3] >> (bit[inside] & 7) & 1
+            named = batch.filter(pa.array(wanted))
+            sets = [shingles(text.as_py(), size).tobytes() for text in named.column(1)]
+            yield pa.RecordBatch.from_arrays([named.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
-    named = docs.join(ids.distinct(), "id", "left_semi").select("id", "text")
-    return named.mapInArrow(run, "id long, shingles binary")
+    placed = docs.select("id", "text", F.bitmap_bucket_number(place).alias("part"), F.bitmap_bit_position(place).alias("bit"))
+    return placed.mapInArrow(run, "id long, shingles binary")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
-    pairs = written(pairs, "pairs")
     named = pairs.select(F.col("a").alias("id")).unionAll(pairs.select("b"))
     sets = written(shingle_sets(docs, named, size), "sets")
 
@@ -426,13 +472,19 @@ def near_duplicates(
     distinct = signed.join(classes, ["digest"]).filter("id = class").dropDuplicates(["digest"])
     distinct = written(distinct.withColumn("component", F.col("id")).drop("class", "digest"), "distinct")
 
-    first = scanned(forest(distinct), percent, across=False)
-    links = written(confirmed(first, docs, size, percent), "confirmed")
+    first = written(scanned(forest(distinct), percent, across=False), "neighbours")
+    compared = first.filter("a != b")
+    links = written(confirmed(compared, docs, size, percent), "confirmed")
     found = connected_components(links)
-    labelled = distinct.drop("component").join(found, "id", "left")
+    met = distinct.join(first.filter("a = b").select(F.col("a").alias("id")), "id", "left_semi")
+    labelled = met.drop("component").join(found, "id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "id"))
     apart = written(scanned(forest(labelled), percent, across=True), "apart")
-    more = written(links_across(apart.filter("run is null"), docs, size, percent), "across")
+    pairs = apart.filter("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b")).distinct()
+    pairs = pairs.filter("a != b").join(compared, ["a", "b"], "left_anti")
+    more = confirmed(pairs, docs, size, percent)
+    more = more.unionAll(links_across(apart.filter("run is null and other is null"), docs, size, percent))
+    more = written(more, "across")
     cut = written(texts_of_cut_regions(apart), "cut")
     if not cut.isEmpty():
         more = more.unionAll(written(links_by_rare_shingles(cut, docs, size, percent), "rare-links"))
