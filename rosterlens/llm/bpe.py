@@ -43,36 +43,49 @@ class Merges:
         self.of_byte = [0] * 256
         for char, byte in alphabet.items():
             self.of_byte[byte] = vocab[char]
-        self.rules = {}
+        # The rank of each pair's rule, by its left and then its right token, and the token that each rule makes.
+        self.ranks, self.made = [{} for _ in range(max(vocab.values()) + 1)], []
         for rank, rule in enumerate(parts["model"]["merges"]):
             left, right = rule if isinstance(rule, list) else rule.split(" ")
-            self.rules[vocab[left], vocab[right]] = rank, vocab[left + right]
+            self.ranks[vocab[left]][vocab[right]] = rank
+            self.made.append(vocab[left + right])
+        self.byte_ranks = [[self.ranks[left].get(right, -1) for right in self.of_byte] for left in self.of_byte]
         self.strings = {i: bytes(map(alphabet.__getitem__, entry)) for entry, i in vocab.items()}
         self.strings |= {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
-        symbols = [self.of_byte[byte] for byte in piece]
-        end, rules = len(symbols), self.rules
+        of_byte, byte_ranks, ranks_of, made = self.of_byte, self.byte_ranks, self.ranks, self.made
+        symbols, end = [of_byte[byte] for byte in piece], len(piece)
+        # The rank of the pair that starts at each symbol, -1 for none. Entries of the queue hold a rank and a place.
+        ranks = [byte_ranks[left][right] for left, right in pairwise(piece)]
+        bits = end.bit_length()
+        places = (1 << bits) - 1
+        queue = [rank << bits | at for at, rank in enumerate(ranks) if rank >= 0]
+        if not queue:
+            return symbols
+        ranks.append(-1)
         following, preceding = list(range(1, end + 1)), list(range(-1, end - 1))
-        queue = [
-            (rule[0], at, *pair, rule[1]) for at, pair in enumerate(pairwise(symbols)) if (rule := rules.get(pair))
-        ]
         heapify(queue)
         while queue:
-            _, at, left, right, merged = heappop(queue)
-            after = following[at]
-            if symbols[at] != left or after == end or symbols[after] != right:
+            entry = heappop(queue)
+            rank, at = entry >> bits, entry & places
+            if ranks[at] != rank:
                 continue  # stale: one of the two was merged away
-            symbols[at], symbols[after] = merged, -1
+            after = following[at]
+            symbols[at] = merged = made[rank]
+            symbols[after] = ranks[after] = ranks[at] = -1
             following[at] = after = following[after]
             if after < end:
                 preceding[after] = at
-                if rule := rules.get((merged, symbols[after])):
-                    heappush(queue, (rule[0], at, merged, symbols[after], rule[1]))
+                ranks[at] = rank = ranks_of[merged].get(symbols[after], -1)
+                if rank >= 0:
+                    heappush(queue, rank << bits | at)
             before = preceding[at]
-            if before >= 0 and (rule := rules.get((symbols[before], merged))):
-                heappush(queue, (rule[0], before, symbols[before], merged, rule[1]))
+            if before >= 0:
+                ranks[before] = rank = ranks_of[symbols[before]].get(merged, -1)
+                if rank >= 0:
+                    heappush(queue, rank << bits | before)
         return [symbol for symbol in symbols if symbol >= 0]
 
 
