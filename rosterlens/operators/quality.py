@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def duplicate_report(df: DataFrame, key: str, cols: Sequence[str] | None = None) -> DataFrame:
     """Keys found in more than one row: ``rows`` and ``distinct_rows`` (over ``cols``).
 
-    Each row is reduced to its key and a SHA-256 digest of all its columns
+    Each row is reduced to its key and a 128-bit hash of all its columns
     where it lies (nulls kept apart from empty text), so no wide row is ever
     shuffled. Equal digests are counted first, combined map-side, so a key that
     holds a third of the rows in copies is a few counts by then.
@@ -19,7 +19,12 @@ def duplicate_report(df: DataFrame, key: str, cols: Sequence[str] | None = None)
     cols = list(cols or df.columns)
     if key not in cols:
         cols = [key, *cols]
-    digest = F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+    # Hashes pass over nulls, also those inside of nested values.
+    nested = {name for name, kind in df.dtypes if kind.startswith(("array", "map", "struct"))}
+    keep_nulls = {"ignoreNullFields": "false"}
+    values = [F.to_json(name, keep_nulls) if name in nested else F.col(name) for name in cols]
+    values += [F.isnull(name) for name in cols]
+    digest = F.struct(F.xxhash64(*values), F.xxhash64(F.lit(1), *values))
     return (
         df.filter(F.col(key).isNotNull()).select(key, digest.alias("_digest"))
         .groupBy(key, "_digest").agg(F.count(F.lit(1)).alias("_n"))
