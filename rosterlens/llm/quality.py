@@ -28,7 +28,6 @@ SIGNALS = {"symbols": 20.0, "capitals": 15.0}
 # Distance from the middle half, in spreads, at which a document is rejected.
 FAR = 6
 GROUP_DOCUMENTS = 200
-POSITION_BITS = 24
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -47,35 +46,26 @@ def repeated_words(words: Column) -> Column:
     Windows are sorted by hash and position, so equal ones are neighbours;
     their words are then compared.
     """
-    low = (1 << POSITION_BITS) - 1
 
-    def position(packed: Column) -> Column:
-        return packed.bitwiseAND(F.lit(low)).cast("int")
-
-    def recurring(words: Column, packed: Column) -> Column:
+    def recurring(words: Column, windows: Column) -> Column:
         def same(one: Column, other: Column) -> Column:
-            high = F.shiftright(one.bitwiseXOR(other), POSITION_BITS) == 0
-            equal = [F.get(words, position(one) + i) == F.get(words, position(other) + i) for i in range(3)]
-            return F.coalesce(high & equal[0] & equal[1] & equal[2], F.lit(False))
+            equal = [F.get(words, one["at"] + i) == F.get(words, other["at"] + i) for i in range(3)]
+            return F.coalesce((one["hash"] == other["hash"]) & equal[0] & equal[1] & equal[2], F.lit(False))
 
-        return F.filter(packed, lambda x, i: same(x, F.get(packed, i - 1)) | same(x, F.get(packed, i + 1)))
+        return F.filter(windows, lambda x, i: same(x, F.get(windows, i - 1)) | same(x, F.get(windows, i + 1)))
 
     def covered(starts: Column) -> Column:
-        reach = F.transform(starts, lambda x, i: F.least(F.lit(3), F.get(starts, i + 1) - x))
+        reach = F.transform(starts, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - x, F.lit(3))))
         return F.aggregate(reach, F.lit(0), lambda total, x: total + x)
 
-    def count(words: Column) -> Column:
-        windows = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-        packed = F.transform(
-            windows,
-            lambda x, i: F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long")),
-        )
-        return let(
-            F.sort_array(packed),
-            lambda packed: let(F.sort_array(F.transform(recurring(words, packed), position)), covered),
-        )
-
-    return count(words).cast("long")
+    windows = F.transform(
+        F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
+        lambda x, i: F.struct(
+            F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")
+        ),
+    )
+    starts = let(F.sort_array(windows), lambda windows: F.transform(recurring(words, windows), lambda x: x["at"]))
+    return let(F.sort_array(starts), covered).cast("long")
 
 
 def counts_of(text: Column) -> Column:
