@@ -3,11 +3,11 @@
 Spark turns documents into pieces of at most ``capacity`` tokens and counts
 the pieces of each length. These counts, at most ``capacity`` numbers however
 large the corpus, are all that the search needs. It completes one sequence
-after another, starting from a best-fit plan, around the longest piece left: it lists the fillings of the
-remaining room that no other filling dominates, tries the tightest first, and
-repeats the chosen pattern as often as the counts allow. Branch and bound
-then looks for better plans: plans whose waste can no longer beat the best
-known one are cut off. Spark finally deals the pieces of each length out to
+after another, starting from a best-fit plan, around the longest piece left: it enumerates the fillings of the
+remaining room that no other filling dominates, tightest first, and repeats the
+chosen pattern as often as the counts allow. Where that leads to no better plan
+than the best known one, because too much room is wasted, it goes back and
+takes the next filling, until a plan meets the lower bound or none are left. Spark finally deals the pieces of each length out to
 the places that the plan has for that length.
 """
 
@@ -28,10 +28,8 @@ from rosterlens.llm.storage import written
 from rosterlens.llm.tokenization import broadcast_tokenizer, fast_encoder, id_bytes
 
 CAPACITY = 1024
-# Sequence patterns that the search may try before it settles for the best plan so far.
-SEARCH_STEPS = 2_000
-# Fillings tried around one piece.
-BRANCHES = 3
+# Fillings that the search may look at before it settles for the best plan so far.
+SEARCH_STEPS = 20_000
 
 Plan = list[tuple[tuple[int, ...], int]]  # patterns of lengths, with their repetitions
 
@@ -58,72 +56,63 @@ def least_sequences(counts: dict[int, int], capacity: int) -> int:
     return best
 
 
-def dominates(one: tuple[int, ...], other: tuple[int, ...]) -> bool:
-    """Whether the pieces of ``other`` all fit into the places of ``one``'s pieces.
-
-    Both are in descending order. Tried are place by place, and all of
-    ``other`` in the first place; such a filling can only leave larger pieces
-    for later sequences.
-    """
-    if len(other) <= len(one) and all(a >= b for a, b in zip(one, other, strict=False)):
-        return True
-    return bool(one) and sum(other) <= one[0]
-
-
-def fillings(lengths: list[int], counts: dict[int, int], room: int) -> list[tuple[int, ...]]:
-    """Undominated fillings of ``room``, tightest first, at most ``BRANCHES``.
-
-    ``lengths`` are those left, ascending. Bit ``n`` of ``sums[i]`` says whether
-    pieces of the first ``i`` lengths can fill exactly ``n`` places. Read from
-    the largest length down, that gives the tightest filling with the largest
-    pieces, the one with the smallest, and looser ones led by a larger piece.
-    """
-    usable = lengths[: bisect_right(lengths, room)]
+def reachable(lengths: list[int], counts: dict[int, int], room: int) -> list[int]:
+    """For each ``i``, a number whose bit ``n`` says whether pieces of the first ``i`` lengths can fill exactly ``n`` places."""
     within, sums = (1 << (room + 1)) - 1, [1]
-    for length in usable:
+    for length in lengths:
         reached, many, step = sums[-1], min(counts[length], room // length), 1
         while many:
             step = min(step, many)
             reached |= reached << (step * length)
             many, step = many - step, 2 * step
         sums.append(reached & within)
+    return sums
 
-    def taken(target: int, large: bool) -> tuple[int, ...]:
-        pieces = []
-        for i in range(len(usable), 0, -1):
-            if not target:
-                break
-            length, fewer = usable[i - 1], sums[i - 1]
-            if not large and fewer >> target & 1:
-                continue
-            for n in range(min(counts[length], target // length), -1, -1) if large else range(1, target // length + 1):
-                if fewer >> (target - n * length) & 1:
-                    pieces += [length] * n
-                    target -= n * length
-                    break
-        return tuple(pieces)
-
-    tightest = sums[-1].bit_length() - 1
-    found = [taken(tightest, True), taken(tightest, False)]
-    present = [length for length in usable if counts[length]]
-    if present:
-        found.append((present[-1], *taken_after(present[-1], present, counts, room)))
-    kept = []
-    for option in sorted(set(found), key=lambda option: (room - sum(option), len(option))):
-        if len(kept) < BRANCHES and not any(dominates(other, option) for other in kept):
-            kept.append(option)
-    return kept
-
-
-def taken_after(first: int, lengths: list[int], counts: dict[int, int], room: int) -> list[int]:
-    """What fits beside ``first``, the largest piece each time."""
-    pieces, left, used = [], room - first, Counter([first])
-    for length in reversed(lengths):
-        while length <= left and used[length] < counts[length]:
-            pieces.append(length)
-            used[length] += 1
-            left -= length
-    return pieces
+
+def dominated(filling: tuple[int, ...], spare: int, waste: int) -> bool:
+    """Whether a spare piece could take the place of smaller ones, or of none, without exceeding the room.
+
+    Any plan with ``filling`` can then be turned into one with the larger piece,
+    which is no longer. Bit ``n`` of ``spare`` says that a piece of length ``n`` is left over.
+    """
+    single, several = 0, 0  # sums of one piece, and of two or more
+    for length in filling:
+        several |= (single | several) << length
+        single |= 1 << length
+    looser, width = (1 | single | several) << 1, 1  # sums that a piece of this length exceeds by 1 to `waste`
+    if not waste:
+        looser = 0
+    while width < waste:
+        step = min(width, waste - width)
+        looser |= looser << step
+        width += step
+    return bool(spare & (several | looser))
+
+
+def fillings(lengths: list[int], counts: dict[int, int], room: int) -> Iterator[tuple[int, ...] | None]:
+    """All undominated fillings of ``room``, the tightest first and of these the ones with the largest pieces.
+
+    ``lengths`` are those left, ascending. None stands for a dominated filling passed over.
+    """
+    usable = [length for length in lengths[: bisect_right(lengths, room)] if counts[length]]
+    sums = reachable(usable, counts, room)
+    present = sum(1 << length for length in usable)
+
+    def exactly(target: int, i: int) -> Iterator[tuple[int, ...]]:
+        if not target:
+            yield ()
+        while target and sums[i] >> target & 1:
+            i -= 1
+            length = usable[i]
+            for n in range(min(counts[length], target // length), 0, -1):
+                if sums[i] >> (target - n * length) & 1:
+                    for others in exactly(target - n * length, i):
+                        yield (length,) * n + others
+
+    for target in range(sums[-1].bit_length() - 1, -1, -1):
+        for filling in exactly(target, len(usable)):
+            used_up = sum(1 << length for length in set(filling) if filling.count(length) == counts[length])
+            yield None if dominated(filling, present ^ used_up, room - target) else filling
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> Plan:
@@ -155,44 +144,60 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY, steps: int = SEARCH_STEPS) -> Plan:
-    """Patterns that use up ``counts`` (pieces by length) in few sequences."""
+    """Patterns that use up ``counts`` (pieces by length) in few sequences.
+
+    The plan is the shortest one there is, unless the search ends after
+    ``steps`` fillings; it is then no longer than that of :func:`best_fit`.
+    """
     counts = {length: n for length, n in counts.items() if n}
     bound = least_sequences(counts, capacity)
-    known = best_fit(counts, capacity)
-    best, best_size = None, sum(times for _, times in known)
-    # Each entry: what is left, the plan so far as a linked list, its sequences, the tokens left.
-    total = sum(length * n for length, n in counts.items())
-    waiting = [(counts, None, 0, total)]
-    while waiting and best_size > bound and steps > 0:
-        left, plan, size, tokens = waiting.pop()
-        if size + -(-tokens // capacity) >= best_size:
-            continue  # its waste so far is too much
-        if not left:
-            best, best_size = plan, size
-            continue
-        steps -= 1
+    best = best_fit(counts, capacity)
+    best_size = sum(times for _, times in best)
+
+    def choices(left: dict[int, int]) -> Iterator[tuple[tuple[int, ...], int] | None]:
+        """Patterns around the longest piece, each as often as possible and then once."""
         lengths = sorted(left)
         longest = lengths[-1]
         rest = left | {longest: left[longest] - 1}
-        branches = []
         for filling in fillings(lengths, rest, capacity - longest):
-            pattern = Counter((longest, *filling))
-            times = min(left[length] // n for length, n in pattern.items())
-            after = {
-                length: n
-                for length in lengths
-                if (n := left[length] - times * pattern[length]) > 0
-            }
-            used = times * (longest + sum(filling))
-            branches.append((after, ((longest, *filling), times, plan), size + times, tokens - used))
-        waiting += reversed(branches)  # the tightest is followed first
-    if not best:
-        return known
-    patterns = []
-    while best:
-        pattern, times, best = best
-        patterns.append((pattern, times))
-    return patterns[::-1]
+            if filling is None:
+                yield None
+                continue
+            pattern = (longest, *filling)
+            times = min(left[length] // n for length, n in Counter(pattern).items())
+            yield pattern, times
+            if times > 1:
+                yield pattern, 1
+
+    # Each entry: the choices not yet tried, what is left, the plan so far as a linked list, its sequences, the tokens left.
+    total = sum(length * n for length, n in counts.items())
+    entered, found = [(choices(counts), counts, None, 0, total)] if counts else [], None
+    while entered and best_size > bound and steps > 0:
+        steps -= 1
+        others, left, plan, size, tokens = entered[-1]
+        choice = next(others, ())
+        if not choice:
+            if choice is not None:
+                entered.pop()
+            continue
+        pattern, times = choice
+        size, tokens = size + times, tokens - times * sum(pattern)
+        if size + -(-tokens // capacity) >= best_size:
+            if times == 1:
+                entered.pop()  # looser fillings waste even more
+        elif tokens:
+            used = Counter(pattern)
+            left = {length: rest for length, n in left.items() if (rest := n - times * used[length])}
+            entered.append((choices(left), left, (choice, plan), size, tokens))
+        else:
+            found, best_size = (choice, plan), size
+    if found:
+        best = []
+        while found:
+            choice, found = found
+            best.append(choice)
+        best.reverse()
+    return best
 
 
 def tokenized_pieces(
