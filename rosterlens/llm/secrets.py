@@ -8,6 +8,10 @@ layer already seen at the same place is not opened again, so encodings that
 lead back to themselves end. What is found inside a layer is reported at the place in the
 original text that it was decoded from.
 
+Compressed data is inflated bit by bit and searched in overlapping windows, so
+that it takes little memory however long the text inside is. Compressed data
+inside of that text is found if, as written there, it fits into a window.
+
 Kinds of secrets, with the code points they span:
 
 * ``assign``  a password, secret, token or API key with a value of 6 or more characters
@@ -18,17 +22,18 @@ Kinds of secrets, with the code points they span:
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from base64 import b64decode
 from bisect import bisect_right
 from codecs import getincrementaldecoder
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate, islice
 from operator import itemgetter
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +71,12 @@ STRING_RUN = re.compile(f"(?:{STRING_BYTE.pattern})+")
 STRING_RUNS = {quote: re.compile(f"(?:{STRING_BYTE.pattern.replace('[^', '[^' + quote)})+") for quote in "\"'"}
 SHORT = {"\\" + name: code for name, code in zip("abtnvfr0", [*range(7, 14), 0], strict=True)}
 
+# Characters of inflated text that are searched at a time, and how many of them at least twice.
+WINDOW = 1 << 22
+OVERLAP = 1 << 16
+BLANKS = re.compile(r"\x20{256,}")
+BASE64_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+
 Span = tuple[int, int, int]  # start, index of the kind, end
 
 
@@ -98,30 +109,84 @@ def scan(text: str) -> list[Span]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-def _inflated(data: bytes) -> tuple[bytes, int]:
-    """What gzip or zlib packed, as far as it can be read, and how many bytes that took."""
-    plain, at, inflater = [], 0, zlib.decompressobj(47)
+def _inflated(pieces: Iterable[bytes]) -> Iterator[tuple[bytes, int]]:
+    """What gzip or zlib packed, as far as it can be read, piece by piece, and how many bytes were used up to there.
+
+    Damaged data counts as used to its end.
+    """
+    inflater, used, held = zlib.decompressobj(47), 0, b""
     try:
-        while at < len(data):
-            plain.append(inflater.decompress(data[at : at + 512]))  # each at most 1032 times as long
-            at = min(at + 512, len(data))
-            if inflater.eof:
-                at -= len(inflater.unused_data)
-                if data[at : at + 2] != b"\x1f\x8b":
-                    break
-                inflater = zlib.decompressobj(47)  # a gzip file may have several members
+        for piece in pieces:
+            for at in range(0, len(piece), 512):  # each gives at most 1032 times as much
+                held += piece[at : at + 512]
+                while held:
+                    if inflater.eof:  # a gzip file may have several members
+                        if len(held) < 2:
+                            break
+                        if held[:2] != b"\x1f\x8b":
+                            return
+                        inflater = zlib.decompressobj(47)
+                    plain = inflater.decompress(held)
+                    used += len(held) - len(inflater.unused_data)
+                    held = inflater.unused_data
+                    yield plain, used
     except zlib.error:
-        at = len(data)
-    return b"".join(plain), at
-
-
-def _texts(data: bytes) -> Iterator[str]:
-    """The text of decoded bytes as they are, and inflated for as long as they are compressed."""
-    seen = set()
-    while data and data not in seen:
-        yield data.decode(errors="replace")
-        seen.add(data)
-        data = _inflated(data)[0] if PACKED.match(data) else b""
+        yield b"", sys.maxsize
+
+
+def _packed_size(data: bytes) -> int:
+    """How many bytes of ``data`` are compressed data; 0 if nothing can be read."""
+    readable, used = False, 0
+    for plain, used in _inflated([data]):
+        readable = readable or bool(plain)
+    return min(used, len(data)) if readable else 0
+
+
+def _next_start(text: str) -> int:
+    """Where the window after ``text`` begins: at a line, a word, or four letters of a long base64 run."""
+    last = len(text) - OVERLAP
+    line = text.rfind("\n", last - OVERLAP, last)
+    if line >= 0:
+        return line + 1
+    run = len(text[:last].rstrip(BASE64_LETTERS))
+    return run if run > last - OVERLAP else last - (last - run) % 4
+
+
+def _windows(pieces: Iterable[bytes]) -> Iterator[str]:
+    """The text of ``pieces`` in overlapping windows, long runs of blanks shortened."""
+    decoder, held, length = UTF8("replace"), [], 0
+    for piece in pieces:
+        held.append(decoder.decode(piece))
+        length += len(held[-1])
+        if length > WINDOW:
+            text = BLANKS.sub(" " * 256, "".join(held))
+            if len(text) > WINDOW // 2:
+                yield text
+                text = text[_next_start(text) :]
+            held, length = [text], len(text)
+    yield BLANKS.sub(" " * 256, "".join([*held, decoder.decode(b"", True)]))
+
+
+def _packed_texts(data: bytes) -> Iterator[str]:
+    """The text of compressed data, and of what that holds for as long as it is compressed again."""
+    seen, depth, head = set(), 0, data[:2]
+    while not depth or PACKED.match(head):
+        depth, head, digest = depth + 1, b"", xxhash.xxh3_128()
+        pieces = [data]
+        for _ in range(depth):
+            pieces = map(itemgetter(0), _inflated(pieces))
+
+        def noted(pieces: Iterable[bytes] = pieces, digest: xxhash.xxh3_128 = digest) -> Iterator[bytes]:
+            nonlocal head
+            for piece in pieces:
+                head = (head + piece[:2])[:2]
+                digest.update(piece)
+                yield piece
+
+        yield from _windows(noted())
+        if digest.digest() in seen:
+            break  # data that inflates to itself
+        seen.add(digest.digest())
 
 
 def _unpacked(text: str) -> Iterator[tuple[str, int, int]]:
@@ -141,12 +206,12 @@ def _unpacked(text: str) -> Iterator[tuple[str, int, int]]:
             else:
                 one, run = STRING_BYTE, STRING_RUNS.get(text[start - 1 : start], STRING_RUN).match(text, start, stop)[0]
                 data = bytes(int(c[1], 16) if c[1] else SHORT.get(c[0], ord(c[0][-1])) for c in one.finditer(run))
-            plain, used = _inflated(data)
-            if not plain:
+            used = _packed_size(data)
+            if not used:
                 break
-        if plain:
+        if used:
             end = start + next(islice(one.finditer(run), used - 1, None)).end()
-            for layer in _texts(plain):
+            for layer in _packed_texts(data):
                 yield layer, start, end
 
 
@@ -207,8 +272,8 @@ def _from_base64(text: str, lines: list[tuple[int, int]]) -> Iterator[tuple[str,
         if length:
             yield "".join(pieces), parts
     for m in BASE64_PACKED.finditer(run):
-        if _inflated(_bytes(run[m.start() : m.start() + 684]))[0]:
-            for plain in _texts(_inflated(_bytes(run[m.start() :]))[0]):
+        if _packed_size(_bytes(run[m.start() : m.start() + 684])):
+            for plain in _packed_texts(_bytes(run[m.start() :])):
                 yield plain, [(0, place(m.start())[0], lines[-1][1], 0)]
 
 
@@ -247,18 +312,23 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Secrets of the text as it stands, and those with all found in its layers; both in order."""
-    whole = Layer(text, [])
     base = sorted(scan(text))
-    spans, seen, waiting = set(base), {(text, 0, len(text))}, deque(unwrapped(whole))
+    # The worklist holds layers still to come, so that only those around the present one are in memory.
+    spans, seen, waiting = set(base), set(), [iter([Layer(text, [])])]
     while waiting:
-        layer = waiting.popleft()
-        for start, kind, end in scan(layer.text):
-            begin, stop = layer.place(start, end)
-            spans.add((begin, kind, stop))
-        opened = (layer.text, *layer.place(0, len(layer.text)))
+        layer = next(waiting[-1], None)
+        if layer is None:
+            waiting.pop()
+            continue
+        if layer.outer:
+            for start, kind, end in scan(layer.text):
+                begin, stop = layer.place(start, end)
+                spans.add((begin, kind, stop))
+        digest = xxhash.xxh3_128_digest(layer.text.encode(errors="surrogatepass"))
+        opened = (digest, *layer.place(0, len(layer.text)))
         if opened not in seen:
             seen.add(opened)
-            waiting.extend(unwrapped(layer))
+            waiting.append(unwrapped(layer))
     return base, sorted(spans)
 
 

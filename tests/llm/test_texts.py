@@ -8,8 +8,10 @@ import gzip
 import json
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 from urllib.parse import quote
 
 import numpy as np
@@ -119,15 +121,59 @@ def test_packing_is_gapless_whole_and_tight(docs, encoded):
     assert bound <= len(sequences) <= bound + 1
 
 
-def test_plans_use_up_all_pieces():
+def fewest_sequences(lengths, capacity):
+    """By trying all ways to place each piece."""
+    best = len(lengths)
+
+    def place(at, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if at == len(lengths):
+            best = len(rooms)
+            return
+        for i, room in enumerate(rooms):
+            if room >= lengths[at] and room not in rooms[:i]:
+                place(at + 1, [*rooms[:i], room - lengths[at], *rooms[i + 1 :]])
+        place(at + 1, [*rooms, capacity - lengths[at]])
+
+    place(0, [])
+    return best
+
+
+def test_plans_are_the_shortest_and_use_up_all_pieces():
     random.seed(5)
-    for _ in range(100):
-        counts = Counter(random.randint(1, 30) for _ in range(random.randint(0, 40)))
-        used = Counter()
-        for pattern, times in packing.plan_sequences(counts, 30, steps=200):
-            assert sum(pattern) <= 30 and times > 0
+    for _ in range(200):
+        capacity = random.choice([10, 20, 30])
+        lengths = sorted((random.randint(1, capacity) for _ in range(random.randint(0, 11))), reverse=True)
+        used, sequences = Counter(), 0
+        for pattern, times in packing.plan_sequences(Counter(lengths), capacity):
+            assert sum(pattern) <= capacity and times > 0
             used.update({length: n * times for length, n in Counter(pattern).items()})
-        assert used == counts
+            sequences += times
+        assert used == Counter(lengths) and sequences == fewest_sequences(lengths, capacity)
+
+
+def test_fillings_are_all_that_nothing_dominates():
+    random.seed(6)
+    for _ in range(100):
+        counts, room = Counter(random.randint(1, 12) for _ in range(7)), random.randint(5, 15)
+        pieces = list(counts.elements())
+        every = {tuple(sorted(some, reverse=True)) for n in range(8) for some in combinations(pieces, n) if sum(some) <= room}
+
+        def covers(one, other):
+            """Whether the pieces of ``other`` can be dealt to those of ``one`` without exceeding any."""
+            if not other:
+                return True
+            return any(
+                size >= other[0] and covers((*one[:i], size - other[0], *one[i + 1 :]), other[1:])
+                for i, size in enumerate(one)
+            )
+
+        expected = {other for other in every if not any(one != other and covers(one, other) for one in every)}
+        found = [filling for filling in packing.fillings(sorted(counts), counts, room) if filling is not None]
+        assert set(found) == expected and len(found) == len(expected)
+        assert [sum(filling) for filling in found] == sorted(map(sum, found), reverse=True)
 
 
 def shingle_set(text, size):
@@ -262,6 +308,31 @@ def test_compressed_layers_are_opened_to_the_end(pack):
         assert secrets.redacted("".join(f"\\x{byte:02x}" for byte in data)) == "[secret]"
 
 
+@pytest.mark.parametrize("filler", ["", " ", "some words ", "x", "a line\n", "%41", "東京"])
+def test_secrets_in_long_compressed_texts(monkeypatch, filler):
+    monkeypatch.setattr(secrets, "WINDOW", 4096)
+    monkeypatch.setattr(secrets, "OVERLAP", 256)
+    inner = base64.b64encode(b"only here: password = hunter22x").decode()
+    for before in range(0, 9000, 271):
+        for secret in ("password = hunter22x", f" {inner} "):
+            plain = filler * (before // max(len(filler), 1)) + " " + secret + " " + filler * 2000
+            packed = gzip.compress(plain.encode())
+            for data in (packed, gzip.compress(packed)):
+                assert secrets.redacted(f"a {base64.b64encode(data).decode()} b") == "a [secret] b"
+
+
+def test_inflating_takes_little_memory():
+    words = b"nothing to see here, only words\n" * 32_768
+    packer = zlib.compressobj()
+    data = b"".join([*[packer.compress(words) for _ in range(100)], packer.compress(b"token=hunter22x"), packer.flush()])
+    hidden = base64.b64encode(data).decode()
+    tracemalloc.start()
+    assert secrets.redacted(f"a {hidden} b") == "a [secret] b"
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000 < 100 * len(words)
+
+
 @pytest.mark.parametrize("width", [50, 64, 76])
 @pytest.mark.parametrize("gap", ["\n", "\r\n", "\n    ", "\\n"])
 def test_base64_is_read_over_line_ends(width, gap):
