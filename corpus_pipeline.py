@@ -17,29 +17,48 @@ from rosterlens.sources.readers import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Reject documents that fail the quality rules of their language and source."""
+    """Reject documents that fail the quality rules of their language and source.
+
+    Null and empty texts go, as they have too few words. Repeated rows are judged alike.
+    """
     return quality.good_documents(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take lines that recur in three or more documents out of all but one."""
+    """Take lines that recur in three or more documents out of all but one.
+
+    Null texts and rows without an id stay as they are.
+    """
     cleaned = line_dedup.drop_repeated_lines(docs).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs, size=5, percent=80)
-    return docs.join(groups.filter("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group that shares 80 % of its five-word shingles: that with the smallest id.
+
+    Rows are judged one by one, whatever their ids: of equal rows one stays, and
+    a row isn't dropped for another text under its id. Null texts and texts
+    without words stay.
+    """
+    # Numbers in the order of ids. The last two keys spread rows that share an id over the tasks.
+    ordered = docs.select(F.struct("*").alias("row")).orderBy(
+        "row.doc_id", F.xxhash64("row.text"), F.monotonically_increasing_id()
+    )
+    rows = written(ordered.withColumn("number", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicates(rows.select("number", "row.text"), size=5, percent=80, id_col="number")
+    return rows.join(groups.filter("not kept").select("number"), "number", "left_anti").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace passwords, keys and tokens, encoded ones included."""
+    """Replace passwords, keys and tokens, encoded ones included. Null texts stay null."""
     return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 1024 tokens."""
+    """Tokenize the documents and pack them into sequences of 1024 tokens.
+
+    A null or empty text becomes one token, the end. Repeated rows are packed each time.
+    """
     return packing.pack_documents(docs, default_tokenizer_path(), keep_ids=True)
 
 
