@@ -37,16 +37,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """Keep one document of each group that shares 80 % of its five-word shingles: that with the smallest id.
 
     Rows are judged one by one, whatever their ids: of equal rows one stays, and
-    a row isn't dropped for another text under its id. Null texts and texts
-    without words stay.
+    a row isn't dropped for another text under its id. A null id counts as the
+    smallest. Null texts and texts without words stay.
     """
-    # Numbers in the order of ids. The last two keys spread rows that share an id over the tasks.
-    ordered = docs.select(F.struct("*").alias("row")).orderBy(
-        "row.doc_id", F.xxhash64("row.text"), F.monotonically_increasing_id()
-    )
-    rows = written(ordered.withColumn("number", F.monotonically_increasing_id()), "numbered")
+    numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"))
+    rows = written(numbered, "numbered")
     groups = near_duplicates.near_duplicates(rows.select("number", "row.text"), size=5, percent=80, id_col="number")
-    return rows.join(groups.filter("not kept").select("number"), "number", "left_anti").select("row.*")
+    members = rows.select("number", "row.doc_id").join(groups.select("number", "component_id"), "number")
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", "number")).alias("first"))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
