@@ -203,7 +203,10 @@ def update_filters(
 
 
 def repeated_lines(docs: DataFrame, repeated: DataFrame, filters: Broadcast, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``id`` and ``dropped``: the numbers of the lines that other documents keep."""
+    """``id``, ``mark`` and ``dropped``: the numbers of the lines that other documents keep.
+
+    ``mark`` is the hash of the text; it tells rows apart that repeat an id.
+    """
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,14 +221,16 @@ def repeated_lines(docs: DataFrame, repeated: DataFrame, filters: Broadcast, min
             for shard, held in filters.value.items():
                 there = np.flatnonzero(shards == shard)
                 hit[there] = held.holds(high[there], low[there])
-            ids = batch.column(0).take(pa.array(np.array(rows, np.int64)[hit]))
+            held_by = pa.array(np.array(rows, np.int64)[hit])
             yield pa.RecordBatch.from_arrays(
-                [ids, *(pa.array(x[hit]) for x in (number, high, low))], names=["id", "number", "high", "low"]
+                [*(batch.column(i).take(held_by) for i in (0, 2)), *(pa.array(x[hit]) for x in (number, high, low))],
+                names=["id", "mark", "number", "high", "low"],
             )
 
-    hits = docs.select("id", "text").mapInArrow(probe, "id long, number long, high long, low long")
+    marked = docs.select("id", "text", F.xxhash64("text").alias("mark"))
+    hits = marked.mapInArrow(probe, "id long, mark long, number long, high long, low long")
     dropped = hits.join(repeated, ["high", "low"]).filter("id < keeper")
-    return dropped.groupBy("id").agg(F.collect_list("number").alias("dropped"))
+    return dropped.groupBy("id", "mark").agg(F.collect_set("number").alias("dropped"))
 
 
 def drop_repeated_lines(
@@ -244,14 +249,32 @@ def drop_repeated_lines(
     nor lose lines; rows that repeat an id count as one document each but never
     lose a line to one another.
     """
-    spark = docs.sparkSession
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     repeated = written(count_references(named, min_chars).filter(F.col("n_documents") >= min_documents), "repeated")
-    filters = spark.sparkContext.broadcast(update_filters({}, repeated))
-    drops = repeated_lines(named, repeated, filters, min_chars)
+    return drop_lines(docs, repeated, update_filters({}, repeated), min_chars, id_col, text_col)
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    joined = rows.join(drops, "id", "left").select("row", "text", "dropped")
+
+def drop_lines(
+    docs: DataFrame,
+    repeated: DataFrame,
+    filters: dict[int, CuckooFilter],
+    min_chars: int = MIN_CHARS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``docs`` without the lines in ``repeated`` (see :data:`COUNTS`) that another document keeps.
+
+    ``filters`` hold at least the keys of ``repeated``. The columns are those of
+    :func:`drop_repeated_lines`.
+    """
+    named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
+    drops = repeated_lines(named, repeated, docs.sparkSession.sparkContext.broadcast(filters), min_chars)
+
+    text = F.col(text_col)
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("mark")
+    )
+    joined = rows.join(drops, ["id", "mark"], "left").select("row", "text", "dropped")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
