@@ -4,8 +4,8 @@ The folder of an index holds two tables: ``counts``, the exact reference
 counts of all long enough lines, and ``filters``, the cuckoo filters over the
 lines that repeat. An update reads the index and the documents that changed,
 and writes the new state to a folder of its own, so a failed update harms
-nothing and the state before can be returned to. Texts that stay are only read
-when documents are deleted that kept a line for others.
+nothing and the state before can be returned to. Texts that stay are read only
+when documents are deleted, to find who keeps their lines from then on.
 
 Lines are dropped by an index exactly as if it had been built afresh from the
 documents it stands for.
