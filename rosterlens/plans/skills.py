@@ -5,9 +5,8 @@ Each function takes a session and the folder holding ``players``.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,26 +18,79 @@ from rosterlens.sources.schemas import RATING_COLUMNS, SKILL_COLUMNS
 ATTRIBUTES = [
     "age", "overall", "potential", "special", "international_reputation", "weak_foot", "skill_moves", *SKILL_COLUMNS,
 ]
+# Rows that meet in one task when skills are compared, and how many pairs it holds at a time.
+BLOCK_ROWS = 100_000
+CELL_PAIRS = 4_000_000
 POSITION_RATING = r"\A[0-9]{1,3}\+[0-9]{1,3}\z"
 
 
+def closest(cohort: pa.Table, others: pa.Table, n: int) -> pa.Table:
+    """Pairs of a cohort row and another player's row, at least all among the cohort row's ``n`` closest players here."""
+    ids, other_ids = (table["player_id"].to_numpy() for table in (cohort, others))
+    found = [np.zeros((0, 3), np.int64)]
+    if len(ids) and len(other_ids):
+        wanted, skills = (
+            table["skills"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1).astype(np.float64)
+            for table in (cohort, others)
+        )
+        # Whole numbers near zero, so that every sum below is exact.
+        wanted, skills = wanted - wanted[0], skills - wanted[0]
+        lengths = (skills * skills).sum(axis=1)
+        # One row of each player; one more than n of them, as the cohort's player may be among them.
+        players = np.unique(other_ids, return_index=True)[1]
+        step = max(1, CELL_PAIRS // len(other_ids))
+        for at in range(0, len(ids), step):
+            part = wanted[at : at + step]
+            apart = (part * part).sum(axis=1)[:, None] + lengths - 2 * (part @ skills.T)
+            if len(players) > n:
+                one_each = apart if len(players) == len(other_ids) else apart[:, players]
+                near = apart <= np.partition(one_each, n, axis=1)[:, n : n + 1]
+            else:
+                near = np.ones(apart.shape, bool)
+            one, other = np.nonzero(near)
+            pairs = np.stack([ids[at + one], other_ids[other], apart[one, other].astype(np.int64)], axis=1)
+            found.append(pairs[pairs[:, 0] != pairs[:, 1]])
+    pairs = np.concatenate(found)
+    position = pa.array([cohort["position"][0].as_py() if len(pairs) else None], pa.string())
+    return pa.table({
+        "position": position.take(pa.array(np.zeros(len(pairs), np.int64))),
+        "player_id": pairs[:, 0], "similar_player_id": pairs[:, 1], "distance": pairs[:, 2],
+    })
+
+
 def most_similar(rows: DataFrame, n: int = 10) -> DataFrame:
     """For each player in the top cohort of a position, the ``n`` players there with the closest skills.
 
-    ``rows`` are complete roster rows with their skills. The cohort, small
-    unless very many tie, is broadcast after a size check. The others are dealt
-    by player, so the smallest distance of each pair is found without moving
-    pairs, and every task keeps only its closest ones before they are ranked.
+    ``rows`` are complete roster rows with their skills. A position's rows are dealt to
+    blocks of about ``BLOCK_ROWS``, and its cohort likewise, should very many tie. Each
+    pair of blocks meets in one task, which keeps only the closest players it saw, so
+    memory doesn't grow with the roster; the few pairs left are then ranked.
     """
-    skilled = lambda df: cleaning.drop_incomplete(df, SKILL_COLUMNS)
-    skills = F.array(*SKILL_COLUMNS)
-    cohort = skilled(roster.top_ranked(rows)).select("position", "player_id", skills.alias("skills")).distinct()
-    others = skilled(rows).select("position", F.col("player_id").alias("similar_player_id"), *SKILL_COLUMNS).distinct()
-    others = others.repartition("position", "similar_player_id")
-    apart = [F.col(name) - F.col("skills")[i] for i, name in enumerate(SKILL_COLUMNS)]
-    distance = reduce(add, [(x * x).cast("long") for x in apart])
-    pairs = others.join(lookup.bounded_broadcast(cohort.checkpoint()), "position").filter("player_id != similar_player_id")
-    nearest = pairs.groupBy("position", "player_id", "similar_player_id").agg(F.min(distance).alias("distance"))
+    skilled = lambda df: cleaning.drop_incomplete(df, SKILL_COLUMNS).select(
+        "position", "player_id", F.array(*SKILL_COLUMNS).alias("skills")
+    )
+    cohort, others = skilled(roster.top_ranked(rows)).distinct().checkpoint(), skilled(rows)
+    blocks = lambda df, name: df.groupBy("position").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+    sizes = lookup.bounded_broadcast(blocks(others, "blocks").join(blocks(cohort, "parts"), "position").checkpoint())
+
+    def dealt(df: DataFrame, own: str, across: str) -> DataFrame:
+        """Each row in a block of its own side, once for every block of the other side."""
+        named = df.join(sizes, "position").withColumn(own, F.pmod(F.xxhash64("player_id", "skills"), own))
+        named = named.withColumn(across, F.explode(F.sequence(F.lit(0).cast("long"), F.col(across) - 1)))
+        # Named anew, since both sides may come from the same columns.
+        columns = ["position", "blocks", "parts", "player_id", "skills"]
+        return named.select(*[F.col(name).alias(name) for name in columns])
+
+    cell = ["position", "blocks", "parts"]
+    pairs = (
+        dealt(cohort, "parts", "blocks").groupBy(*cell)
+        .cogroup(dealt(others, "blocks", "parts").groupBy(*cell))
+        .applyInArrow(
+            lambda some, all_there: closest(some, all_there, n),
+            "position string, player_id long, similar_player_id long, distance long",
+        )
+    )
+    nearest = pairs.groupBy("position", "player_id", "similar_player_id").agg(F.min("distance").alias("distance"))
     closest_first = Window.partitionBy("position", "player_id").orderBy("distance")
     return nearest.withColumn("rank", F.rank().over(closest_first)).filter(F.col("rank") <= n)
 

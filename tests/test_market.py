@@ -5,6 +5,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +83,35 @@ def test_cheapest_elevens_equal_all_combinations(spark):
         team = [rows[i] for i in ids]
         assert [r[1] for r in team] == market.ELEVEN and (sum(r[2] for r in team), sum(r[3] for r in team)) == (strength, cost)
     assert market.cheapest_elevens(df.filter("position != 'GK'")) == []
+
+
+def test_similar_players_are_found_across_blocks(spark, monkeypatch):
+    random.seed(8)
+    # Few different skills, so that distances tie; some players have several rows, some rows repeat.
+    rows = [("ST", i % 70, 60 + i % 3, *random.choices(range(50, 53), k=len(skills.SKILL_COLUMNS))) for i in range(90)]
+    names = ["position", "player_id", "overall", *skills.SKILL_COLUMNS]
+    df = spark.createDataFrame([*rows, *rows[:9]], f"position string, player_id long, {', '.join(f'{c} int' for c in names[2:])}")
+    apart = {}
+    for one, other in itertools.product([row for row in rows if row[2] == 62], rows):
+        if one[1] != other[1]:
+            distance = sum((x - y) ** 2 for x, y in zip(one[3:], other[3:], strict=True))
+            apart.setdefault(one[1], {}).setdefault(other[1], []).append(distance)
+    want = set()
+    for player, found in apart.items():
+        least = {other: min(distances) for other, distances in found.items()}
+        ranks = {other: 1 + sum(x < d for x in least.values()) for other, d in least.items()}
+        want |= {("ST", player, other, least[other], rank) for other, rank in ranks.items() if rank <= 4}
+    cohort = df.filter("overall = 62")
+    monkeypatch.setattr(skills.roster, "top_ranked", lambda _: cohort)
+    monkeypatch.setattr(skills, "BLOCK_ROWS", 12)
+    monkeypatch.setattr(skills, "CELL_PAIRS", 30)
+    found = skills.most_similar(df, 4)
+    assert {tuple(row) for row in found.collect()} == want
+    assert found.count() == len(want)
+
+
+def test_a_task_keeps_only_the_closest_players():
+    ids = np.arange(5000)
+    table = pa.table({"position": ["ST"] * len(ids), "player_id": ids, "skills": [[int(i), 7] for i in ids]})
+    pairs = skills.closest(table.slice(0, 40), table, 10)
+    assert 40 * 10 <= pairs.num_rows <= 40 * 12
