@@ -2,8 +2,9 @@
 
 The roster table starts from ``players`` and takes in one delivery of updates at a
 time (see :mod:`rosterlens.sources.keyed_table`): only the delivery itself and the
-buckets of the players in it are read, never earlier deliveries. Each row remembers
-the last delivery that concerned its player and what came of it.
+buckets of the players in it are read, never earlier deliveries, and only the rows of
+these players are written. Each row remembers the last delivery that concerned its
+player and what came of it.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def start_roster(players: DataFrame, table_dir: str, buckets: int | None = None)
 
 def current_roster(spark: SparkSession, table_dir: str) -> DataFrame:
     """The state of every player after all deliveries merged so far."""
-    return keyed_table.read(spark, table_dir, ROSTER_SCHEMA).select(*CURRENT_COLUMNS)
+    return keyed_table.read(spark, table_dir, "player_id", ROSTER_SCHEMA).select(*CURRENT_COLUMNS)
 
 
 def _combined(roster: DataFrame, delivered: DataFrame, delivery: str) -> DataFrame:
@@ -80,7 +81,7 @@ def merge_delivery(delivered: DataFrame, table_dir: str, delivery: str) -> None:
     if touched is None and tables.committed_attempt(spark, f"{table_dir}/log", delivery):
         return
     if touched is None:  # an earlier run stopped between the merge and its log
-        touched = keyed_table.read(spark, table_dir, ROSTER_SCHEMA)
+        touched = keyed_table.read(spark, table_dir, "player_id", ROSTER_SCHEMA)
 
     def log() -> DataFrame:
         outcomes = touched.filter(F.col("delivery") == delivery).agg(
@@ -127,6 +128,7 @@ def merged_roster(spark: SparkSession, root: str) -> str:
     start_roster(read_players(spark, root), table_dir)
     for month, delivered in monthly_deliveries(read_roster_updates(spark, root)).items():
         merge_delivery(delivered, table_dir, month)
+    keyed_table.compact(spark, table_dir, "player_id", ROSTER_SCHEMA)
     return table_dir
 
 

@@ -48,6 +48,27 @@ def test_a_delivery_rewrites_only_its_buckets_and_counts_once(spark, data_dir, t
     assert keyed_table.deliveries(spark, table) == ["start", "first", "second"]
 
 
+def test_a_delivery_writes_only_the_rows_of_its_players(spark, data_dir, tmp_path, monkeypatch):
+    root, table = f"{data_dir}/sf0.001", f"file://{tmp_path}/roster"
+    updates = read_roster_updates(spark, root).checkpoint()
+    deliveries.start_roster(read_players(spark, root), table)
+    monkeypatch.setattr(keyed_table, "MOST_FOLDERS", 2)  # so that the table is compacted on the way
+    for name in "abcd":
+        before = {path for paths in keyed_table.bucket_folders(spark, table).values() for path in paths}
+        delivered = updates.filter(F.pmod("update_id", F.lit(4)) == "abcd".index(name)).checkpoint()
+        deliveries.merge_delivery(delivered, table, name)
+        after = {path for paths in keyed_table.bucket_folders(spark, table).values() for path in paths}
+        if name != "c":
+            assert spark.read.parquet(*after - before).count() == delivered.select("player_id").distinct().count()
+    rows = sorted(deliveries.current_roster(spark, table).collect(), key=str)
+    keyed_table.compact(spark, table, "player_id", deliveries.ROSTER_SCHEMA)
+    folders = keyed_table.bucket_folders(spark, table)
+    assert all(len(paths) == 1 for paths in folders.values())
+    assert spark.read.parquet(*[paths[0] for paths in folders.values()]).count() == len(rows)
+    assert sorted(deliveries.current_roster(spark, table).collect(), key=str) == rows
+    assert keyed_table.deliveries(spark, table) == ["start", *"abcd"]
+
+
 def test_an_empty_delivery_and_an_empty_roster(spark, data_dir, tmp_path):
     root, table = f"{data_dir}/odd", f"file://{tmp_path}/roster"
     updates = read_roster_updates(spark, root)
