roster_profile: count cells as plain text, so that the JVM compiles the loop

Symptom: profiling a roster of 707 thousand rows and 89 columns took 796 seconds of JVM CPU per GB, nearly all in the stage that counts values.
Evidence: Spark turned the 89 cells of name, decimal and text into one method of 11,738 bytes of bytecode; the JVM only interprets methods above 8,000 bytes.
Fix: a cell is now its column's position and the value as text (a method of 3,824 bytes); numbers are read back after counting, once for each distinct value.
Effect: at 1 GB of input CPU 1175 -> 329 s, shuffle 0.55 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 93 -> 21 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 6708 -> 1562 s, shuffle 3.02 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 4.18 GB, longest task 147 -> 41 s, peak JVM execution memory of a task 638 -> 705 MB; with hot keys, at 1 GB of input CPU 1227 -> 390 s, shuffle 0.54 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 97 -> 25 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -42,31 +42,29 @@ def column_profile(df: DataFrame) -> DataFrame:
     point. A column without values has zeros and nulls.
 
     Rows are turned into one cell per column where they lie and counted by value,
-    combined map-side, so frequent values cost no more than rare ones.
+    combined map-side, so frequent values cost no more than rare ones. Cells are plain
+    text: the code Spark generates for wider cells of a wide table is too long for the
+    JVM to compile, and then runs several times slower.
     """
-    cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(None).cast("decimal(38,0)").alias("number") if kind == "string" else F.col(name).cast("decimal(38,0)").alias("number"),
-            F.col(name).cast("string").alias("text"),
-        )
-        for name, kind in df.dtypes
-    ]
     if unknown := {kind for _, kind in df.dtypes} - {"string", "tinyint", "smallint", "int", "bigint"}:
         raise ValueError(f"can't profile columns of type {', '.join(sorted(unknown))}")
-    counts = df.select(F.inline(F.array(*cells))).groupBy("column_name", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+    numbers = [name for name, kind in df.dtypes if kind != "string"]
+    columns = numbers + [name for name, kind in df.dtypes if kind == "string"]
+    cells = F.posexplode(F.array(*[F.col(name).cast("string") for name in columns])).alias("column", "text")
+    counts = df.select(cells).groupBy("column", "text").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("number", F.when(F.col("column") < len(numbers), F.col("text").try_cast("bigint")))
     value = F.when(F.col("text").isNotNull(), F.struct("number", "text"))
     first = F.when(F.col("text").isNotNull(), F.struct((-F.col("n")).alias("fewer"), "number", "text"))
-    found = counts.groupBy("column_name").agg(
+    found = counts.groupBy("column").agg(
         F.coalesce(F.sum(F.when(F.col("text").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.count("text").alias("distinct_values"),
         F.min(value)["text"].alias("min_value"),
         F.max(value)["text"].alias("max_value"),
         F.min(first).alias("top"),
     )
-    names = df.sparkSession.createDataFrame([(name,) for name in df.columns], "column_name string")
+    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "column int, column_name string")
     zero = F.lit(0).cast("long")
-    return F.broadcast(names).join(found, "column_name", "left").select(
+    return F.broadcast(names).join(found, "column", "left").select(
         "column_name",
         F.coalesce("nulls", zero).alias("nulls"),
         F.coalesce("distinct_values", zero).alias("distinct_values"),

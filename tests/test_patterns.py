@@ -158,3 +158,10 @@ def test_profile_of_columns_without_values(spark):
     got = {row.column_name: tuple(row)[1:] for row in quality.column_profile(df).collect()}
     assert got == {"a": (2, 0, None, None, None, 0), "b": (1, 1, "", "", "", 1), "n": (0, 2, "2", "10", "2", 1)}
     assert {tuple(row)[1:] for row in quality.column_profile(df.limit(0)).collect()} == {(0, 0, None, None, None, 0)}
+
+
+def test_profile_compares_numbers_as_numbers_and_digits_in_text_as_text(spark):
+    rows = [("9", -3, 10), ("10", -20, 9), ("10", -3, 9), (" 9", None, 10), ("9", -20, None)]
+    df = spark.createDataFrame([*rows, *rows], "t string, n int, m long")
+    got = {row.column_name: tuple(row)[1:] for row in quality.column_profile(df).collect()}
+    assert got == {"t": (0, 3, " 9", "9", "10", 4), "n": (2, 2, "-20", "-3", "-20", 4), "m": (2, 2, "9", "10", "9", 4)}

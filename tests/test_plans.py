@@ -58,3 +58,13 @@ def test_update_merge_shuffles_once_per_side(spark, data_dir):
 def test_fixed_cluster_sizes_need_no_shuffle_by_cluster(spark, data_dir):
     plan = plan_of(jobs.fixed_cluster_sizes(spark, f"{data_dir}/sf0.001"))
     assert "hashpartitioning" not in plan, plan
+
+
+def test_the_profile_of_a_wide_roster_is_compiled(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans hold no generated code yet
+    plan = jobs.roster_profile(session, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan()
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(plan)
+    longest = max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size()))
+    assert 0 < longest <= 8000  # bytes; the JVM only interprets longer methods
