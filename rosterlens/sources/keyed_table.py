@@ -28,6 +28,7 @@ LEAST_BUCKETS = 8
 MOST_FOLDERS = 24
 # Bits of the filter that finds the rows of changed keys: 2 MB.
 FILTER_BITS = 1 << 24
+INDEX_SCHEMA = "buckets int, bucket int, paths array<string>"
 
 
 def _versions(spark: SparkSession, table_dir: str) -> dict[str, str]:
@@ -41,11 +42,16 @@ def deliveries(spark: SparkSession, table_dir: str) -> list[str]:
     return list(_versions(spark, table_dir))
 
 
+def _index(spark: SparkSession, table_dir: str) -> tuple[int, dict[int, list[str]]]:
+    """The number of buckets and their :func:`bucket_folders`."""
+    newest = list(_versions(spark, table_dir).values())[-1]
+    rows = spark.read.schema(INDEX_SCHEMA).parquet(newest).collect()
+    return rows[0].buckets, {row.bucket: row.paths for row in rows if row.paths}
+
+
 def bucket_folders(spark: SparkSession, table_dir: str) -> dict[int, list[str]]:
     """Where each bucket's rows lie, in the order of writing; empty buckets are left out."""
-    versions = _versions(spark, table_dir)
-    rows = spark.read.parquet(list(versions.values())[-1]).filter("size(paths) > 0").collect()
-    return {row.bucket: row.paths for row in rows}
+    return _index(spark, table_dir)[1]
 
 
 def _write_buckets(rows: DataFrame, table_dir: str) -> dict[int, list[str]]:
@@ -64,7 +70,7 @@ def _commit(spark: SparkSession, table_dir: str, delivery: str, buckets: int, fo
     index = [(buckets, bucket, folders.get(bucket, [])) for bucket in range(buckets)]
     tables.commit_table(
         spark,
-        lambda: spark.createDataFrame(index, "buckets int, bucket int, paths array<string>").coalesce(1),
+        lambda: spark.createDataFrame(index, INDEX_SCHEMA).coalesce(1),
         f"{table_dir}/index",
         version,
     )
@@ -118,11 +124,10 @@ def read(spark: SparkSession, table_dir: str, key: str, schema) -> DataFrame:
 
 def compact(spark: SparkSession, table_dir: str, key: str, schema) -> None:
     """Write the current rows of every bucket that lies in several folders to a single one."""
-    folders = bucket_folders(spark, table_dir)
+    buckets, folders = _index(spark, table_dir)
     spread = {bucket: paths for bucket, paths in folders.items() if len(paths) > 1}
     if spread:
-        delivery, index = list(_versions(spark, table_dir).items())[-1]
-        buckets = spark.read.parquet(index).first()["buckets"]
+        delivery = deliveries(spark, table_dir)[-1]
         # Dealt out by bucket, the rows of a key are together already.
         dealt = _with_bucket(_stored(spark, spread.values(), schema), key, buckets).repartition(BUCKET)
         columns = [F.max_by(name, WRITTEN).alias(name) for name in schema.names if name != key]
@@ -142,11 +147,12 @@ def merge(
     spark = changes.sparkSession
     if delivery in _versions(spark, table_dir):
         return None
-    if max(map(len, bucket_folders(spark, table_dir).values()), default=0) > MOST_FOLDERS:
+    buckets, folders = _index(spark, table_dir)
+    if max(map(len, folders.values()), default=0) > MOST_FOLDERS:
         compact(spark, table_dir, key, schema)
-    buckets = spark.read.parquet(list(_versions(spark, table_dir).values())[-1]).first()["buckets"]
-    folders = bucket_folders(spark, table_dir)
-    keys = changes.select(key).distinct()
+        buckets, folders = _index(spark, table_dir)
+    # The keys are needed three times; kept aside, they cost one pass over the changes.
+    keys = changes.select(key).distinct().checkpoint()
     touched = {row[0] for row in _with_bucket(keys, key, buckets).select(BUCKET).distinct().collect()}
     stored = _stored(spark, [folders[bucket] for bucket in touched & folders.keys()], schema)
     old = updates.latest_per_key(_rows_of(keys, stored, key), key, [WRITTEN]).drop(WRITTEN)

@@ -80,6 +80,36 @@ def test_an_empty_delivery_and_an_empty_roster(spark, data_dir, tmp_path):
     assert {tuple(row)[2:] for row in deliveries.delivery_log(spark, table).filter("delivery = 'nothing'").collect()} == {(0, 0, 0)}
 
 
+def test_a_merge_passes_over_its_delivery_three_times_at_most(spark, data_dir, tmp_path):
+    root, table = f"{data_dir}/sf0.001", f"file://{tmp_path}/roster"
+    updates, passed = read_roster_updates(spark, root), spark.sparkContext.accumulator(0)
+
+    def count(row):
+        passed.add(1)
+        return row
+
+    deliveries.start_roster(read_players(spark, root), table)
+    deliveries.merge_delivery(spark.createDataFrame(updates.rdd.map(count), updates.schema), table, "all")
+    assert 0 < passed.value <= 3 * updates.count()  # its keys, its rows and the count of its updates
+
+
+def test_updates_without_a_player_and_repeated_ones(spark, data_dir, tmp_path):
+    root, table = f"{data_dir}/sf0.001", f"file://{tmp_path}/roster"
+    players = read_players(spark, root)
+    known = players.first()["player_id"]
+    scraped = dt.datetime(2018, 8, 1, tzinfo=dt.UTC)
+    # Made-up updates: a known player's comes twice, two name no player, one is of a new player.
+    rows = [(1, known, scraped, 50), (1, known, scraped, 50), (2, None, scraped, 60), (3, None, scraped, 61), (4, -5, None, 70)]
+    made = spark.createDataFrame(rows, "update_id long, player_id long, scraped_at timestamp, overall int")
+    delivered = read_roster_updates(spark, root).limit(0).unionByName(made, allowMissingColumns=True)
+    deliveries.start_roster(players.union(players), table)
+    for name in "ab":
+        deliveries.merge_delivery(delivered, table, name)
+    log = sorted(map(tuple, deliveries.delivery_log(spark, table).collect()))
+    assert log == [("a", 4, 2, 1, 0), ("b", 4, 1, 1, 1)]
+    assert deliveries.current_roster(spark, table).filter(F.col("player_id") == known).first()["overall"] == 50
+
+
 def busy_updates(spark, data_dir, n):
     """Made-up updates of one player, as many as half of all others together."""
     updates = read_roster_updates(spark, f"{data_dir}/sf0.01")
